@@ -21,7 +21,8 @@ is small:
   sort-merge join otherwise. One pass over the target emits kept rows,
   replacements, pre-images, post-images and deletes through one ``explode``.
 * Matched keys come from the same join, reduced with ``distinct`` (bounded by
-  the batch, not the table); inserts are ``winners LEFT ANTI matched``.
+  the batch, not the table). One pass over ``winners LEFT JOIN matched`` then
+  emits inserts and the winners that changed nothing.
 
 Every output row carries ``_section`` (``rows`` for the merged table,
 ``changes`` for the row-change feed, ``ignored`` for winners that changed
@@ -47,7 +48,7 @@ from tidemark.functions.ordering import (
 )
 
 SECTION = "_section"
-ROWS, CHANGES, IGNORED = "rows", "changes", "ignored"
+ROWS, CHANGES, IGNORED, QUARANTINE = "rows", "changes", "ignored", "quarantine"
 
 A_DELETE, A_UPSERT, A_INSERT = "delete", "upsert", "insert"
 
@@ -80,6 +81,14 @@ def _new(i: int) -> str:
     return f"__n{i}"
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _lit(value: str | None) -> str:
+    return "CAST(NULL AS STRING)" if value is None else "'" + value.replace("'", "''") + "'"
+
+
 def merge_events(
     target: DataFrame,
     winners: DataFrame,
@@ -93,7 +102,9 @@ def merge_events(
     ``winners`` must hold the target's ``columns`` (the new row images);
     ``action`` is evaluated on ``winners``. Returns rows tagged with
     ``_section`` and ``_change_type`` followed by ``columns``; only the requested
-    sections are produced.
+    sections are produced. Each branch is one ``inline`` over a SQL ``CASE``
+    producing an array of row structs, so a target row passes through a single
+    generator and the plan is built with a handful of calls.
     """
     cols = list(columns or target.columns)
     w = winners.select(
@@ -102,25 +113,20 @@ def merge_events(
         *[F.col(c).alias(_new(i)) for i, c in enumerate(cols)],
     )
 
-    def old(section: str, change: str | None) -> Column:
-        return F.struct(
-            F.lit(section).alias(SECTION),
-            F.lit(change).cast("string").alias("_change_type"),
-            *[F.col(c).alias(c) for c in cols],
-        )
+    def row(section: str, change: str | None, values: list[str]) -> str:
+        fields = ", ".join(f"{_lit(c)}, {v}" for c, v in zip(cols, values))
+        return f"named_struct('{SECTION}', {_lit(section)}, '_change_type', {_lit(change)}, {fields})"
 
-    def new(section: str, change: str | None) -> Column:
-        return F.struct(
-            F.lit(section).alias(SECTION),
-            F.lit(change).cast("string").alias("_change_type"),
-            *[F.col(_new(i)).alias(c) for i, c in enumerate(cols)],
-        )
+    def old(section: str, change: str | None) -> str:
+        return row(section, change, [_q(c) for c in cols])
 
-    want_rows, want_changes = ROWS in sections, CHANGES in sections
+    def new(section: str, change: str | None) -> str:
+        return row(section, change, [_new(i) for i in range(len(cols))])
 
-    def pick(items: list[Column]) -> Column:
-        return F.array(*items) if items else F.lit(None)
+    def arr(items: list[str]) -> str:
+        return f"array({', '.join(items)})" if items else "NULL"
 
+    want_rows, want_changes = ROWS in sections, CHANGES in sections
     on_delete = [old(CHANGES, DELETE)] if want_changes else []
     on_upsert = ([new(ROWS, None)] if want_rows else []) + (
         [old(CHANGES, UPDATE_PREIMAGE), new(CHANGES, UPDATE_POSTIMAGE)] if want_changes else []
@@ -131,40 +137,28 @@ def merge_events(
     pieces: list[DataFrame] = []
     if want_rows or want_changes:
         events = (
-            F.when(F.col(_A) == A_DELETE, pick(on_delete))
-            .when(F.col(_A) == A_UPSERT, pick(on_upsert))
-            .otherwise(pick(on_keep))
+            f"inline(CASE WHEN {_A} = '{A_DELETE}' THEN {arr(on_delete)} "
+            f"WHEN {_A} = '{A_UPSERT}' THEN {arr(on_upsert)} ELSE {arr(on_keep)} END)"
         )
         # Without the table rows, only touched rows can produce feed entries.
         source = joined if want_rows else joined.where(F.col(_K).isNotNull())
-        pieces.append(source.select(F.explode(events).alias("__e")).select("__e.*"))
-
-    matched = joined.where(F.col(_K).isNotNull()).select(_K).distinct()
+        pieces.append(source.selectExpr(events))
 
-    if want_rows or want_changes:
-        ins_items = ([new(ROWS, None)] if want_rows else []) + ([new(CHANGES, INSERT)] if want_changes else [])
-        inserted = (
-            w.where(F.col(_A).isin(A_UPSERT, A_INSERT))
-            .join(matched, _K, "left_anti")
-            .select(F.explode(F.array(*ins_items)).alias("__e"))
-            .select("__e.*")
-        )
-        pieces.append(inserted)
+    # Keys of the batch that exist in the target: bounded by the batch size.
+    matched = joined.where(F.col(_K).isNotNull()).select(_K).distinct().withColumn("__m", F.lit(True))
+    side = w.join(matched, _K, "left")
+    found, missing = "__m IS NOT NULL", "__m IS NULL"
 
+    cases: list[str] = []
+    ins_items = ([new(ROWS, None)] if want_rows else []) + ([new(CHANGES, INSERT)] if want_changes else [])
+    if ins_items:
+        cases.append(f"WHEN {_A} IN ('{A_UPSERT}', '{A_INSERT}') AND {missing} THEN {arr(ins_items)}")
     if IGNORED in sections:
-        unknown = w.where(F.col(_A).isNull()).select(new(IGNORED, UNKNOWN_OP).alias("__e"))
-        on_existing = (
-            w.where(F.col(_A) == A_INSERT)
-            .join(matched, _K, "left_semi")
-            .select(new(IGNORED, INSERT_ON_EXISTING).alias("__e"))
-        )
-        of_missing = (
-            w.where(F.col(_A) == A_DELETE)
-            .join(matched, _K, "left_anti")
-            .select(new(IGNORED, DELETE_OF_MISSING).alias("__e"))
-        )
-        for part in (unknown, on_existing, of_missing):
-            pieces.append(part.select("__e.*"))
+        cases.append(f"WHEN {_A} IS NULL THEN {arr([new(IGNORED, UNKNOWN_OP)])}")
+        cases.append(f"WHEN {_A} = '{A_INSERT}' AND {found} THEN {arr([new(IGNORED, INSERT_ON_EXISTING)])}")
+        cases.append(f"WHEN {_A} = '{A_DELETE}' AND {missing} THEN {arr([new(IGNORED, DELETE_OF_MISSING)])}")
+    if cases:
+        pieces.append(side.selectExpr(f"inline(CASE {' '.join(cases)} END)"))
 
     out = pieces[0]
     for p in pieces[1:]:

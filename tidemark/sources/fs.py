@@ -36,6 +36,12 @@ class FileSystem:
             return []
         return [st.getPath().getName() for st in self._fs(path).listStatus(self._path(path))]
 
+    def size_bytes(self, path: str) -> int:
+        """Total bytes of the files under ``path`` (0 when it does not exist)."""
+        if not self.exists(path):
+            return 0
+        return int(self._fs(path).getContentSummary(self._path(path)).getLength())
+
     def read_text(self, path: str) -> str:
         stream = self._fs(path).open(self._path(path))
         try:

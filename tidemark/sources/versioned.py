@@ -5,6 +5,7 @@ A table folder holds one sub-folder per written version and a commit log::
     <table>/v000003-<id>/_section=rows/part-*.parquet      the table at version 3
     <table>/v000003-<id>/_section=changes/part-*.parquet   what version 3 changed
     <table>/v000003-<id>/_section=ignored/part-*.parquet   winners that changed nothing
+    <table>/v000003-<id>/_section=quarantine/...            suspect change rows of the batch
     <table>/_commits/00000000000000000003.json             commit record of version 3
 
 Each version is written by one Spark job into a new folder, then made visible
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.merge import CHANGES, IGNORED, ROWS, SECTION
+from tidemark.operators.merge import CHANGES, IGNORED, QUARANTINE, ROWS, SECTION
 from tidemark.sources.fs import FileSystem
 
 COMMIT_SCHEMA = T.StructType(
@@ -47,6 +48,10 @@ COMMIT_SCHEMA = T.StructType(
 )
 
 
+# Aim for table files of about this size when sizing a version's output.
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
+
 class CommitConflict(RuntimeError):
     """Another writer committed the same version first."""
 
@@ -118,6 +123,8 @@ class VersionedTable:
                 T.StructField("_change_type", T.StringType()),
                 T.StructField("_commit_version", T.LongType()),
                 T.StructField("_commit_timestamp", T.TimestampType()),
+                T.StructField("_source_file", T.StringType()),
+                T.StructField("_landed_at", T.TimestampNTZType()),
             ]
         )
 
@@ -137,24 +144,74 @@ class VersionedTable:
         run: str | None = None,
         source_version: int | None = None,
         source_incarnation: str | None = None,
+        files: int | None = None,
     ) -> Commit:
-        """Write ``events`` (merge output with ``_section``) as ``version`` and commit it."""
+        """Write ``events`` (merge output with ``_section``) as ``version`` and commit it.
+
+        ``files`` caps the number of write tasks (see ``output_files``), so
+        that many small merges do not fragment the table into tiny files.
+
+        Feed, ignored and quarantine rows carry the version and the commit
+        time (kept when ``events`` already holds them); table rows do not.
+        Quarantine rows may also carry ``_source_file`` and ``_landed_at``.
+        """
         now = datetime.now(timezone.utc)
         folder = f"v{version:06d}-{uuid.uuid4().hex[:12]}"
-        # Feed and ignored rows carry their version; table rows do not need it.
         in_feed = F.col(SECTION) != ROWS
+
+        def given(name: str, dtype: str):
+            return F.col(name).cast(dtype) if name in events.columns else F.lit(None).cast(dtype)
+
         out = events.select(
             *[F.col(c) for c in self.columns],
             F.col("_change_type"),
-            F.when(in_feed, F.lit(version)).cast("long").alias("_commit_version"),
-            F.when(in_feed, F.lit(now)).cast("timestamp").alias("_commit_timestamp"),
+            F.when(in_feed, F.coalesce(given("_commit_version", "long"), F.lit(version).cast("long"))).alias(
+                "_commit_version"
+            ),
+            F.when(in_feed, F.coalesce(given("_commit_timestamp", "timestamp"), F.lit(now).cast("timestamp"))).alias(
+                "_commit_timestamp"
+            ),
+            given("_source_file", "string").alias("_source_file"),
+            given("_landed_at", "timestamp_ntz").alias("_landed_at"),
             F.col(SECTION),
         )
+        if files is not None:
+            out = out.coalesce(max(1, files))
         out.write.mode("errorifexists").partitionBy(SECTION).parquet(f"{self.path}/{folder}")
+        return self.commit_folder(
+            folder,
+            version,
+            operation,
+            incarnation,
+            timestamp=now,
+            batch_id=batch_id,
+            run=run,
+            source_version=source_version,
+            source_incarnation=source_incarnation,
+        )
+
+    def commit_folder(
+        self,
+        folder: str,
+        version: int,
+        operation: str,
+        incarnation: str,
+        *,
+        timestamp: datetime | None = None,
+        batch_id: int | None = None,
+        run: str | None = None,
+        source_version: int | None = None,
+        source_incarnation: str | None = None,
+    ) -> Commit:
+        """Make a written folder (relative to the table) visible as ``version``.
+
+        The folder must hold ``_section=...`` sub-folders in the table's file
+        schema. Raises ``CommitConflict`` if the version is already committed.
+        """
         record = Commit(
             version=version,
             path=folder,
-            timestamp=now.isoformat(),
+            timestamp=(timestamp or datetime.now(timezone.utc)).isoformat(),
             operation=operation,
             incarnation=incarnation,
             batch_id=batch_id,
@@ -176,6 +233,16 @@ class VersionedTable:
         )
         return self.write_version(events, version, operation, incarnation, **meta)
 
+    def size_bytes(self, version: int | None = None) -> int:
+        """Bytes stored for the table rows of ``version`` (default: latest)."""
+        c = self.latest() if version is None else self.commit(version)
+        return 0 if c is None else self.fs.size_bytes(f"{self.path}/{c.path}/{SECTION}={ROWS}")
+
+    def output_files(self, version: int | None = None, extra_bytes: int = 0) -> int:
+        """Write tasks for the next version: stored size over the target file size."""
+        total = self.size_bytes(version) + extra_bytes
+        return max(1, -(-total // TARGET_FILE_BYTES))
+
     # -- reading ----------------------------------------------------------------
     def _section_paths(self, commits: list[Commit], section: str) -> list[str]:
         paths = []
@@ -217,6 +284,17 @@ class VersionedTable:
             F.col("_commit_version").alias("version"),
         )
 
+    def quarantine(self, after: int | None = None) -> DataFrame:
+        """Change rows set aside as suspect, with file, landing time, reason and version."""
+        picked = [c for c in self.commits() if after is None or c.version > after]
+        return self._read(self._section_paths(picked, QUARANTINE)).select(
+            *self.columns,
+            F.col("_source_file"),
+            F.col("_landed_at"),
+            F.col("_change_type").alias("reason"),
+            F.col("_commit_version").alias("version"),
+        )
+
     def commit_log(self) -> DataFrame:
         """Commit records as a small DataFrame (one row per version)."""
         rows = [json.loads(c.to_json()) for c in self.commits()]
