@@ -108,8 +108,7 @@ def daily_silver(spark: SparkSession, data_dir: str, model: Model) -> VersionedT
 
 
 def _first_version(t: VersionedTable) -> int:
-    head = t.latest()
-    return min(c.version for c in t.commits() if c.incarnation == head.incarnation)
+    return t.first_of_incarnation().version
 
 
 # -- change reduction ------------------------------------------------------------

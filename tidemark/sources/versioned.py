@@ -95,15 +95,39 @@ class VersionedTable:
     def commits_dir(self) -> str:
         return f"{self.path}/_commits"
 
-    def commits(self) -> list[Commit]:
-        names = sorted(n for n in self.fs.list_names(self.commits_dir) if n.endswith(".json") and not n.startswith("."))
-        return [Commit.from_json(self.fs.read_text(f"{self.commits_dir}/{n}")) for n in names]
+    def versions(self) -> list[int]:
+        """Committed version numbers, ascending (from one folder listing)."""
+        stems = (n[: -len(".json")] for n in self.fs.list_names(self.commits_dir) if n.endswith(".json"))
+        return sorted(int(v) for v in stems if v.isdigit())
+
+    def commits(self, after: int | None = None, upto: int | None = None) -> list[Commit]:
+        """Commit records of versions in ``(after, upto]``; only those files are read."""
+        picked = [v for v in self.versions() if (after is None or v > after) and (upto is None or v <= upto)]
+        return [self._read_commit(v) for v in picked]
+
+    def recent(self, n: int) -> list[Commit]:
+        """The last ``n`` commit records."""
+        return [self._read_commit(v) for v in self.versions()[-n:]] if n > 0 else []
+
+    def _read_commit(self, version: int) -> Commit:
+        return Commit.from_json(self.fs.read_text(f"{self.commits_dir}/{version:020d}.json"))
 
     def latest(self) -> Commit | None:
-        names = sorted(n for n in self.fs.list_names(self.commits_dir) if n.endswith(".json") and not n.startswith("."))
-        if not names:
+        versions = self.versions()
+        return self._read_commit(versions[-1]) if versions else None
+
+    def first_of_incarnation(self) -> Commit | None:
+        """The oldest commit of the latest incarnation (read newest first)."""
+        versions = self.versions()
+        if not versions:
             return None
-        return Commit.from_json(self.fs.read_text(f"{self.commits_dir}/{names[-1]}"))
+        first = self._read_commit(versions[-1])
+        for v in reversed(versions[:-1]):
+            c = self._read_commit(v)
+            if c.incarnation != first.incarnation:
+                break
+            first = c
+        return first
 
     def exists(self) -> bool:
         return self.latest() is not None
@@ -266,18 +290,14 @@ class VersionedTable:
 
     def changes(self, after: int | None = None, upto: int | None = None) -> DataFrame:
         """Row-change feed of committed versions in ``(after, upto]``."""
-        picked = [
-            c
-            for c in self.commits()
-            if (after is None or c.version > after) and (upto is None or c.version <= upto)
-        ]
+        picked = self.commits(after, upto)
         return self._read(self._section_paths(picked, CHANGES)).select(
             *self.columns, "_change_type", "_commit_version", "_commit_timestamp"
         )
 
     def ignored(self, after: int | None = None) -> DataFrame:
         """Winners that changed nothing: their columns, ``reason`` and ``version``."""
-        picked = [c for c in self.commits() if after is None or c.version > after]
+        picked = self.commits(after)
         return self._read(self._section_paths(picked, IGNORED)).select(
             *self.columns,
             F.col("_change_type").alias("reason"),
@@ -286,7 +306,7 @@ class VersionedTable:
 
     def quarantine(self, after: int | None = None) -> DataFrame:
         """Change rows set aside as suspect, with file, landing time, reason and version."""
-        picked = [c for c in self.commits() if after is None or c.version > after]
+        picked = self.commits(after)
         return self._read(self._section_paths(picked, QUARANTINE)).select(
             *self.columns,
             F.col("_source_file"),
@@ -296,6 +316,7 @@ class VersionedTable:
         )
 
     def commit_log(self) -> DataFrame:
-        """Commit records as a small DataFrame (one row per version)."""
-        rows = [json.loads(c.to_json()) for c in self.commits()]
-        return self.spark.createDataFrame(rows, COMMIT_SCHEMA)
+        """Commit records as a DataFrame (one row per version), read by Spark."""
+        if not self.versions():
+            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        return self.spark.read.schema(COMMIT_SCHEMA).json(self.commits_dir)

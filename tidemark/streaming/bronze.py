@@ -135,16 +135,18 @@ class BronzeSink:
         spark = batch_df.sparkSession
         table = self.table(spark)
         head = table.latest()
-        done = {
-            c.run
-            for c in table.commits()
-            if c.incarnation == head.incarnation and c.batch_id == batch_id and c.operation == "merge"
-        }
         batch = batch_df.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             landed = landing_time(batch, self.spec, self.landing_tz)
             file = source_file(batch, self.spec)
-            for run, cond in self.runs(batch):
+            runs = self.runs(batch)
+            # A retried batch finds its own commits among the newest ones.
+            done = {
+                c.run
+                for c in table.recent(len(runs))
+                if c.incarnation == head.incarnation and c.batch_id == batch_id and c.operation == "merge"
+            }
+            for run, cond in runs:
                 if run in done or (run is None and done):
                     continue
                 rows = batch if cond is None else batch.where(cond)
