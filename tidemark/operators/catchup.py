@@ -1,0 +1,190 @@
+"""One-pass merge of several consecutive batches ("runs") into a table.
+
+Merging R batches one after another rewrites the table R times. Every key,
+however, evolves independently: its state after run j depends only on its own
+winners in runs 1..j. This operator computes that fold for all keys and runs
+at once:
+
+* winners per ``(run, key)`` with one window;
+* the target's row count per touched key (a key-only scan joined to the
+  batch's keys, then a partial aggregation);
+* per key, window functions ordered by run give the number of stored rows
+  before each run (``m``) and the last run that changed its content;
+* one pass over the target emits kept rows and the pre-images / deletes of
+  the first change to each stored key; everything else (later pre-images,
+  post-images, inserts, ignored winners, final images) comes from the
+  per-``(run, key)`` rows, whose size is bounded by the batch.
+
+The count of stored rows for a key evolves as: delete -> 0; upsert or insert
+-> max(m, 1); anything else -> m. So before run j it is 0 or 1 after a delete
+(1 when an upsert or insert came after it), otherwise the target's count, or
+1 once an upsert or insert happened on an absent key. NULL keys match nothing,
+so for them m is always 0. Output rows carry ``_run`` (the run that produced
+them; final table rows carry the last run) and ``_section``/``_change_type``
+as in ``merge_events``. The result equals merging the runs one by one.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tidemark.functions.ordering import (
+    DELETE,
+    INSERT,
+    UPDATE_POSTIMAGE,
+    UPDATE_PREIMAGE,
+    op_rank,
+    winner_order,
+)
+from tidemark.operators.changes import top1_per_key
+from tidemark.operators.merge import (
+    A_DELETE,
+    A_INSERT,
+    A_UPSERT,
+    CHANGES,
+    DELETE_OF_MISSING,
+    IGNORED,
+    INSERT_ON_EXISTING,
+    ROWS,
+    SECTION,
+    UNKNOWN_OP,
+    _lit,
+    _q,
+)
+
+RUN = "_run"
+
+
+def run_winners(changes: DataFrame, key: str, order_by: str, op_column: str, run: str = RUN) -> DataFrame:
+    """One winning change per ``(run, key)``, with the usual tie-break."""
+    first = [F.col(order_by).desc_nulls_last(), op_rank(F.col(op_column)).desc()]
+    order = winner_order(changes, first, exclude=(run,))
+    return top1_per_key(changes, [run, key], order)
+
+
+def merge_runs(
+    target: DataFrame,
+    winners: DataFrame,
+    key: str,
+    action: Column,
+    columns: Sequence[str],
+    last_run: int,
+    sections: Sequence[str] = (ROWS, CHANGES, IGNORED),
+) -> DataFrame:
+    """Merge per-run winners (``_run`` = 1..``last_run``, one row per run and key).
+
+    Returns the final table rows (``_run`` = ``last_run``) and every run's
+    feed and ignored rows, as merging run 1, then run 2, ... would.
+    """
+    cols = list(columns)
+    n = len(cols)
+    new = [f"__n{i}" for i in range(n)]
+    w = winners.select(
+        F.col(RUN).cast("int").alias(RUN),
+        F.col(key).alias("__k"),
+        action.alias("__a"),
+        *[F.col(c).alias(new[i]) for i, c in enumerate(cols)],
+    )
+
+    touched = w.where(F.col("__k").isNotNull()).select("__k").distinct()
+    counts = (
+        target.select(F.col(key).alias("__k"))
+        .join(touched, "__k", "left_semi")
+        .groupBy("__k")
+        .agg(F.count(F.lit(1)).alias("__m0"))
+    )
+    e = w.join(counts, "__k", "left").fillna(0, ["__m0"])
+
+    before = Window.partitionBy("__k").orderBy(RUN).rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("__k").orderBy(RUN).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    a = F.col("__a")
+    adds = a.isin(A_UPSERT, A_INSERT)
+    last_delete = F.max(F.when(a == A_DELETE, F.col(RUN))).over(before)
+    last_add = F.max(F.when(adds, F.col(RUN))).over(before)
+    e = e.withColumn("__ld", last_delete).withColumn("__la", last_add)
+    m = (
+        F.when(F.col("__k").isNull(), F.lit(0))
+        .when(F.col("__ld").isNotNull(), F.when(F.col("__la") > F.col("__ld"), 1).otherwise(0))
+        .when(F.col("__m0") >= 1, F.col("__m0"))
+        .when(F.col("__la").isNotNull(), 1)
+        .otherwise(0)
+    )
+    e = e.withColumn("__m", m.cast("long"))
+    effective = ((a == A_DELETE) & (F.col("__m") > 0)) | (a == A_UPSERT) | ((a == A_INSERT) & (F.col("__m") == 0))
+    e = e.withColumn("__eff", F.coalesce(effective, F.lit(False)))
+    image = F.struct(a.alias("a"), *[F.col(c).alias(c) for c in new])
+    e = (
+        e.withColumn("__prev", F.last(F.when(F.col("__eff"), image), ignorenulls=True).over(before))
+        .withColumn("__fin", F.last(F.when(F.col("__eff"), image), ignorenulls=True).over(whole))
+        .withColumn("__maxrun", F.max(RUN).over(whole))
+    )
+    m_after = (
+        F.when(a == A_DELETE, F.lit(0)).when(adds, F.greatest(F.col("__m"), F.lit(1))).otherwise(F.col("__m"))
+    )
+    e = e.withColumn("__mend", m_after.cast("long"))
+
+    want_rows, want_changes, want_ignored = ROWS in sections, CHANGES in sections, IGNORED in sections
+
+    def row(section: str, change: str | None, run: str, values: list[str]) -> str:
+        fields = ", ".join(f"{_lit(c)}, {v}" for c, v in zip(cols, values))
+        return f"named_struct('{SECTION}', {_lit(section)}, '_change_type', {_lit(change)}, '{RUN}', {run}, {fields})"
+
+    winner = new
+    prev = [f"__prev.{c}" for c in new]
+    final = [f"__fin.{c}" for c in new]
+
+    items = []
+    if want_changes:
+        some = "__m > 0"
+        # Updates and deletes of stored rows whose content came from an earlier run.
+        items.append(f"IF(__a = '{A_UPSERT}' AND {some} AND __prev IS NOT NULL, array_repeat({row(CHANGES, UPDATE_PREIMAGE, RUN, prev)}, CAST(__m AS INT)), array())")
+        items.append(f"IF(__a = '{A_DELETE}' AND {some} AND __prev IS NOT NULL, array_repeat({row(CHANGES, DELETE, RUN, prev)}, CAST(__m AS INT)), array())")
+        items.append(f"IF(__a = '{A_UPSERT}' AND {some}, array_repeat({row(CHANGES, UPDATE_POSTIMAGE, RUN, winner)}, CAST(__m AS INT)), array())")
+        items.append(f"IF(__a IN ('{A_UPSERT}', '{A_INSERT}') AND __m = 0, array({row(CHANGES, INSERT, RUN, winner)}), array())")
+    if want_ignored:
+        items.append(f"IF(__a IS NULL, array({row(IGNORED, UNKNOWN_OP, RUN, winner)}), array())")
+        items.append(f"IF(__a = '{A_INSERT}' AND __m > 0, array({row(IGNORED, INSERT_ON_EXISTING, RUN, winner)}), array())")
+        items.append(f"IF(__a = '{A_DELETE}' AND __m = 0, array({row(IGNORED, DELETE_OF_MISSING, RUN, winner)}), array())")
+    if want_rows:
+        last = str(int(last_run))
+        # NULL keys never change: every insert of one stays.
+        items.append(f"IF(__k IS NULL AND __a IN ('{A_UPSERT}', '{A_INSERT}'), array({row(ROWS, None, last, winner)}), array())")
+        # Other keys: the last content-changing run decides, once per key.
+        items.append(
+            f"IF(__k IS NOT NULL AND {RUN} = __maxrun AND __fin IS NOT NULL AND __fin.a <> '{A_DELETE}' AND __mend > 0, "
+            f"array_repeat({row(ROWS, None, last, final)}, CAST(__mend AS INT)), array())"
+        )
+    pieces = []
+    if items:
+        pieces.append(e.selectExpr(f"inline(concat({', '.join(items)}))"))
+
+    if want_rows or want_changes:
+        # The first content change of a stored key acts on the target's own rows.
+        first = (
+            e.where(F.col("__k").isNotNull() & F.col("__eff"))
+            .groupBy("__k")
+            .agg(F.min(F.struct(F.col(RUN).alias("r"), a.alias("a"), F.col("__m").alias("m"))).alias("__f"))
+        )
+        joined = target.join(first, target[key] == first["__k"], "left")
+        old = [_q(c) for c in cols]
+        last = str(int(last_run))
+        cases = []
+        if want_changes:
+            cases.append(
+                f"WHEN __f IS NOT NULL AND __f.a = '{A_DELETE}' AND __f.m > 0 THEN array({row(CHANGES, DELETE, '__f.r', old)})"
+            )
+            cases.append(
+                f"WHEN __f IS NOT NULL AND __f.a = '{A_UPSERT}' AND __f.m > 0 THEN array({row(CHANGES, UPDATE_PREIMAGE, '__f.r', old)})"
+            )
+        keep = f"array({row(ROWS, None, last, old)})" if want_rows else "NULL"
+        cases_sql = " ".join(cases)
+        expr = f"inline(CASE WHEN __f IS NULL THEN {keep} {cases_sql} ELSE NULL END)"
+        pieces.append(joined.selectExpr(expr))
+
+    out = pieces[0]
+    for p in pieces[1:]:
+        out = out.unionByName(p)
+    return out

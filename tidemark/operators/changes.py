@@ -22,9 +22,11 @@ from tidemark.spec import FEED_COLUMNS, Model
 _RN = "__rn"
 
 
-def top1_per_key(df: DataFrame, key: str, order) -> DataFrame:
-    """Keep the first row of each ``key`` group under ``order``; NULL keys form one group."""
-    w = Window.partitionBy(F.col(key)).orderBy(*order)
+def top1_per_key(df: DataFrame, key, order) -> DataFrame:
+    """Keep the first row of each ``key`` group (a column or a list of them)
+    under ``order``; NULL keys form one group."""
+    keys = [key] if isinstance(key, str) else list(key)
+    w = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(*order)
     return df.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) == 1).drop(_RN)
 
 

@@ -73,6 +73,7 @@ class BronzeJob:
     split_by: str | None = "landing_date"
     insert_overwrites: bool = False
     landing_tz: str = "UTC"
+    one_pass: bool = True
 
     def table(self, spark: SparkSession) -> VersionedTable:
         return VersionedTable(spark, self.table_dir, self.spec.schema)
@@ -86,7 +87,9 @@ class BronzeJob:
         return self.spec.change_schema(with_provenance)
 
     def sink(self) -> BronzeSink:
-        return BronzeSink(self.spec, self.table_dir, self.split_by, self.insert_overwrites, self.landing_tz)
+        return BronzeSink(
+            self.spec, self.table_dir, self.split_by, self.insert_overwrites, self.landing_tz, self.one_pass
+        )
 
     def run(self, spark: SparkSession, sink: Callable | None = None) -> VersionedTable:
         """Load the snapshot if bronze is missing, then merge every newly landed file."""

@@ -44,6 +44,7 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("run", T.StringType()),
         T.StructField("source_version", T.LongType()),
         T.StructField("source_incarnation", T.StringType()),
+        T.StructField("materialized", T.BooleanType()),
     ]
 )
 
@@ -67,6 +68,12 @@ class Commit:
     run: str | None = None
     source_version: int | None = None
     source_incarnation: str | None = None
+    # False when the version's table rows were not written (see ``rows``).
+    materialized: bool | None = True
+
+    @property
+    def is_materialized(self) -> bool:
+        return self.materialized is not False
 
     @property
     def commit_time(self) -> datetime:
@@ -226,6 +233,7 @@ class VersionedTable:
         run: str | None = None,
         source_version: int | None = None,
         source_incarnation: str | None = None,
+        materialized: bool = True,
     ) -> Commit:
         """Make a written folder (relative to the table) visible as ``version``.
 
@@ -242,12 +250,67 @@ class VersionedTable:
             run=run,
             source_version=source_version,
             source_incarnation=source_incarnation,
+            materialized=materialized,
         )
         self.fs.mkdirs(self.commits_dir)
         if not self.fs.write_once(f"{self.commits_dir}/{version:020d}.json", record.to_json()):
             raise CommitConflict(f"version {version} of {self.path} was committed by another writer")
         return record
 
+    def write_runs(
+        self,
+        events: DataFrame,
+        base: Commit,
+        runs: list[str | None],
+        *,
+        batch_id: int | None = None,
+        files: int | None = None,
+    ) -> list[Commit]:
+        """Write the output of several consecutive merges with one Spark job.
+
+        ``events`` carry ``_run`` (1..len(runs)); run j becomes version
+        ``base.version + j``. Only the last version's table rows are written;
+        earlier versions are committed with their feed, ignored and quarantine
+        rows and are read back by replaying the feed (``rows``).
+        """
+        now = datetime.now(timezone.utc)
+        folder = f"r{base.version + 1:06d}-{uuid.uuid4().hex[:12]}"
+        in_feed = F.col(SECTION) != ROWS
+        version = (F.lit(base.version) + F.col("_run")).cast("long")
+
+        def given(name: str, dtype: str):
+            return F.col(name).cast(dtype) if name in events.columns else F.lit(None).cast(dtype)
+
+        out = events.select(
+            *[F.col(c) for c in self.columns],
+            F.col("_change_type"),
+            F.when(in_feed, version).alias("_commit_version"),
+            F.when(in_feed, F.lit(now).cast("timestamp")).alias("_commit_timestamp"),
+            given("_source_file", "string").alias("_source_file"),
+            given("_landed_at", "timestamp_ntz").alias("_landed_at"),
+            version.alias("__v"),
+            F.col(SECTION),
+        )
+        if files is not None:
+            out = out.coalesce(max(1, files))
+        out.write.mode("errorifexists").partitionBy("__v", SECTION).parquet(f"{self.path}/{folder}")
+        commits = []
+        for j, run in enumerate(runs, start=1):
+            v = base.version + j
+            commits.append(
+                self.commit_folder(
+                    f"{folder}/__v={v}",
+                    v,
+                    "merge",
+                    base.incarnation,
+                    timestamp=now,
+                    batch_id=batch_id,
+                    run=run,
+                    materialized=j == len(runs),
+                )
+            )
+        return commits
+
     def write_rows(self, rows: DataFrame, version: int, operation: str, incarnation: str, **meta) -> Commit:
         """Write a whole table image (no feed rows) as ``version``."""
         events = rows.select(
@@ -258,9 +321,14 @@ class VersionedTable:
         return self.write_version(events, version, operation, incarnation, **meta)
 
     def size_bytes(self, version: int | None = None) -> int:
-        """Bytes stored for the table rows of ``version`` (default: latest)."""
+        """Bytes stored for the table rows of ``version`` (default: latest), or
+        of the newest written version below it."""
         c = self.latest() if version is None else self.commit(version)
-        return 0 if c is None else self.fs.size_bytes(f"{self.path}/{c.path}/{SECTION}={ROWS}")
+        if c is None:
+            return 0
+        if not c.is_materialized:
+            c = self.materialized_at(c.version)
+        return self.fs.size_bytes(f"{self.path}/{c.path}/{SECTION}={ROWS}")
 
     def output_files(self, version: int | None = None, extra_bytes: int = 0) -> int:
         """Write tasks for the next version: stored size over the target file size."""
@@ -281,12 +349,29 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.file_schema)
         return self.spark.read.schema(self.file_schema).parquet(*paths)
 
+    def materialized_at(self, version: int) -> Commit:
+        """The newest version at or below ``version`` whose table rows were written."""
+        for v in reversed([x for x in self.versions() if x <= version]):
+            c = self._read_commit(v)
+            if c.is_materialized:
+                return c
+        raise KeyError(f"{self.path} has no materialized version at or below {version}")
+
     def rows(self, version: int | None = None) -> DataFrame:
-        """The table as of ``version`` (default: the latest committed)."""
+        """The table as of ``version`` (default: the latest committed).
+
+        A version whose rows were not written is rebuilt from the newest
+        written version below it and the feed in between.
+        """
         c = self.latest() if version is None else self.commit(version)
         if c is None:
             raise KeyError(f"{self.path} has no committed version")
-        return self._read(self._section_paths([c], ROWS)).select(*self.columns)
+        if c.is_materialized:
+            return self._read(self._section_paths([c], ROWS)).select(*self.columns)
+        from tidemark.operators.replay import replay_change_feed
+
+        base = self.materialized_at(c.version)
+        return replay_change_feed(self.rows(base.version), self.changes(after=base.version, upto=c.version))
 
     def changes(self, after: int | None = None, upto: int | None = None) -> DataFrame:
         """Row-change feed of committed versions in ``(after, upto]``."""

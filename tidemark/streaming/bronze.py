@@ -9,6 +9,11 @@ changed nothing and the suspect change rows:
 * ``split_by="file"``: one run per landed file, by landing time then name;
 * ``split_by=None``: the whole micro-batch is one run.
 
+When a micro-batch holds several runs they are merged in one pass (one scan
+of the table, one write), each run still committed as its own version with
+its own feed; only the last version's table rows are written, earlier ones
+are read back by replaying the feed.
+
 Retries are idempotent. A commit records the micro-batch id and the run; when
 Spark re-delivers a batch after a failure, runs already committed for that
 batch id are skipped and the rest are recomputed from the latest committed
@@ -24,12 +29,13 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.catchup import RUN, merge_runs, run_winners
 from tidemark.operators.cdc import batch_winners, cdc_events
 from tidemark.operators.checks import invalid_changes
-from tidemark.operators.merge import CHANGES, IGNORED, QUARANTINE, ROWS, SECTION
+from tidemark.operators.merge import CHANGES, IGNORED, QUARANTINE, ROWS, SECTION, op_action
 from tidemark.sources.files import FILE_PATH, FILE_TIME
 from tidemark.sources.versioned import Commit, VersionedTable
-from tidemark.spec import TableSpec
+from tidemark.spec import TableSpec, resolve
 
 
 def landing_time(batch: DataFrame, spec: TableSpec, tz: str) -> Column:
@@ -93,40 +99,89 @@ def merge_run(
     )
 
 
+def merge_runs_into(
+    table: VersionedTable,
+    spec: TableSpec,
+    batch: DataFrame,
+    run_key: Column,
+    runs: list[str],
+    *,
+    insert_overwrites: bool = False,
+    batch_id: int | None = None,
+    landed: Column | None = None,
+    file: Column | None = None,
+) -> list[Commit]:
+    """Merge several runs of one micro-batch in one pass; commit one version per run.
+
+    Run keys are numbered on the driver (one small row per run, broadcast);
+    the merge itself is ``merge_runs``, and all versions are written by one
+    Spark job, only the last with its full table rows.
+    """
+    base = table.latest()
+    if base is None:
+        raise RuntimeError(f"{table.path} has no committed version to merge into")
+    spark = batch.sparkSession
+    numbers = spark.createDataFrame([(r, i + 1) for i, r in enumerate(runs)], f"__runkey string, {RUN} int")
+    tagged = batch.withColumn("__runkey", run_key).join(F.broadcast(numbers), "__runkey")
+    rows = tagged.select(*[F.col(resolve(tagged, c)).alias(c) for c in spec.columns], F.col(RUN))
+    winners = run_winners(rows, spec.key, spec.order_by, spec.op_column)
+    action = op_action(F.col(spec.op_column), insert_overwrites)
+    events = merge_runs(table.rows(base.version), winners, spec.key, action, spec.columns, last_run=len(runs))
+    suspect = invalid_changes(tagged, spec.key, spec.op_column).select(
+        *spec.columns,
+        F.col("reason").alias("_change_type"),
+        (file if file is not None else F.lit(None).cast("string")).alias("_source_file"),
+        (landed if landed is not None else F.lit(None).cast("timestamp_ntz")).alias("_landed_at"),
+        F.lit(QUARANTINE).alias(SECTION),
+        F.col(RUN),
+    )
+    events = events.unionByName(suspect, allowMissingColumns=True)
+    return table.write_runs(events, base, runs, batch_id=batch_id, files=table.output_files(base.version))
+
+
 @dataclass
 class BronzeSink:
-    """``foreachBatch`` callable merging each micro-batch into a bronze table."""
+    """``foreachBatch`` callable merging each micro-batch into a bronze table.
+
+    With ``one_pass`` (the default) a micro-batch holding several runs is
+    merged by ``merge_runs_into``: one scan of the table and one write for
+    all its runs. Otherwise each run is its own merge and full table write.
+    """
 
     spec: TableSpec
     table_dir: str
     split_by: str | None = "landing_date"
     insert_overwrites: bool = False
     landing_tz: str = "UTC"
+    one_pass: bool = True
+
+    def run_key(self, batch: DataFrame) -> Column | None:
+        """The run each row belongs to, as text (landing date or file name)."""
+        if self.split_by is None:
+            return None
+        if self.split_by == "landing_date":
+            day = F.date_format(F.to_date(landing_time(batch, self.spec, self.landing_tz)), "yyyy-MM-dd")
+            return F.coalesce(day, F.lit("unknown"))
+        if self.split_by == "file":
+            return F.coalesce(source_file(batch, self.spec), F.lit(""))
+        raise ValueError(f"unknown split_by {self.split_by!r}")
 
-    def runs(self, batch: DataFrame) -> list[tuple[str | None, Column | None]]:
-        """Run keys of a micro-batch in the order they apply, with their row filters.
+    def runs(self, batch: DataFrame) -> list[str | None]:
+        """Run keys of a micro-batch in the order they apply.
 
         Only the distinct run keys reach the driver (landing dates or file
-        names), never rows.
+        names), never rows. Files apply in order of landing time, then name.
         """
-        if self.split_by is None:
-            return [(None, None)]
+        key = self.run_key(batch)
+        if key is None:
+            return [None]
         landed = landing_time(batch, self.spec, self.landing_tz)
+        keyed = batch.select(key.alias("r"), landed.alias("t")).groupBy("r").agg(F.min("t").alias("t"))
         if self.split_by == "landing_date":
-            day = F.to_date(landed)
-            keys = [r[0] for r in batch.select(day.alias("d")).distinct().orderBy("d").collect()]
-            return [(str(d), day == F.lit(d)) if d is not None else ("unknown", day.isNull()) for d in keys]
-        if self.split_by == "file":
-            name = source_file(batch, self.spec)
-            files = (
-                batch.select(landed.alias("t"), name.alias("f"))
-                .groupBy("f")
-                .agg(F.min("t").alias("t"))
-                .orderBy(F.col("t").asc_nulls_last(), "f")
-                .collect()
-            )
-            return [(r["f"], name == F.lit(r["f"])) for r in files]
-        raise ValueError(f"unknown split_by {self.split_by!r}")
+            keyed = keyed.orderBy("r")
+        else:
+            keyed = keyed.orderBy(F.col("t").asc_nulls_last(), "r")
+        return [row["r"] for row in keyed.collect()]
 
     def table(self, spark) -> VersionedTable:
         return VersionedTable(spark, self.table_dir, self.spec.schema)
@@ -146,10 +201,23 @@ class BronzeSink:
                 for c in table.recent(len(runs))
                 if c.incarnation == head.incarnation and c.batch_id == batch_id and c.operation == "merge"
             }
-            for run, cond in runs:
-                if run in done or (run is None and done):
-                    continue
-                rows = batch if cond is None else batch.where(cond)
+            pending = [r for r in runs if not (r in done or (r is None and done))]
+            key = self.run_key(batch)
+            if self.one_pass and key is not None and len(pending) > 1:
+                merge_runs_into(
+                    table,
+                    self.spec,
+                    batch,
+                    key,
+                    pending,
+                    insert_overwrites=self.insert_overwrites,
+                    batch_id=batch_id,
+                    landed=landed,
+                    file=file,
+                )
+                return
+            for run in pending:
+                rows = batch if key is None else batch.where(key == F.lit(run))
                 merge_run(
                     table,
                     self.spec,
