@@ -1,0 +1,77 @@
+"""The one-pass merge of several runs equals merging the runs one after another."""
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tidemark.operators.catchup import RUN, merge_runs, run_winners
+from tidemark.operators.cdc import batch_winners, cdc_events
+from tidemark.operators.merge import CHANGES, IGNORED, ROWS, op_action
+from tidemark.spec import TableSpec
+
+SCHEMA = T.StructType(
+    [
+        T.StructField("k", T.StringType()),
+        T.StructField("v", T.IntegerType()),
+        T.StructField("o", T.IntegerType()),
+        T.StructField("OP", T.StringType()),
+    ]
+)
+SPEC = TableSpec(name="t", schema=SCHEMA, key="k", order_by="o")
+RUN_SCHEMA = T.StructType(list(SCHEMA.fields) + [T.StructField(RUN, T.IntegerType())])
+
+keys = st.sampled_from(["a", "b", "c", None])
+ops = st.sampled_from(["I", "U", "D", "X", "u", None])
+small = st.one_of(st.none(), st.integers(0, 3))
+target_rows = st.lists(st.tuples(keys, st.integers(0, 3), small, st.just(None)), max_size=6)
+change_rows = st.lists(st.tuples(keys, st.integers(0, 9), small, ops, st.integers(1, 3)), max_size=12)
+
+
+def bag(rows):
+    return sorted((tuple(r) for r in rows), key=repr)
+
+
+def sequential(spark, target, changes, runs, insert_overwrites):
+    table = spark.createDataFrame(target, SCHEMA)
+    feed, ignored = [], []
+    for run in range(1, runs + 1):
+        batch = spark.createDataFrame([c[:4] for c in changes if c[4] == run], SCHEMA)
+        events = cdc_events(table, batch_winners(batch, SPEC), SPEC, insert_overwrites, (ROWS, CHANGES, IGNORED)).collect()
+        feed += [(run, r["_change_type"], *[r[c] for c in SPEC.columns]) for r in events if r["_section"] == CHANGES]
+        ignored += [(run, r["_change_type"], *[r[c] for c in SPEC.columns]) for r in events if r["_section"] == IGNORED]
+        rows = [tuple(r[c] for c in SPEC.columns) for r in events if r["_section"] == ROWS]
+        table = spark.createDataFrame(rows, SCHEMA)
+    return bag(table.collect()), bag(feed), bag(ignored)
+
+
+def one_pass(spark, target, changes, runs, insert_overwrites):
+    winners = run_winners(spark.createDataFrame(changes, RUN_SCHEMA), "k", "o", "OP")
+    action = op_action(F.col("OP"), insert_overwrites)
+    events = merge_runs(spark.createDataFrame(target, SCHEMA), winners, "k", action, SPEC.columns, runs).collect()
+
+    def pick(section):
+        return [(r[RUN], r["_change_type"], *[r[c] for c in SPEC.columns]) for r in events if r["_section"] == section]
+
+    rows = [tuple(r[c] for c in SPEC.columns) for r in events if r["_section"] == ROWS]
+    return bag(rows), bag(pick(CHANGES)), bag(pick(IGNORED))
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
+@given(target=target_rows, changes=change_rows, insert_overwrites=st.booleans())
+def test_one_pass_equals_sequential(spark, target, changes, insert_overwrites):
+    runs = 3
+    assert one_pass(spark, target, changes, runs, insert_overwrites) == sequential(
+        spark, target, changes, runs, insert_overwrites
+    )
+
+
+def test_one_pass_handpicked(spark):
+    target = [("a", 1, 0, None), ("a", 1, 0, None), ("b", 1, 0, None), (None, 1, 0, None)]
+    changes = [
+        ("a", 2, 1, "U", 1), ("a", 3, 1, "D", 2), ("a", 4, 1, "I", 3),
+        ("b", 2, 1, "I", 1), ("b", 3, 1, "U", 2), ("b", 4, None, "U", 3), ("b", 5, 2, "X", 3),
+        ("c", 2, 1, "D", 1), ("c", 3, 1, "U", 2), ("c", 4, 1, "I", 3),
+        (None, 2, 1, "U", 1), (None, 3, 1, "I", 2), (None, 4, 1, "D", 3),
+    ]
+    assert one_pass(spark, target, changes, 3, False) == sequential(spark, target, changes, 3, False)
