@@ -265,6 +265,7 @@ class VersionedTable:
         *,
         batch_id: int | None = None,
         files: int | None = None,
+        per_run: list[dict] | None = None,
     ) -> list[Commit]:
         """Write the output of several consecutive merges with one Spark job.
 
@@ -307,6 +308,7 @@ class VersionedTable:
                     batch_id=batch_id,
                     run=run,
                     materialized=j == len(runs),
+                    **(per_run[j - 1] if per_run else {}),
                 )
             )
         return commits
