@@ -51,8 +51,8 @@ from tidemark.operators.merge import (
     ROWS,
     SECTION,
     UNKNOWN_OP,
-    _lit,
-    _q,
+    sql_string,
+    sql_name,
 )
 
 RUN = "_run"
@@ -79,6 +79,16 @@ def merge_runs(
     Returns the final table rows (``_run`` = ``last_run``) and every run's
     feed and ignored rows, as merging run 1, then run 2, ... would.
     """
+    states = run_states(target, winners, key, action, columns)
+    return merge_run_states(target, states, key, columns, last_run, sections)
+
+
+def run_states(target: DataFrame, winners: DataFrame, key: str, action: Column, columns: Sequence[str]) -> DataFrame:
+    """Per ``(run, key)``: the winner, its action and the key's state before it.
+
+    Bounded by the batch, not the table; callers that use it more than once
+    (``merge_run_states`` reads it twice) may persist it.
+    """
     cols = list(columns)
     n = len(cols)
     new = [f"__n{i}" for i in range(n)]
@@ -124,13 +134,26 @@ def merge_runs(
     m_after = (
         F.when(a == A_DELETE, F.lit(0)).when(adds, F.greatest(F.col("__m"), F.lit(1))).otherwise(F.col("__m"))
     )
-    e = e.withColumn("__mend", m_after.cast("long"))
+    return e.withColumn("__mend", m_after.cast("long"))
 
+
+def merge_run_states(
+    target: DataFrame,
+    e: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    last_run: int,
+    sections: Sequence[str] = (ROWS, CHANGES, IGNORED),
+) -> DataFrame:
+    """Table rows, feed and ignored rows from ``run_states`` and the target."""
+    cols = list(columns)
+    new = [f"__n{i}" for i in range(len(cols))]
+    a = F.col("__a")
     want_rows, want_changes, want_ignored = ROWS in sections, CHANGES in sections, IGNORED in sections
 
     def row(section: str, change: str | None, run: str, values: list[str]) -> str:
-        fields = ", ".join(f"{_lit(c)}, {v}" for c, v in zip(cols, values))
-        return f"named_struct('{SECTION}', {_lit(section)}, '_change_type', {_lit(change)}, '{RUN}', {run}, {fields})"
+        fields = ", ".join(f"{sql_string(c)}, {v}" for c, v in zip(cols, values))
+        return f"named_struct('{SECTION}', {sql_string(section)}, '_change_type', {sql_string(change)}, '{RUN}', {run}, {fields})"
 
     winner = new
     prev = [f"__prev.{c}" for c in new]
@@ -169,7 +192,7 @@ def merge_runs(
             .agg(F.min(F.struct(F.col(RUN).alias("r"), a.alias("a"), F.col("__m").alias("m"))).alias("__f"))
         )
         joined = target.join(first, target[key] == first["__k"], "left")
-        old = [_q(c) for c in cols]
+        old = [sql_name(c) for c in cols]
         last = str(int(last_run))
         cases = []
         if want_changes:

@@ -81,11 +81,13 @@ def _new(i: int) -> str:
     return f"__n{i}"
 
 
-def _q(name: str) -> str:
+def sql_name(name: str) -> str:
+    """A column name quoted for SQL text."""
     return "`" + name.replace("`", "``") + "`"
 
 
-def _lit(value: str | None) -> str:
+def sql_string(value: str | None) -> str:
+    """A string literal (or a typed NULL) for SQL text."""
     return "CAST(NULL AS STRING)" if value is None else "'" + value.replace("'", "''") + "'"
 
 
@@ -114,11 +116,11 @@ def merge_events(
     )
 
     def row(section: str, change: str | None, values: list[str]) -> str:
-        fields = ", ".join(f"{_lit(c)}, {v}" for c, v in zip(cols, values))
-        return f"named_struct('{SECTION}', {_lit(section)}, '_change_type', {_lit(change)}, {fields})"
+        fields = ", ".join(f"{sql_string(c)}, {v}" for c, v in zip(cols, values))
+        return f"named_struct('{SECTION}', {sql_string(section)}, '_change_type', {sql_string(change)}, {fields})"
 
     def old(section: str, change: str | None) -> str:
-        return row(section, change, [_q(c) for c in cols])
+        return row(section, change, [sql_name(c) for c in cols])
 
     def new(section: str, change: str | None) -> str:
         return row(section, change, [_new(i) for i in range(len(cols))])

@@ -29,7 +29,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.catchup import RUN, merge_runs, run_winners
+from tidemark.operators.catchup import RUN, merge_run_states, run_states, run_winners
 from tidemark.operators.cdc import batch_winners, cdc_events
 from tidemark.operators.checks import invalid_changes
 from tidemark.operators.merge import CHANGES, IGNORED, QUARANTINE, ROWS, SECTION, op_action
@@ -126,7 +126,11 @@ def merge_runs_into(
     rows = tagged.select(*[F.col(resolve(tagged, c)).alias(c) for c in spec.columns], F.col(RUN))
     winners = run_winners(rows, spec.key, spec.order_by, spec.op_column)
     action = op_action(F.col(spec.op_column), insert_overwrites)
-    events = merge_runs(table.rows(base.version), winners, spec.key, action, spec.columns, last_run=len(runs))
+    target = table.rows(base.version)
+    # Per (run, key) states are read twice; keep them (batch-sized) so the
+    # table's key column is scanned once for them.
+    states = run_states(target, winners, spec.key, action, spec.columns).persist(StorageLevel.MEMORY_AND_DISK)
+    events = merge_run_states(target, states, spec.key, spec.columns, last_run=len(runs))
     suspect = invalid_changes(tagged, spec.key, spec.op_column).select(
         *spec.columns,
         F.col("reason").alias("_change_type"),
@@ -136,7 +140,10 @@ def merge_runs_into(
         F.col(RUN),
     )
     events = events.unionByName(suspect, allowMissingColumns=True)
-    return table.write_runs(events, base, runs, batch_id=batch_id, files=table.output_files(base.version))
+    try:
+        return table.write_runs(events, base, runs, batch_id=batch_id, files=table.output_files(base.version))
+    finally:
+        states.unpersist()
 
 
 @dataclass
