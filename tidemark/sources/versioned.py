@@ -270,9 +270,10 @@ class VersionedTable:
         """Write the output of several consecutive merges with one Spark job.
 
         ``events`` carry ``_run`` (1..len(runs)); run j becomes version
-        ``base.version + j``. Only the last version's table rows are written;
-        earlier versions are committed with their feed, ignored and quarantine
-        rows and are read back by replaying the feed (``rows``).
+        ``base.version + j``. All versions share one folder, their feed,
+        ignored and quarantine rows told apart by ``_commit_version``. Only
+        the last version's table rows are written; earlier versions are read
+        back by replaying the feed (``rows``).
         """
         now = datetime.now(timezone.utc)
         folder = f"r{base.version + 1:06d}-{uuid.uuid4().hex[:12]}"
@@ -289,18 +290,17 @@ class VersionedTable:
             F.when(in_feed, F.lit(now).cast("timestamp")).alias("_commit_timestamp"),
             given("_source_file", "string").alias("_source_file"),
             given("_landed_at", "timestamp_ntz").alias("_landed_at"),
-            version.alias("__v"),
             F.col(SECTION),
         )
         if files is not None:
             out = out.coalesce(max(1, files))
-        out.write.mode("errorifexists").partitionBy("__v", SECTION).parquet(f"{self.path}/{folder}")
+        out.write.mode("errorifexists").partitionBy(SECTION).parquet(f"{self.path}/{folder}")
         commits = []
         for j, run in enumerate(runs, start=1):
             v = base.version + j
             commits.append(
                 self.commit_folder(
-                    f"{folder}/__v={v}",
+                    folder,
                     v,
                     "merge",
                     base.incarnation,
@@ -339,13 +339,31 @@ class VersionedTable:
 
     # -- reading ----------------------------------------------------------------
     def _section_paths(self, commits: list[Commit], section: str) -> list[str]:
-        paths = []
+        """Existing ``section`` folders of the commits' version folders, each once.
+
+        Several versions written together share one folder; their rows are
+        told apart by ``_commit_version`` (see ``_versioned``).
+        """
+        paths: list[str] = []
         for c in commits:
             root = f"{self.path}/{c.path}"
-            if f"{SECTION}={section}" in self.fs.list_names(root):
-                paths.append(f"{root}/{SECTION}={section}")
+            path = f"{root}/{SECTION}={section}"
+            if path not in paths and f"{SECTION}={section}" in self.fs.list_names(root):
+                paths.append(path)
         return paths
 
+    def _versioned(self, commits: list[Commit], section: str) -> DataFrame:
+        """Feed-like rows (changes, ignored, quarantine) of exactly these versions."""
+        df = self._read(self._section_paths(commits, section))
+        versions = [c.version for c in commits]
+        if not versions:
+            return df
+        lo, hi = min(versions), max(versions)
+        keep = F.col("_commit_version").between(lo, hi)
+        if len(versions) != hi - lo + 1:
+            keep = keep & F.col("_commit_version").isin(versions)
+        return df.where(keep)
+
     def _read(self, paths: list[str]) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], self.file_schema)
@@ -378,14 +396,14 @@ class VersionedTable:
     def changes(self, after: int | None = None, upto: int | None = None) -> DataFrame:
         """Row-change feed of committed versions in ``(after, upto]``."""
         picked = self.commits(after, upto)
-        return self._read(self._section_paths(picked, CHANGES)).select(
+        return self._versioned(picked, CHANGES).select(
             *self.columns, "_change_type", "_commit_version", "_commit_timestamp"
         )
 
     def ignored(self, after: int | None = None) -> DataFrame:
         """Winners that changed nothing: their columns, ``reason`` and ``version``."""
         picked = self.commits(after)
-        return self._read(self._section_paths(picked, IGNORED)).select(
+        return self._versioned(picked, IGNORED).select(
             *self.columns,
             F.col("_change_type").alias("reason"),
             F.col("_commit_version").alias("version"),
@@ -394,7 +412,7 @@ class VersionedTable:
     def quarantine(self, after: int | None = None) -> DataFrame:
         """Change rows set aside as suspect, with file, landing time, reason and version."""
         picked = self.commits(after)
-        return self._read(self._section_paths(picked, QUARANTINE)).select(
+        return self._versioned(picked, QUARANTINE).select(
             *self.columns,
             F.col("_source_file"),
             F.col("_landed_at"),
