@@ -1,5 +1,6 @@
 """DataFrame-to-DataFrame operators: change reduction, merges and checks."""
 
+from tidemark.operators.catchup import merge_run_states, merge_runs, run_states, run_winners
 from tidemark.operators.cdc import (
     apply_cdc,
     apply_change_feed,
@@ -13,6 +14,7 @@ from tidemark.operators.cdc import (
 from tidemark.operators.changes import drop_preimages, latest_per_key, net_changes, project_changes
 from tidemark.operators.checks import invalid_changes, key_violations, multiset_difference
 from tidemark.operators.merge import apply_merge, merge_events
+from tidemark.operators.replay import replay_change_feed
 
 __all__ = [
     "apply_cdc",
@@ -28,8 +30,13 @@ __all__ = [
     "key_violations",
     "latest_per_key",
     "merge_events",
+    "merge_run_states",
+    "merge_runs",
     "multiset_difference",
     "net_changes",
     "project_changes",
+    "replay_change_feed",
+    "run_states",
+    "run_winners",
     "silver_events",
 ]

@@ -1,0 +1,6 @@
+"""Structured Streaming sinks and sources: merging landed files, following a feed."""
+
+from tidemark.streaming.bronze import BronzeSink, merge_run, merge_runs_into
+from tidemark.streaming.silver import SilverSink, follow_change_feed, read_change_feed
+
+__all__ = ["BronzeSink", "SilverSink", "follow_change_feed", "merge_run", "merge_runs_into", "read_change_feed"]
