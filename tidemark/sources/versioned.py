@@ -15,7 +15,7 @@ retried write never shows half a version, and nothing is ever overwritten in
 place. Commit records are small JSON files, so another job can follow a table
 with a Structured Streaming JSON source over ``_commits``.
 
-The data itself is only read and written by Spark; the driver touches the
+The data itself is only read and written by Spark; the Spark driver touches the
 commit records alone.
 """
 

@@ -113,7 +113,7 @@ def merge_runs_into(
 ) -> list[Commit]:
     """Merge several runs of one micro-batch in one pass; commit one version per run.
 
-    Run keys are numbered on the driver (one small row per run, broadcast);
+    Run keys are numbered on the Spark driver (one small row per run, broadcast);
     the merge itself is ``merge_runs``, and all versions are written by one
     Spark job, only the last with its full table rows.
     """
@@ -176,7 +176,7 @@ class BronzeSink:
     def runs(self, batch: DataFrame) -> list[str | None]:
         """Run keys of a micro-batch in the order they apply.
 
-        Only the distinct run keys reach the driver (landing dates or file
+        Only the distinct run keys reach the Spark driver (landing dates or file
         names), never rows. Files apply in order of landing time, then name.
         """
         key = self.run_key(batch)
