@@ -89,6 +89,16 @@ def test_daily_job_equals_sequential_merges(spark, tmp_path, export):
     replayed = reports.replay_change_feed(spark.createDataFrame(SNAPSHOT, SCHEMA), bronze.changes(after=0))
     assert bag(replayed.collect()) == bag(expected)
 
+    # Every version reads back as the table after its run: rebuilt by key
+    # from the written version and the feed, or by replaying the feed.
+    states = {}
+    for v, d in enumerate(sorted(by_date), start=1):
+        states[v] = bag(brute_force(spark, [by_date[x] for x in sorted(by_date) if x <= d]))
+    by_replay = VersionedTable(spark, bronze.path, SCHEMA)
+    for v in (1, 2, 3):
+        assert bag(bronze.rows(v).collect()) == states[v]
+        assert bag(by_replay.rows(v).collect()) == states[v]
+
     # Table sizes reported per merge match the stored versions.
     metrics = {r["version"]: r["rows_after"] for r in reports.merge_metrics(bronze).collect()}
     assert metrics == {v: bronze.rows(v).count() for v in (1, 2, 3)}

@@ -76,7 +76,7 @@ class BronzeJob:
     one_pass: bool = True
 
     def table(self, spark: SparkSession) -> VersionedTable:
-        return VersionedTable(spark, self.table_dir, self.spec.schema)
+        return VersionedTable(spark, self.table_dir, self.spec.schema, self.spec.key)
 
     def checkpoint(self, incarnation: str) -> str:
         root = self.checkpoint_root or f"{self.table_dir}/_checkpoints"

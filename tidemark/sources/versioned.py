@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.ordering import INSERT, UPDATE_POSTIMAGE, UPDATE_PREIMAGE
 from tidemark.operators.merge import CHANGES, IGNORED, QUARANTINE, ROWS, SECTION
 from tidemark.sources.fs import FileSystem
 
@@ -91,10 +92,11 @@ class Commit:
 class VersionedTable:
     """A table of ``schema`` rows stored as committed Parquet versions under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.key = key
         self.fs = FileSystem(spark)
 
     # -- commit log -------------------------------------------------------------
@@ -388,10 +390,40 @@ class VersionedTable:
             raise KeyError(f"{self.path} has no committed version")
         if c.is_materialized:
             return self._read(self._section_paths([c], ROWS)).select(*self.columns)
-        from tidemark.operators.replay import replay_change_feed
-
         base = self.materialized_at(c.version)
-        return replay_change_feed(self.rows(base.version), self.changes(after=base.version, upto=c.version))
+        feed = self.changes(after=base.version, upto=c.version)
+        if self.key is None:
+            from tidemark.operators.replay import replay_change_feed
+
+            return replay_change_feed(self.rows(base.version), feed)
+        return self._rebuild(self.rows(base.version), feed)
+
+    def _rebuild(self, base: DataFrame, feed: DataFrame) -> DataFrame:
+        """A later version from an earlier one and the feed in between, by key.
+
+        Keys change independently, so a key's rows after the last version that
+        touched it are that version's post-images or insert (none after a
+        delete). The table is joined only with the touched keys, a set bounded
+        by the feed, so it is not shuffled when that set is small. NULL keys
+        never match: their inserts simply add up.
+        """
+        key = self.key
+        events = feed.where(F.col("_change_type") != UPDATE_PREIMAGE)
+        last = (
+            events.where(F.col(key).isNotNull())
+            .groupBy(key)
+            .agg(F.max("_commit_version").alias("__last"))
+        )
+        touched = last.select(key)
+        current = (
+            events.where(F.col("_change_type").isin(UPDATE_POSTIMAGE, INSERT))
+            .join(last, key)
+            .where(F.col("_commit_version") == F.col("__last"))
+            .select(*self.columns)
+        )
+        null_inserts = events.where(F.col(key).isNull() & (F.col("_change_type") == INSERT)).select(*self.columns)
+        kept = base.join(touched, key, "left_anti")
+        return kept.unionByName(current).unionByName(null_inserts)
 
     def changes(self, after: int | None = None, upto: int | None = None) -> DataFrame:
         """Row-change feed of committed versions in ``(after, upto]``."""

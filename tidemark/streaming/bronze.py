@@ -191,7 +191,7 @@ class BronzeSink:
         return [row["r"] for row in keyed.collect()]
 
     def table(self, spark) -> VersionedTable:
-        return VersionedTable(spark, self.table_dir, self.spec.schema)
+        return VersionedTable(spark, self.table_dir, self.spec.schema, self.spec.key)
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
