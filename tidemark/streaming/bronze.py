@@ -12,7 +12,7 @@ changed nothing and the suspect change rows:
 When a micro-batch holds several runs they are merged in one pass (one scan
 of the table, one write), each run still committed as its own version with
 its own feed; only the last version's table rows are written, earlier ones
-are read back by replaying the feed.
+are rebuilt on read from the previous written version and the feed.
 
 Retries are idempotent. A commit records the micro-batch id and the run; when
 Spark re-delivers a batch after a failure, runs already committed for that
