@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -17,12 +18,18 @@ class FileSystem:
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._filesystems: dict[tuple[str, str], object] = {}
 
     def _path(self, path: str):
         return self._jvm.org.apache.hadoop.fs.Path(path)
 
     def _fs(self, path: str):
-        return self._path(path).getFileSystem(self._conf)
+        """The file system of ``path``, looked up once per scheme and authority."""
+        parts = urlsplit(path)
+        key = (parts.scheme, parts.netloc)
+        if key not in self._filesystems:
+            self._filesystems[key] = self._path(path).getFileSystem(self._conf)
+        return self._filesystems[key]
 
     def exists(self, path: str) -> bool:
         return bool(self._fs(path).exists(self._path(path)))
@@ -59,14 +66,13 @@ class FileSystem:
         final = self._path(path)
         if fs.exists(final):
             return False
-        tmp = self._path(f"{final.getParent().toString()}/.{final.getName()}.{uuid.uuid4().hex}.tmp")
+        parent, name = path.rstrip("/").rsplit("/", 1)
+        tmp = self._path(f"{parent}/.{name}.{uuid.uuid4().hex}.tmp")
         out = fs.create(tmp, False)
         try:
             out.write(bytearray(text.encode("utf-8")))
         finally:
             out.close()
-        if fs.exists(final):
-            return False
         return bool(fs.rename(tmp, final))
 
 

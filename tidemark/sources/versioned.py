@@ -7,6 +7,7 @@ A table folder holds one sub-folder per written version and a commit log::
     <table>/v000003-<id>/_section=ignored/part-*.parquet   winners that changed nothing
     <table>/v000003-<id>/_section=quarantine/...            suspect change rows of the batch
     <table>/_commits/00000000000000000003.json             commit record of version 3
+    <table>/_commits/00000000000000000004-00000000000000000009.json   versions written together
 
 Each version is written by one Spark job into a new folder, then made visible
 by creating its commit record atomically (write to a hidden name, rename). A
@@ -98,41 +99,79 @@ class VersionedTable:
         self.schema = schema
         self.key = key
         self.fs = FileSystem(spark)
+        self._commits_dir_made = False
 
     # -- commit log -------------------------------------------------------------
     @property
     def commits_dir(self) -> str:
         return f"{self.path}/_commits"
 
+    def _log_files(self) -> dict[int, str]:
+        """Version -> name of the commit file holding its record (one listing).
+
+        A file is named by its version (``00..07.json``) or by the range of
+        versions committed together (``00..05-00..35.json``, one record per
+        line).
+        """
+        owner: dict[int, str] = {}
+        for name in self.fs.list_names(self.commits_dir):
+            if not name.endswith(".json") or name.startswith("."):
+                continue
+            bounds = name[: -len(".json")].split("-")
+            if not all(b.isdigit() for b in bounds) or len(bounds) > 2:
+                continue
+            first, last = int(bounds[0]), int(bounds[-1])
+            for v in range(first, last + 1):
+                owner[v] = name
+        return owner
+
     def versions(self) -> list[int]:
         """Committed version numbers, ascending (from one folder listing)."""
-        stems = (n[: -len(".json")] for n in self.fs.list_names(self.commits_dir) if n.endswith(".json"))
-        return sorted(int(v) for v in stems if v.isdigit())
+        return sorted(self._log_files())
+
+    def _read_records(self, name: str) -> dict[int, Commit]:
+        text = self.fs.read_text(f"{self.commits_dir}/{name}")
+        records = [Commit.from_json(line) for line in text.splitlines() if line.strip()]
+        return {c.version: c for c in records}
+
+    def _read_versions(self, versions: list[int], owner: dict[int, str] | None = None) -> list[Commit]:
+        owner = owner if owner is not None else self._log_files()
+        files: dict[str, dict[int, Commit]] = {}
+        out = []
+        for v in versions:
+            name = owner[v]
+            if name not in files:
+                files[name] = self._read_records(name)
+            out.append(files[name][v])
+        return out
 
     def commits(self, after: int | None = None, upto: int | None = None) -> list[Commit]:
-        """Commit records of versions in ``(after, upto]``; only those files are read."""
-        picked = [v for v in self.versions() if (after is None or v > after) and (upto is None or v <= upto)]
-        return [self._read_commit(v) for v in picked]
+        """Commit records of versions in ``(after, upto]``; only their files are read."""
+        owner = self._log_files()
+        picked = [v for v in sorted(owner) if (after is None or v > after) and (upto is None or v <= upto)]
+        return self._read_versions(picked, owner)
 
     def recent(self, n: int) -> list[Commit]:
         """The last ``n`` commit records."""
-        return [self._read_commit(v) for v in self.versions()[-n:]] if n > 0 else []
+        owner = self._log_files()
+        return self._read_versions(sorted(owner)[-n:], owner) if n > 0 else []
 
     def _read_commit(self, version: int) -> Commit:
-        return Commit.from_json(self.fs.read_text(f"{self.commits_dir}/{version:020d}.json"))
+        return self._read_versions([version])[0]
 
     def latest(self) -> Commit | None:
-        versions = self.versions()
-        return self._read_commit(versions[-1]) if versions else None
+        owner = self._log_files()
+        return self._read_versions([max(owner)], owner)[0] if owner else None
 
     def first_of_incarnation(self) -> Commit | None:
         """The oldest commit of the latest incarnation (read newest first)."""
-        versions = self.versions()
-        if not versions:
+        owner = self._log_files()
+        if not owner:
             return None
-        first = self._read_commit(versions[-1])
+        versions = sorted(owner)
+        first = self._read_versions([versions[-1]], owner)[0]
         for v in reversed(versions[:-1]):
-            c = self._read_commit(v)
+            c = self._read_versions([v], owner)[0]
             if c.incarnation != first.incarnation:
                 break
             first = c
@@ -142,10 +181,10 @@ class VersionedTable:
         return self.latest() is not None
 
     def commit(self, version: int) -> Commit:
-        name = f"{self.commits_dir}/{version:020d}.json"
-        if not self.fs.exists(name):
+        owner = self._log_files()
+        if version not in owner:
             raise KeyError(f"{self.path} has no committed version {version}")
-        return Commit.from_json(self.fs.read_text(name))
+        return self._read_versions([version], owner)[0]
 
     # -- layout -----------------------------------------------------------------
     @property
@@ -254,7 +293,12 @@ class VersionedTable:
             source_incarnation=source_incarnation,
             materialized=materialized,
         )
-        self.fs.mkdirs(self.commits_dir)
+        head = self.latest()
+        if head is not None and head.version >= version:
+            raise CommitConflict(f"version {version} of {self.path} is already committed")
+        if not self._commits_dir_made:
+            self.fs.mkdirs(self.commits_dir)
+            self._commits_dir_made = True
         if not self.fs.write_once(f"{self.commits_dir}/{version:020d}.json", record.to_json()):
             raise CommitConflict(f"version {version} of {self.path} was committed by another writer")
         return record
@@ -297,23 +341,41 @@ class VersionedTable:
         if files is not None:
             out = out.coalesce(max(1, files))
         out.write.mode("errorifexists").partitionBy(SECTION).parquet(f"{self.path}/{folder}")
-        commits = []
-        for j, run in enumerate(runs, start=1):
-            v = base.version + j
-            commits.append(
-                self.commit_folder(
-                    folder,
-                    v,
-                    "merge",
-                    base.incarnation,
-                    timestamp=now,
-                    batch_id=batch_id,
-                    run=run,
-                    materialized=j == len(runs),
-                    **(per_run[j - 1] if per_run else {}),
-                )
+        records = [
+            Commit(
+                version=base.version + j,
+                path=folder,
+                timestamp=now.isoformat(),
+                operation="merge",
+                incarnation=base.incarnation,
+                batch_id=batch_id,
+                run=run,
+                materialized=j == len(runs),
+                **(per_run[j - 1] if per_run else {}),
             )
-        return commits
+            for j, run in enumerate(runs, start=1)
+        ]
+        return self.commit_records(records)
+
+    def commit_records(self, records: list[Commit]) -> list[Commit]:
+        """Make consecutive versions visible together with one commit file.
+
+        The versions must directly follow the latest committed one; the file
+        is written once (write, then rename), so readers see all of them or
+        none of them.
+        """
+        first, last = records[0].version, records[-1].version
+        head = self.latest()
+        if (head.version if head else -1) + 1 != first or [r.version for r in records] != list(range(first, last + 1)):
+            raise CommitConflict(f"versions {first}..{last} do not follow the latest of {self.path}")
+        if not self._commits_dir_made:
+            self.fs.mkdirs(self.commits_dir)
+            self._commits_dir_made = True
+        name = f"{first:020d}.json" if first == last else f"{first:020d}-{last:020d}.json"
+        text = "\n".join(r.to_json() for r in records) + "\n"
+        if not self.fs.write_once(f"{self.commits_dir}/{name}", text):
+            raise CommitConflict(f"versions {first}..{last} of {self.path} were committed by another writer")
+        return records
 
     def write_rows(self, rows: DataFrame, version: int, operation: str, incarnation: str, **meta) -> Commit:
         """Write a whole table image (no feed rows) as ``version``."""
@@ -373,8 +435,9 @@ class VersionedTable:
 
     def materialized_at(self, version: int) -> Commit:
         """The newest version at or below ``version`` whose table rows were written."""
-        for v in reversed([x for x in self.versions() if x <= version]):
-            c = self._read_commit(v)
+        owner = self._log_files()
+        for v in reversed([x for x in sorted(owner) if x <= version]):
+            c = self._read_versions([v], owner)[0]
             if c.is_materialized:
                 return c
         raise KeyError(f"{self.path} has no materialized version at or below {version}")
