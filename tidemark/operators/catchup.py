@@ -10,10 +10,12 @@ at once:
   batch's keys, then a partial aggregation);
 * per key, window functions ordered by run give the number of stored rows
   before each run (``m``) and the last run that changed its content;
-* one pass over the target emits kept rows and the pre-images / deletes of
-  the first change to each stored key; everything else (later pre-images,
-  post-images, inserts, ignored winners, final images) comes from the
-  per-``(run, key)`` rows, whose size is bounded by the batch.
+* one pass over the target emits, for every stored row of a touched key, its
+  own copy of each run that acts on the snapshot's copies (pre-image and
+  post-image, or delete) and its final image, so a key stored many times is
+  spread over the table's tasks; the per-``(run, key)`` rows, bounded by the
+  batch, emit the rest (rows after a delete, inserts, ignored winners), each
+  at most once per run.
 
 The count of stored rows for a key evolves as: delete -> 0; upsert or insert
 -> max(m, 1); anything else -> m. So before run j it is 0 or 1 after a delete
@@ -134,7 +136,15 @@ def run_states(target: DataFrame, winners: DataFrame, key: str, action: Column,
     m_after = (
         F.when(a == A_DELETE, F.lit(0)).when(adds, F.greatest(F.col("__m"), F.lit(1))).otherwise(F.col("__m"))
     )
-    return e.withColumn("__mend", m_after.cast("long"))
+    e = e.withColumn("__mend", m_after.cast("long"))
+    # While a stored key has seen no delete it still holds the snapshot's
+    # copies (m = stored count): such runs act on every stored row, so they
+    # are emitted by the pass over the table, one output row per stored row.
+    stored = F.col("__k").isNotNull() & (F.col("__m0") >= 1)
+    ever_deleted = F.max(F.when(a == A_DELETE, 1).otherwise(0)).over(whole) == 1
+    return e.withColumn("__slot", stored & F.col("__ld").isNull()).withColumn(
+        "__slotfinal", stored & ~ever_deleted
+    )
 
 
 def merge_run_states(
@@ -159,10 +169,11 @@ def merge_run_states(
     prev = [f"__prev.{c}" for c in new]
     final = [f"__fin.{c}" for c in new]
 
+    # Per-key side: rows whose multiplicity is 0 or 1 (after a delete, or for
+    # keys the snapshot does not hold), inserts and ignored winners.
     items = []
     if want_changes:
-        some = "__m > 0"
-        # Updates and deletes of stored rows whose content came from an earlier run.
+        some = "__m > 0 AND NOT __slot"
         items.append(f"IF(__a = '{A_UPSERT}' AND {some} AND __prev IS NOT NULL, array_repeat({row(CHANGES, UPDATE_PREIMAGE, RUN, prev)}, CAST(__m AS INT)), array())")
         items.append(f"IF(__a = '{A_DELETE}' AND {some} AND __prev IS NOT NULL, array_repeat({row(CHANGES, DELETE, RUN, prev)}, CAST(__m AS INT)), array())")
         items.append(f"IF(__a = '{A_UPSERT}' AND {some}, array_repeat({row(CHANGES, UPDATE_POSTIMAGE, RUN, winner)}, CAST(__m AS INT)), array())")
@@ -175,9 +186,10 @@ def merge_run_states(
         last = str(int(last_run))
         # NULL keys never change: every insert of one stays.
         items.append(f"IF(__k IS NULL AND __a IN ('{A_UPSERT}', '{A_INSERT}'), array({row(ROWS, None, last, winner)}), array())")
-        # Other keys: the last content-changing run decides, once per key.
+        # Keys whose final rows do not come from the snapshot's copies.
         items.append(
-            f"IF(__k IS NOT NULL AND {RUN} = __maxrun AND __fin IS NOT NULL AND __fin.a <> '{A_DELETE}' AND __mend > 0, "
+            f"IF(__k IS NOT NULL AND NOT __slotfinal AND {RUN} = __maxrun AND __fin IS NOT NULL "
+            f"AND __fin.a <> '{A_DELETE}' AND __mend > 0, "
             f"array_repeat({row(ROWS, None, last, final)}, CAST(__mend AS INT)), array())"
         )
     pieces = []
@@ -185,27 +197,44 @@ def merge_run_states(
         pieces.append(e.selectExpr(f"inline(concat({', '.join(items)}))"))
 
     if want_rows or want_changes:
-        # The first content change of a stored key acts on the target's own rows.
-        first = (
-            e.where(F.col("__k").isNotNull() & F.col("__eff"))
+        # Table side: each stored row of a touched key emits its own copy of
+        # every run that acts on the snapshot's copies, and its final image.
+        slot_event = F.col("__slot") & a.isin(A_UPSERT, A_DELETE)
+        event = F.struct(
+            F.col(RUN).alias("r"),
+            a.alias("a"),
+            F.col("__prev").alias("p"),
+            F.struct(*[F.col(c) for c in new]).alias("w"),
+        )
+        summary = (
+            e.where(F.col("__k").isNotNull() & (F.col("__m0") >= 1))
             .groupBy("__k")
-            .agg(F.min(F.struct(F.col(RUN).alias("r"), a.alias("a"), F.col("__m").alias("m"))).alias("__f"))
+            .agg(
+                F.sort_array(F.collect_list(F.when(slot_event, event))).alias("ev"),
+                F.max(F.col("__slotfinal")).alias("sf"),
+                F.first(F.col("__fin"), ignorenulls=True).alias("fin"),
+            )
+            .select("__k", F.struct("ev", "sf", "fin").alias("__s"))
         )
-        joined = target.join(first, target[key] == first["__k"], "left")
-        old = [sql_name(c) for c in cols]
+        joined = target.join(summary, target[key] == summary["__k"], "left")
+        own = [sql_name(c) for c in cols]
         last = str(int(last_run))
-        cases = []
+        before = [f"IF(ev_.p IS NULL, {o}, ev_.p.{n})" for o, n in zip(own, new)]
+        parts = []
         if want_changes:
-            cases.append(
-                f"WHEN __f IS NOT NULL AND __f.a = '{A_DELETE}' AND __f.m > 0 THEN array({row(CHANGES, DELETE, '__f.r', old)})"
-            )
-            cases.append(
-                f"WHEN __f IS NOT NULL AND __f.a = '{A_UPSERT}' AND __f.m > 0 THEN array({row(CHANGES, UPDATE_PREIMAGE, '__f.r', old)})"
+            pre = row(CHANGES, UPDATE_PREIMAGE, "ev_.r", before)
+            post = row(CHANGES, UPDATE_POSTIMAGE, "ev_.r", [f"ev_.w.{n}" for n in new])
+            gone = row(CHANGES, DELETE, "ev_.r", before)
+            parts.append(
+                f"flatten(transform(__s.ev, ev_ -> CASE WHEN ev_.a = '{A_UPSERT}' "
+                f"THEN array({pre}, {post}) ELSE array({gone}) END))"
             )
-        keep = f"array({row(ROWS, None, last, old)})" if want_rows else "NULL"
-        cases_sql = " ".join(cases)
-        expr = f"inline(CASE WHEN __f IS NULL THEN {keep} {cases_sql} ELSE NULL END)"
-        pieces.append(joined.selectExpr(expr))
+        if want_rows:
+            image = row(ROWS, None, last, [f"IF(__s.fin IS NULL, {o}, __s.fin.{n})" for o, n in zip(own, new)])
+            parts.append(f"IF(__s.sf, array({image}), array())")
+        keep = f"array({row(ROWS, None, last, own)})" if want_rows else "array()"
+        touched_rows = parts[0] if len(parts) == 1 else f"concat({', '.join(parts)})"
+        pieces.append(joined.selectExpr(f"inline(CASE WHEN __s IS NULL THEN {keep} ELSE {touched_rows} END)"))
 
     out = pieces[0]
     for p in pieces[1:]:
