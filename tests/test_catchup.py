@@ -75,3 +75,18 @@ def test_one_pass_handpicked(spark):
         (None, 2, 1, "U", 1), (None, 3, 1, "I", 2), (None, 4, 1, "D", 3),
     ]
     assert one_pass(spark, target, changes, 3, False) == sequential(spark, target, changes, 3, False)
+
+
+def test_hot_stored_key(spark):
+    # One key holds a third of the table; every run touches it.
+    target = [("hot", 1, 0, None)] * 300 + [(f"k{i}", 1, 0, None) for i in range(600)]
+    changes = [
+        ("hot", 2, 1, "U", 1), ("k1", 2, 1, "D", 1),
+        ("hot", 3, 1, "I", 2), ("hot", 4, 2, "U", 2), ("k2", 2, 1, "U", 2),
+        ("hot", 5, 1, "X", 3), ("k1", 3, 1, "I", 3),
+    ]
+    got = one_pass(spark, target, changes, 3, False)
+    assert got == sequential(spark, target, changes, 3, False)
+    rows, feed, _ = got
+    assert rows.count(("hot", 4, 2, "U")) == 300
+    assert sum(1 for f in feed if f[0] == 2 and f[1] == "update_postimage" and f[2] == "hot") == 300
