@@ -84,8 +84,8 @@ def frequent_shingles(docs: DataFrame, words: int, least: int, most: int) -> np.
 
     counted = docs.select("text").mapInArrow(count, "shingle long, n long")
     total = counted.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    found = total.orderBy(F.desc("n"), "shingle").limit(most).select("shingle").toPandas()
-    return np.sort(found["shingle"].to_numpy(np.int64).view(np.uint64))
+    found = total.orderBy(F.desc("n"), "shingle").limit(most).select("shingle").toArrow()
+    return np.sort(found["shingle"].to_numpy().view(np.uint64))
 
 
 def near_duplicates(

@@ -58,15 +58,15 @@ def repeated_anchors(docs: DataFrame, words: int, bits: int) -> np.ndarray:
     fields = (
         repeated.where("n > 1")
         .groupBy(F.shiftright(cell, 6).alias("place"))
-        .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(anchor & 63 as int))")).alias("cells"))
-        .toPandas()
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(anchor & 63 as int))")).alias("cells"))
+        .toArrow()
     )
     field = np.zeros(1 << (bits - 6), np.int64)
-    field[fields["place"].to_numpy(np.int64)] = fields["cells"].to_numpy(np.int64)
+    field[fields["place"].to_numpy()] = fields["cells"].to_numpy()
     return field.view(np.uint64)
 
 
-def repeated_spans(df: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 20, bits: int = 27) -> DataFrame:
+def repeated_spans(df: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 20, bits: int = 26) -> DataFrame:
     """Spans of words covered by runs that start earlier in the corpus as well.
 
     Returns ``(id, text_key, start, n_runs, source_id, source_start)``: the runs that
@@ -154,7 +154,7 @@ def repeated_spans(df: DataFrame, id_column: str = "doc_id", text_column: str =
     )
 
 
-def remove_repeats(df: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 20, bits: int = 27) -> DataFrame:
+def remove_repeats(df: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 20, bits: int = 26) -> DataFrame:
     """``(<id_column>, n_words, n_removed, kept_text)``, one row per row of ``df``.
 
     Words are what white space (\\x20, \\x09-\\x0D) separates. Every word that lies
