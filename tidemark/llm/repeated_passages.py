@@ -9,7 +9,7 @@ places of one source, the path does not branch and is kept as a single span.
    Equal edges have equal anchors, so anchors met once (most of the corpus)
    rule their edges out. Repeated anchors are marked in a bit field of fixed
    size; where it fills up, more edges travel, with the same result.
-2. The remaining edges meet by 128-bit hash, one for each Arrow batch that holds
+2. The remaining edges meet by 96-bit hash, one for each Arrow batch that holds
    them, and all but the earliest are repeats. Repeats known within a batch
    travel as finished spans.
 3. Spans of a document are joined with its text, whose other words stay.
@@ -78,7 +78,7 @@ def repeated_spans(df: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     docs = df.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
     field = df.sparkSession.sparkContext.broadcast(repeated_anchors(docs, words, bits))
-    columns = ["h1", "h2", "id", "text_key", "start", "n_runs", "source_id", "source_key", "source_start"]
+    columns = ["h1", "h2", "id", "text_key", "start", "n_runs", "source_id", "source_start"]
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, known = WordHashes(), field.value
@@ -93,7 +93,8 @@ def repeated_spans(df: DataFrame, id_column: str = "doc_id", text_column: str =
                 starts = np.flatnonzero(known[cell >> np.uint64(6)] >> (cell & np.uint64(63)) & np.uint64(1))
                 if len(starts):
                     h1, h2 = (window_hashes(own, words, m)[starts] for m in (MULTIPLIER, OTHER_MULTIPLIER))
-                    key = np.full(len(starts), xxhash.xxh3_64_intdigest(text), np.uint64)
+                    h2 = h2 >> np.uint64(32)
+                    key = np.full(len(starts), xxhash.xxh32_intdigest(text))
                     parts.append((h1, h2, key, starts, np.full(len(starts), row)))
             if parts:
                 h1, h2, key, start, row = map(np.concatenate, zip(*parts, strict=True))
@@ -114,15 +115,15 @@ def repeated_spans(df: DataFrame, id_column: str = "doc_id", text_column: str =
                 ids = batch.column("id")
                 yield pa.RecordBatch.from_arrays(
                     [
-                        h1[take].view(np.int64), h2[take].view(np.int64), ids.take(pa.array(row[take])), key[take].view(np.int64), start[take],
+                        h1[take].view(np.int64), h2[take].astype(np.int64), ids.take(pa.array(row[take])), key[take].astype(np.int64), start[take],
                         np.concatenate([np.zeros(len(alone), np.int64), runs]),
-                        ids.take(pa.array(row[origin], mask=none)), pa.array(key[origin].view(np.int64), mask=none), pa.array(start[origin], mask=none),
+                        ids.take(pa.array(row[origin], mask=none)), pa.array(start[origin], mask=none),
                     ],
                     columns,
                 )
 
     id_type = docs.schema["id"].dataType.simpleString()
-    schema = f"h1 long, h2 long, id {id_type}, text_key long, start long, n_runs long, source_id {id_type}, source_key long, source_start long"
+    schema = f"h1 long, h2 long, id {id_type}, text_key long, start long, n_runs long, source_id {id_type}, source_start long"
     alone = F.col("n_runs") == 0
     same = Window.partitionBy("h1", "h2", alone, F.when(~alone, F.col("start")))
     here, first = F.struct("id", "text_key", "start"), F.col("first")
@@ -174,9 +175,9 @@ def remove_repeats(df: DataFrame, id_column: str = "doc_id", text_column: str =
                 parts = (text or b"").split()
                 keep = np.ones(len(parts), bool)
                 if spans.is_valid:
-                    key = xxhash.xxh3_64_intdigest(text or b"")
+                    key = xxhash.xxh32_intdigest(text or b"")
                     keys, starts, runs = (spans.values.field(i).to_numpy() for i in range(3))
-                    mine = keys.view(np.uint64) == key
+                    mine = keys == key
                     for start, n in zip(starts[mine].tolist(), runs[mine].tolist(), strict=True):
                         keep[start : start + n + words - 1] = False
                 totals.append(len(parts))
