@@ -11,10 +11,11 @@ order, so only the start of each list (its prefix) is indexed:
   they differ in at most ``(1 - s) / s`` of their shingles, and every
   difference can part one pair only.
 
-Documents that share a key are candidates. Each is first compared with one hub
-per key; only what is still in different components is then compared pairwise.
-A group of near copies thus costs one comparison per member, and no link
-between different components is missed.
+Documents that share a key are candidates. Each is first compared with the key's
+hub, one of a few per group; only what is still in different components is then
+compared pairwise, so no link between components is missed. Groups of copies that
+mostly link cost a few comparisons per member; large groups whose members are
+alike but below the similarity still cost one per pair.
 """
 
 from __future__ import annotations
@@ -96,6 +97,7 @@ def near_duplicates(
     percent: int = 75,
     frequent_from: int = 50,
     most_frequent: int = 500_000,
+    hubs: int = 8,
 ) -> DataFrame:
     """``(<id_column>, n_shingles, component_id)``, one row per row of ``df``.
 
@@ -104,7 +106,8 @@ def near_duplicates(
     A-Z in lower case. Texts of fewer than ``words`` words are one shingle;
     NULL and blank texts have none and link with nothing. Rows with equal text
     and id come out as often as they came in. ``most_frequent`` bounds the
-    list that every task gets (8 bytes each); it changes speed, not results.
+    list that every task gets (8 bytes each) and ``hubs`` the number of hubs a group
+    has; they and ``frequent_from`` change speed, not results.
     """
     docs = df.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
     spark = df.sparkSession
@@ -123,13 +126,14 @@ def near_duplicates(
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            sets = {}
+            sets, sizes = {}, {}
             for text in batch.column("text").to_pylist():
-                if len(shingles := shingle_set(hashes, text, words)):
-                    sets.setdefault(set_key(shingles), index_keys(shingles, frequent.value, percent))
+                if len(shingles := shingle_set(hashes, text, words)) and (own := set_key(shingles)) not in sets:
+                    sets[own], sizes[own] = index_keys(shingles, frequent.value, percent), len(shingles)
             if sets:
-                owners = np.repeat(np.fromiter(sets, np.int64, len(sets)), [len(k) for k in sets.values()])
-                yield pa.RecordBatch.from_arrays([np.concatenate(list(sets.values())).view(np.int64), owners], ["key", "text_set"])
+                counts = [len(k) for k in sets.values()]
+                owners, sizes = (np.repeat(np.fromiter(x, np.int64, len(sets)), counts) for x in (sets, sizes.values()))
+                yield pa.RecordBatch.from_arrays([np.concatenate(list(sets.values())).view(np.int64), owners, sizes], ["key", "text_set", "n"])
 
     id_type = docs.schema["id"].dataType.simpleString()
     members = docs.mapInArrow(profile, f"id {id_type}, text_set long, n long, bits binary").checkpoint()
@@ -137,26 +141,27 @@ def near_duplicates(
         F.min("id").alias("id"), F.first("n").alias("n"), F.first("bits").alias("bits")
     )
     by_key = Window.partitionBy("key")
-    shared = (
-        docs.mapInArrow(keys, "key long, text_set long")
-        .select("*", F.min("text_set").over(by_key).alias("hub"), F.max("text_set").over(by_key).alias("last"))
-        .where("hub <> last")
-        .drop("last")
-        .checkpoint()
+
+    def still_open(rows: DataFrame) -> DataFrame:
+        """Rows of the keys whose documents are in more than one part so far."""
+        ends = rows.select("key", "text_set", "n", "part", F.min("part").over(by_key).alias("low"), F.max("part").over(by_key).alias("high"))
+        return ends.where("low <> high").drop("low", "high").checkpoint()
+
+    def links_among(pairs: DataFrame) -> DataFrame:
+        close = pairs.where("part_a <> part_b").where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
+        return verified(close.select("a", "b"), sets, docs, words, percent)
+
+    rows = still_open(docs.mapInArrow(keys, "key long, text_set long, n long").withColumn("part", F.col("text_set")))
+    lot = F.xxhash64("text_set", F.pmod("key", F.lit(hubs))).alias("lot")
+    with_hub = rows.withColumn("hub", F.min(F.struct(lot, "text_set", "n", "part")).over(by_key))
+    links = links_among(
+        with_hub.selectExpr("text_set a", "n n_a", "part part_a", "hub.text_set b", "hub.n n_b", "hub.part part_b")
     )
-    links = verified(shared.select(F.col("text_set").alias("a"), F.col("hub").alias("b")), sets, docs, words, percent)
     parts = connected_components(links)
-    named = shared.select("key", "text_set").join(parts, F.col("text_set") == F.col("node"), "left").select(
-        "key", "text_set", F.coalesce("component", "text_set").alias("part")
-    )
-    split = named.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
-    open_ = named.join(split.select("key"), "key").checkpoint()
-    across = (
-        open_.select("key", F.col("text_set").alias("a"), F.col("part").alias("part_a"))
-        .join(open_.select("key", F.col("text_set").alias("b"), F.col("part").alias("part_b")), "key")
-        .where("part_a < part_b")
-    )
-    links = links.union(verified(across.select("a", "b"), sets, docs, words, percent))
+    joined = rows.drop("part").join(parts, F.col("text_set") == F.col("node"), "left")
+    rows = still_open(joined.withColumn("part", F.coalesce("component", "text_set")))
+    one, other = (rows.selectExpr("key", f"text_set {side}", f"n n_{side}", f"part part_{side}") for side in "ab")
+    links = links.union(links_among(one.join(other, "key").where("part_a < part_b")))
     parts = connected_components(links)
     return (
         members.drop("bits")

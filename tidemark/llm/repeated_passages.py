@@ -9,8 +9,8 @@ places of one source, the path does not branch and is kept as a single span.
    Equal edges have equal anchors, so anchors met once (most of the corpus)
    rule their edges out. Repeated anchors are marked in a bit field of fixed
    size; where it fills up, more edges travel, with the same result.
-2. The remaining edges meet by 96-bit hash, one for each Arrow batch that holds
-   them, and all but the earliest are repeats. Repeats known within a batch
+2. The remaining edges meet by 96-bit hash, one for each slice of rows that holds
+   them, and all but the earliest are repeats. Repeats known within a slice
    travel as finished spans.
 3. Spans of a document are joined with its text, whose other words stay.
 """
@@ -40,6 +40,13 @@ def anchor_places(hashes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarra
     return half, np.lib.stride_tricks.sliding_window_view(half, width).argmin(axis=1) + np.arange(len(half) - width + 1)
 
 
+def sorted_slices(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches, each in order of ``id``, so that few word runs are in memory at once."""
+    for batch in batches:
+        batch = batch.take(pc.sort_indices(batch.column("id")))
+        yield from (batch.slice(i, rows) for i in range(0, len(batch), rows))
+
+
 def repeated_anchors(docs: DataFrame, words: int, bits: int) -> np.ndarray:
     """Bit field of ``2 ** bits`` cells with a 1 for every anchor that the corpus holds twice."""
 
@@ -82,8 +89,7 @@ def repeated_spans(df: DataFrame, id_column: str = "doc_id", text_column: str =
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, known = WordHashes(), field.value
-        for batch in batches:
-            batch = batch.take(pc.sort_indices(batch.column("id")))
+        for batch in sorted_slices(batches):
             parts = []
             for row, text in enumerate(batch.column("text").to_pylist()):
                 text = text or b""
