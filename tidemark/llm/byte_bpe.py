@@ -51,7 +51,7 @@ class BytePairEncoder:
     and last as long as the process keeps the encoder.
     """
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, remember: int = 500_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, remember: int = 150_000):
         self.ranks, self.pattern, self.remember = ranks, pattern, remember
         self.split = regex.compile(pattern).findall
         self.bytes_of = {rank: token for token, rank in ranks.items()}
@@ -149,9 +149,6 @@ class BytePairEncoder:
             self.pieces.clear()
         return b"".join(map(self.pieces.__getitem__, self.split(text)))
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
 
 def encode_texts(df: DataFrame, encoder: BytePairEncoder, text_column: str = "text") -> DataFrame:
     """``df`` with ``token_ids`` and ``n_tokens``; columns of those names are replaced.
@@ -172,11 +169,11 @@ def encode_texts(df: DataFrame, encoder: BytePairEncoder, text_column: str = "te
 
 def decode_tokens(df: DataFrame, encoder: BytePairEncoder, ids_column: str = "token_ids") -> DataFrame:
     """``df`` with ``decoded``, the bytes that the ids stand for; NULL ids have none."""
-    shared = df.sparkSession.sparkContext.broadcast(encoder)
+    shared = df.sparkSession.sparkContext.broadcast(encoder.bytes_of)
 
     @F.arrow_udf("binary")
-    def decode(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in ids:
-            yield pa.array([shared.value.decode(x or b"") for x in batch.to_pylist()], pa.binary())
+    def decode(ids: pa.Array) -> pa.Array:
+        token = shared.value.__getitem__
+        return pa.array([b"".join(map(token, np.frombuffer(x or b"", "<u4").tolist())) for x in ids.to_pylist()], pa.binary())
 
     return df.withColumn("decoded", decode(ids_column))
