@@ -73,7 +73,7 @@ class BronzeJob:
     split_by: str | None = "landing_date"
     insert_overwrites: bool = False
     landing_tz: str = "UTC"
-    one_pass: bool = True
+    one_pass: bool = False
 
     def table(self, spark: SparkSession) -> VersionedTable:
         return VersionedTable(spark, self.table_dir, self.spec.schema, self.spec.key)

@@ -405,7 +405,7 @@ def rebuild_bronze_and_silver_clientes(spark, data_dir):
 def stream_cdc(spark, data_dir, spec):
     """Bronze from the snapshot with each landed change file merged on its own."""
     root = fresh_dir(spark, f"stream-cdc-{spec.name}")
-    return daily_bronze_job(spark, data_dir, spec, state=root, split_by="file").run(spark).rows()
+    return daily_bronze_job(spark, data_dir, spec, state=root, split_by="file", one_pass=True).run(spark).rows()
 
 
 def stream_cdc_clientes(spark, data_dir):

@@ -47,7 +47,7 @@ def read_change_files(
     picked up.
     """
     opts = dict(CHANGE_CSV_OPTIONS) if fmt == "csv" else {}
-    opts.setdefault("maxFileAge", "3650d")
+    opts.setdefault("maxFileAge", "36500d")
     opts.update(options)
     stream = spark.readStream.format(fmt).schema(schema).options(**opts).load(path)
     return stream.select(

@@ -52,7 +52,6 @@ COMMIT_SCHEMA = T.StructType(
 
 
 # Aim for table files of about this size when sizing a version's output.
-TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 class CommitConflict(RuntimeError):
@@ -216,13 +215,9 @@ class VersionedTable:
         run: str | None = None,
         source_version: int | None = None,
         source_incarnation: str | None = None,
-        files: int | None = None,
     ) -> Commit:
         """Write ``events`` (merge output with ``_section``) as ``version`` and commit it.
 
-        ``files`` caps the number of write tasks (see ``output_files``), so
-        that many small merges do not fragment the table into tiny files.
-
         Feed, ignored and quarantine rows carry the version and the commit
         time (kept when ``events`` already holds them); table rows do not.
         Quarantine rows may also carry ``_source_file`` and ``_landed_at``.
@@ -247,8 +242,6 @@ class VersionedTable:
             given("_landed_at", "timestamp_ntz").alias("_landed_at"),
             F.col(SECTION),
         )
-        if files is not None:
-            out = out.coalesce(max(1, files))
         out.write.mode("errorifexists").partitionBy(SECTION).parquet(f"{self.path}/{folder}")
         return self.commit_folder(
             folder,
@@ -310,7 +303,6 @@ class VersionedTable:
         runs: list[str | None],
         *,
         batch_id: int | None = None,
-        files: int | None = None,
         per_run: list[dict] | None = None,
     ) -> list[Commit]:
         """Write the output of several consecutive merges with one Spark job.
@@ -338,8 +330,6 @@ class VersionedTable:
             given("_landed_at", "timestamp_ntz").alias("_landed_at"),
             F.col(SECTION),
         )
-        if files is not None:
-            out = out.coalesce(max(1, files))
         out.write.mode("errorifexists").partitionBy(SECTION).parquet(f"{self.path}/{folder}")
         records = [
             Commit(
@@ -396,11 +386,6 @@ class VersionedTable:
             c = self.materialized_at(c.version)
         return self.fs.size_bytes(f"{self.path}/{c.path}/{SECTION}={ROWS}")
 
-    def output_files(self, version: int | None = None, extra_bytes: int = 0) -> int:
-        """Write tasks for the next version: stored size over the target file size."""
-        total = self.size_bytes(version) + extra_bytes
-        return max(1, -(-total // TARGET_FILE_BYTES))
-
     # -- reading ----------------------------------------------------------------
     def _section_paths(self, commits: list[Commit], section: str) -> list[str]:
         """Existing ``section`` folders of the commits' version folders, each once.

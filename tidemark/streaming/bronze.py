@@ -95,7 +95,6 @@ def merge_run(
         base.incarnation,
         batch_id=batch_id,
         run=run,
-        files=table.output_files(base.version),
     )
 
 
@@ -141,7 +140,7 @@ def merge_runs_into(
     )
     events = events.unionByName(suspect, allowMissingColumns=True)
     try:
-        return table.write_runs(events, base, runs, batch_id=batch_id, files=table.output_files(base.version))
+        return table.write_runs(events, base, runs, batch_id=batch_id)
     finally:
         states.unpersist()
 
@@ -150,9 +149,9 @@ def merge_runs_into(
 class BronzeSink:
     """``foreachBatch`` callable merging each micro-batch into a bronze table.
 
-    With ``one_pass`` (the default) a micro-batch holding several runs is
-    merged by ``merge_runs_into``: one scan of the table and one write for
-    all its runs. Otherwise each run is its own merge and full table write.
+    Each run is its own merge and full table write. With ``one_pass``, an option
+    for backfills, ``merge_runs_into`` merges all runs of a micro-batch with one scan
+    and one write, which stores the table rows of the last run only.
     """
 
     spec: TableSpec
@@ -160,7 +159,7 @@ class BronzeSink:
     split_by: str | None = "landing_date"
     insert_overwrites: bool = False
     landing_tz: str = "UTC"
-    one_pass: bool = True
+    one_pass: bool = False
 
     def run_key(self, batch: DataFrame) -> Column | None:
         """The run each row belongs to, as text (landing date or file name)."""
