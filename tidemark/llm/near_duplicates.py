@@ -11,11 +11,17 @@ order, so only the start of each list (its prefix) is indexed:
   they differ in at most ``(1 - s) / s`` of their shingles, and every
   difference can part one pair only.
 
-Documents that share a key are candidates. Each is first compared with the key's
-hub, one of a few per group; only what is still in different components is then
-compared pairwise, so no link between components is missed. Groups of copies that
-mostly link cost a few comparisons per member; large groups whose members are
-alike but below the similarity still cost one per pair.
+Documents that share a key are candidates. Parity bits of their sets rule out
+most pairs that are too far apart; only the others are compared exactly, and
+only as far as they can join documents that are not in one component yet:
+
+1. each document with the nearest of its keys' hubs, a few documents that stand
+   for the key's whole group;
+2. the nearest pair between every two components that still share a key;
+3. all other pairs between components that are still apart.
+
+Pairs within the large groups are ruled out in blocks of bounded size, before
+anything is sent on, so the rows that travel follow the number of documents.
 """
 
 from __future__ import annotations
@@ -28,6 +34,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.bit_field import bit_field, in_field
 from tidemark.llm.components import connected_components
 from tidemark.llm.words import MULTIPLIER, WordHashes, mix, shingle_set
 
@@ -54,17 +61,47 @@ def parity_bits(shingles: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
 
-def may_link(size_a: int, bits_a: bytes, size_b: int, bits_b: bytes, percent: int) -> bool:
-    """False only if two sets can't reach the similarity: their bits differ in too many cells."""
-    if min(size_a, size_b) * 100 < percent * max(size_a, size_b):
-        return False
-    a, b = np.frombuffer(bits_a, np.uint64), np.frombuffer(bits_b, np.uint64)
-    while len(a) != len(b):
-        longer = max(a, b, key=len)
-        folded = longer[: len(longer) // 2] ^ longer[len(longer) // 2 :]
-        a, b = (folded, b) if longer is a else (a, folded)
-    apart = int(np.bitwise_count(a ^ b).sum())
-    return (100 + percent) * apart <= (100 - percent) * (size_a + size_b)
+def folded(bits: np.ndarray, width: int) -> np.ndarray:
+    """Parity bits, one row per set, folded to ``width`` 64-bit words."""
+    while bits.shape[-1] > width:
+        half = bits.shape[-1] // 2
+        bits = bits[..., :half] ^ bits[..., half:]
+    return bits
+
+
+def may_link(size_a: np.ndarray, size_b: np.ndarray, apart: np.ndarray, percent: int) -> np.ndarray:
+    """False only where sets that differ in ``apart`` shingles or more can't reach the similarity."""
+    alike = np.minimum(size_a, size_b) * 100 >= percent * np.maximum(size_a, size_b)
+    return alike & ((100 + percent) * apart <= (100 - percent) * (size_a + size_b))
+
+
+def near_in_block(block: pa.Table, percent: int) -> pa.Table:
+    """Pairs of a block's sets that are in different parts and may link.
+
+    Where a key's documents fill several blocks, a block holds two lots of them
+    and pairs within a lot are left to the block that holds this lot alone.
+    """
+    text_set, n, part, lot = (block.column(c).to_numpy() for c in ("text_set", "n", "part", "lot"))
+    sketches = block.column("sketch").to_pylist()
+    widths = np.fromiter((len(s) // 8 for s in sketches), np.int64, len(sketches))
+    places = {w: np.flatnonzero(widths == w) for w in np.unique(widths).tolist()}
+    bits = {w: np.frombuffer(b"".join([sketches[i] for i in at]), np.uint64).reshape(-1, w) for w, at in places.items()}
+    one_lot = lot.min() == lot.max()
+    left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for width, at in places.items():
+        for other_width, others in places.items():
+            if other_width < width:
+                continue
+            other_bits = folded(bits[other_width], width)
+            for row, i in enumerate(at.tolist()):
+                after = row + 1 if width == other_width else 0
+                js = others[after:]
+                apart = np.bitwise_count(other_bits[after:] ^ bits[width][row]).sum(axis=1, dtype=np.int64)
+                near = js[may_link(n[i], n[js], apart, percent) & (part[js] != part[i]) & (one_lot | (lot[js] != lot[i]))]
+                left.append(np.full(len(near), i))
+                right.append(near)
+    a, b = np.concatenate(left), np.concatenate(right)
+    return pa.table({"a": text_set[a], "b": text_set[b], "part_a": part[a], "part_b": part[b]})
 
 
 def frequent_shingles(docs: DataFrame, words: int, least: int, most: int) -> np.ndarray:
@@ -98,6 +135,8 @@ def near_duplicates(
     frequent_from: int = 50,
     most_frequent: int = 500_000,
     hubs: int = 8,
+    large_group: int = 16,
+    block_rows: int = 1000,
 ) -> DataFrame:
     """``(<id_column>, n_shingles, component_id)``, one row per row of ``df``.
 
@@ -106,8 +145,9 @@ def near_duplicates(
     A-Z in lower case. Texts of fewer than ``words`` words are one shingle;
     NULL and blank texts have none and link with nothing. Rows with equal text
     and id come out as often as they came in. ``most_frequent`` bounds the
-    list that every task gets (8 bytes each) and ``hubs`` the number of hubs a group
-    has; they and ``frequent_from`` change speed, not results.
+    list that every task gets (8 bytes each). It, ``frequent_from``, the number of
+    ``hubs``, the size from which a key's group is compared in blocks and the
+    ``block_rows`` change speed, not results.
     """
     docs = df.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
     spark = df.sparkSession
@@ -126,14 +166,13 @@ def near_duplicates(
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            sets, sizes = {}, {}
+            found = {}
             for text in batch.column("text").to_pylist():
-                if len(shingles := shingle_set(hashes, text, words)) and (own := set_key(shingles)) not in sets:
-                    sets[own], sizes[own] = index_keys(shingles, frequent.value, percent), len(shingles)
-            if sets:
-                counts = [len(k) for k in sets.values()]
-                owners, sizes = (np.repeat(np.fromiter(x, np.int64, len(sets)), counts) for x in (sets, sizes.values()))
-                yield pa.RecordBatch.from_arrays([np.concatenate(list(sets.values())).view(np.int64), owners, sizes], ["key", "text_set", "n"])
+                if len(shingles := shingle_set(hashes, text, words)) and (own := set_key(shingles)) not in found:
+                    found[own] = index_keys(shingles, frequent.value, percent)
+            if found:
+                owners = np.repeat(np.fromiter(found, np.int64, len(found)), [len(k) for k in found.values()])
+                yield pa.RecordBatch.from_arrays([np.concatenate(list(found.values())).view(np.int64), owners], ["key", "text_set"])
 
     id_type = docs.schema["id"].dataType.simpleString()
     members = docs.mapInArrow(profile, f"id {id_type}, text_set long, n long, bits binary").checkpoint()
@@ -142,31 +181,45 @@ def near_duplicates(
     )
     by_key = Window.partitionBy("key")
 
-    def still_open(rows: DataFrame) -> DataFrame:
+    def still_open(rows: DataFrame, part: str) -> DataFrame:
         """Rows of the keys whose documents are in more than one part so far."""
-        ends = rows.select("key", "text_set", "n", "part", F.min("part").over(by_key).alias("low"), F.max("part").over(by_key).alias("high"))
-        return ends.where("low <> high").drop("low", "high").checkpoint()
+        ends = rows.select("*", F.min(part).over(by_key).alias("low"), F.max(part).over(by_key).alias("high"))
+        return ends.where("low <> high").drop("low", "high")
 
-    def links_among(pairs: DataFrame) -> DataFrame:
-        close = pairs.where("part_a <> part_b").where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-        return verified(close.select("a", "b"), sets, docs, words, percent)
+    def with_parts(rows: DataFrame, parts: DataFrame, text_set: str, part: str) -> DataFrame:
+        found = parts.select(F.col("node").alias(text_set), F.col("component").alias(part))
+        return rows.join(found, text_set, "left").withColumn(part, F.coalesce(part, text_set))
 
-    rows = still_open(docs.mapInArrow(keys, "key long, text_set long, n long").withColumn("part", F.col("text_set")))
+    rows = still_open(docs.mapInArrow(keys, "key long, text_set long"), "text_set").checkpoint()
     lot = F.xxhash64("text_set", F.pmod("key", F.lit(hubs))).alias("lot")
-    with_hub = rows.withColumn("hub", F.min(F.struct(lot, "text_set", "n", "part")).over(by_key))
-    links = links_among(
-        with_hub.selectExpr("text_set a", "n n_a", "part part_a", "hub.text_set b", "hub.n n_b", "hub.part part_b")
+    to_hub = rows.select(F.col("text_set").alias("a"), F.min(F.struct(lot, "text_set")).over(by_key)["text_set"].alias("b"))
+    nearest = with_distance(to_hub.where("a <> b").distinct(), sets, percent).groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
+    links = verified(nearest, sets, docs, words, percent)
+
+    rows = still_open(with_parts(rows, connected_components(links), "text_set", "part"), "part")
+    rows = rows.withColumn("size", F.count("*").over(by_key)).checkpoint()
+    one, other = (rows.where(F.col("size") < large_group).selectExpr("key", f"text_set {side}", f"part part_{side}") for side in "ab")
+    blocks = F.ceil(F.col("size") / block_rows)
+    known = members.where("text_set is not null").select("text_set", "n", "bits").dropDuplicates(["text_set"])
+    in_blocks = (
+        rows.where(F.col("size") >= large_group)
+        .select("key", "text_set", "part", F.pmod(F.xxhash64("text_set"), blocks).alias("lot"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("with"))
+        .join(known.mapInArrow(sketches, "text_set long, n long, sketch binary"), "text_set")
+        .groupBy("key", F.least("lot", "with").alias("low"), F.greatest("lot", "with").alias("high"))
+        .applyInArrow(lambda block: near_in_block(block, percent), "a long, b long, part_a long, part_b long")
     )
+    pairs = one.join(other, "key").where("part_a <> part_b and a < b").select("a", "b", "part_a", "part_b").union(in_blocks)
+    ordered = pairs.selectExpr("least(a, b) a", "greatest(a, b) b", "if(a < b, part_a, part_b) part_a", "if(a < b, part_b, part_a) part_b")
+    open_pairs = with_distance(ordered.distinct(), sets, percent).checkpoint()
+    between = open_pairs.groupBy(F.least("part_a", "part_b"), F.greatest("part_a", "part_b"))
+    nearest = between.agg(F.min(F.struct("apart", "a", "b")).alias("pair")).select("pair.a", "pair.b")
+    links = links.union(verified(nearest, sets, docs, words, percent))
+
     parts = connected_components(links)
-    joined = rows.drop("part").join(parts, F.col("text_set") == F.col("node"), "left")
-    rows = still_open(joined.withColumn("part", F.coalesce("component", "text_set")))
-    one, other = (rows.selectExpr("key", f"text_set {side}", f"n n_{side}", f"part part_{side}") for side in "ab")
-    links = links.union(links_among(one.join(other, "key").where("part_a < part_b")))
-    parts = connected_components(links)
+    rest = with_parts(with_parts(open_pairs.select("a", "b"), parts, "a", "part_a"), parts, "b", "part_b").where("part_a <> part_b")
+    links = links.union(verified(rest.select("a", "b"), sets, docs, words, percent))
     return (
-        members.drop("bits")
-        .join(parts, F.col("text_set") == F.col("node"), "left")
-        .withColumn("part", F.coalesce("component", "text_set"))
+        with_parts(members.drop("bits"), connected_components(links), "text_set", "part")
         .transform(with_smallest_id)
         .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), "component_id")
     )
@@ -183,14 +236,40 @@ def set_key(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
 
 
-def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` of text sets whose similarity is high enough, each once."""
+def sketches(batches: Iterator[pa.RecordBatch], width: int = 64) -> Iterator[pa.RecordBatch]:
+    """Parity bits folded to ``width`` 64-bit words at most, so that every row stays small."""
+    for batch in batches:
+        small = [folded(np.frombuffer(bits, np.uint64), width).tobytes() for bits in batch.column("bits").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("text_set"), batch.column("n"), pa.array(small, pa.binary())], ["text_set", "n", "sketch"])
 
-    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def with_distance(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs that may link, with ``apart``: the least share of their shingles in which they differ."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = (batch.column(c).to_pylist() for c in ("n_a", "bits_a", "n_b", "bits_b"))
-            keep = [may_link(*row, percent) for row in zip(*columns, strict=True)]
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            n_a, n_b = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
+            apart = np.zeros(len(batch), np.int64)
+            for row, both in enumerate(zip(batch.column("bits_a").to_pylist(), batch.column("bits_b").to_pylist(), strict=True)):
+                a, b = (np.frombuffer(bits, np.uint64) for bits in both)
+                width = min(len(a), len(b))
+                apart[row] = np.bitwise_count(folded(a, width) ^ folded(b, width)).sum()
+            kept = batch.drop_columns(["n_a", "bits_a", "n_b", "bits_b"]).append_column("apart", pa.array(apart / (n_a + n_b)))
+            yield kept.filter(pa.array(may_link(n_a, n_b, apart, percent)))
+
+    one, other = (sets.selectExpr(f"text_set {side}", f"n n_{side}", f"bits bits_{side}") for side in "ab")
+    columns = ", ".join(f"{c} long" for c in pairs.columns)
+    joined = pairs.join(one, "a").join(other, "b").select(*pairs.columns, "n_a", "bits_a", "n_b", "bits_b")
+    return joined.mapInArrow(measure, f"{columns}, apart double")
+
+
+def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int, bits: int = 26) -> DataFrame:
+    """The pairs ``(a, b)`` of text sets whose similarity is high enough, each once.
+
+    Only documents of the pairs are cut into shingles again. Tasks know them by
+    a bit field of ``2 ** bits`` cells; where it fills up, more are cut, with the
+    same result.
+    """
 
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -201,26 +280,23 @@ def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, per
                 keep.append(100 * both >= percent * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
+    used = pairs.select(F.col("a").alias("text_set")).union(pairs.select("b")).distinct()
+    field = docs.sparkSession.sparkContext.broadcast(bit_field(sets.join(used, "text_set").select(F.xxhash64("id").alias("value")), bits))
+
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
+            batch = batch.filter(pa.array(in_field(field.value, batch.column("value").to_numpy().view(np.uint64), bits)))
             found = {}
-            for text_set, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if len(s := shingle_set(hashes, text, words)) and set_key(s) == text_set:  # ids may repeat
-                    found[text_set] = s.tobytes()
+            for text in batch.column("text").to_pylist():
+                if len(s := shingle_set(hashes, text, words)):
+                    found[set_key(s)] = s.tobytes()
             columns = [pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["text_set", "shingles"])
 
-    pairs = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    pairs = (
-        pairs.join(sets.select(F.col("text_set").alias("a"), F.col("n").alias("n_a"), F.col("bits").alias("bits_a")), "a")
-        .join(sets.select(F.col("text_set").alias("b"), F.col("n").alias("n_b"), F.col("bits").alias("bits_b")), "b")
-        .mapInArrow(possible, "a long, b long")
-        .checkpoint()
-    )
-    used = pairs.select(F.col("a").alias("text_set")).union(pairs.select("b")).distinct()
-    texts = docs.join(sets.join(used, "text_set").select("id", "text_set"), "id").select("text_set", "text")
-    full = texts.mapInArrow(shingles, "text_set long, shingles binary").dropDuplicates(["text_set"]).checkpoint()
+    cut = docs.select(F.xxhash64("id").alias("value"), "text").mapInArrow(shingles, "text_set long, shingles binary")
+    full = cut.dropDuplicates(["text_set"])
     return (
         pairs.join(full.select(F.col("text_set").alias("a"), F.col("shingles").alias("set_a")), "a")
         .join(full.select(F.col("text_set").alias("b"), F.col("shingles").alias("set_b")), "b")

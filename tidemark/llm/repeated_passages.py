@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.llm.bit_field import bit_field, in_field
 from tidemark.llm.words import MULTIPLIER, WordHashes, window_hashes
 
 OTHER_MULTIPLIER = np.uint64(0xD1342543DE82EF95)
@@ -61,16 +62,7 @@ def repeated_anchors(docs: DataFrame, words: int, bits: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([values.view(np.int64), np.minimum(counts, 2)], ["anchor", "n"])
 
     repeated = docs.select("text").mapInArrow(anchors, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
-    cell = F.col("anchor").bitwiseAND(F.lit((1 << bits) - 1))
-    fields = (
-        repeated.where("n > 1")
-        .groupBy(F.shiftright(cell, 6).alias("place"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(anchor & 63 as int))")).alias("cells"))
-        .toArrow()
-    )
-    field = np.zeros(1 << (bits - 6), np.int64)
-    field[fields["place"].to_numpy()] = fields["cells"].to_numpy()
-    return field.view(np.uint64)
+    return bit_field(repeated.where("n > 1").select(F.col("anchor").alias("value")), bits)
 
 
 def repeated_spans(df: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 20, bits: int = 26) -> DataFrame:
@@ -95,8 +87,7 @@ def repeated_spans(df: DataFrame, id_column: str = "doc_id", text_column: str =
                 text = text or b""
                 own = hashes.of(text.split())
                 half, places = anchor_places(own, words)
-                cell = half[places] & np.uint64((1 << bits) - 1)
-                starts = np.flatnonzero(known[cell >> np.uint64(6)] >> (cell & np.uint64(63)) & np.uint64(1))
+                starts = np.flatnonzero(in_field(known, half[places], bits))
                 if len(starts):
                     h1, h2 = (window_hashes(own, words, m)[starts] for m in (MULTIPLIER, OTHER_MULTIPLIER))
                     h2 = h2 >> np.uint64(32)
