@@ -17,7 +17,7 @@ only as far as they can join documents that are not in one component yet:
 
 1. each document with the nearest of its keys' hubs, a few documents that stand
    for the key's whole group;
-2. the nearest pair between every two components that still share a key;
+2. each document with the nearest one outside its component that shares a key;
 3. all other pairs between components that are still apart.
 
 Pairs within the large groups are ruled out in blocks of bounded size, before
@@ -41,7 +41,7 @@ from tidemark.llm.words import MULTIPLIER, WordHashes, mix, shingle_set
 
 def index_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
     """The keys under which a shingle set is indexed; ``frequent`` is sorted."""
-    common = np.isin(shingles, frequent, assume_unique=True)
+    common = np.searchsorted(frequent, shingles, "right") > np.searchsorted(frequent, shingles)
     rare, common = shingles[~common], shingles[common]
     size = len(shingles)
     prefix = size - -(-percent * size // 100) + 1
@@ -75,11 +75,12 @@ def may_link(size_a: np.ndarray, size_b: np.ndarray, apart: np.ndarray, percent:
     return alike & ((100 + percent) * apart <= (100 - percent) * (size_a + size_b))
 
 
-def near_in_block(block: pa.Table, percent: int) -> pa.Table:
+def near_in_block(block: pa.Table, percent: int, nearest: bool) -> pa.Table:
     """Pairs of a block's sets that are in different parts and may link.
 
     Where a key's documents fill several blocks, a block holds two lots of them
     and pairs within a lot are left to the block that holds this lot alone.
+    With ``nearest``, a set is paired with the nearest of those after it only.
     """
     text_set, n, part, lot = (block.column(c).to_numpy() for c in ("text_set", "n", "part", "lot"))
     sketches = block.column("sketch").to_pylist()
@@ -97,11 +98,14 @@ def near_in_block(block: pa.Table, percent: int) -> pa.Table:
                 after = row + 1 if width == other_width else 0
                 js = others[after:]
                 apart = np.bitwise_count(other_bits[after:] ^ bits[width][row]).sum(axis=1, dtype=np.int64)
-                near = js[may_link(n[i], n[js], apart, percent) & (part[js] != part[i]) & (one_lot | (lot[js] != lot[i]))]
+                found = np.flatnonzero(may_link(n[i], n[js], apart, percent) & (part[js] != part[i]) & (one_lot | (lot[js] != lot[i])))
+                if nearest and len(found):
+                    found = found[[np.argmin(apart[found] / (n[i] + n[js[found]]))]]
+                near = js[found]
                 left.append(np.full(len(near), i))
                 right.append(near)
     a, b = np.concatenate(left), np.concatenate(right)
-    return pa.table({"a": text_set[a], "b": text_set[b], "part_a": part[a], "part_b": part[b]})
+    return pa.table({"a": np.minimum(text_set[a], text_set[b]), "b": np.maximum(text_set[a], text_set[b])})
 
 
 def frequent_shingles(docs: DataFrame, words: int, least: int, most: int) -> np.ndarray:
@@ -196,28 +200,29 @@ def near_duplicates(
     nearest = with_distance(to_hub.where("a <> b").distinct(), sets, percent).groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
     links = verified(nearest, sets, docs, words, percent)
 
-    rows = still_open(with_parts(rows, connected_components(links), "text_set", "part"), "part")
-    rows = rows.withColumn("size", F.count("*").over(by_key)).checkpoint()
-    one, other = (rows.where(F.col("size") < large_group).selectExpr("key", f"text_set {side}", f"part part_{side}") for side in "ab")
-    blocks = F.ceil(F.col("size") / block_rows)
     known = members.where("text_set is not null").select("text_set", "n", "bits").dropDuplicates(["text_set"])
-    in_blocks = (
-        rows.where(F.col("size") >= large_group)
-        .select("key", "text_set", "part", F.pmod(F.xxhash64("text_set"), blocks).alias("lot"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("with"))
-        .join(known.mapInArrow(sketches, "text_set long, n long, sketch binary"), "text_set")
-        .groupBy("key", F.least("lot", "with").alias("low"), F.greatest("lot", "with").alias("high"))
-        .applyInArrow(lambda block: near_in_block(block, percent), "a long, b long, part_a long, part_b long")
-    )
-    pairs = one.join(other, "key").where("part_a <> part_b and a < b").select("a", "b", "part_a", "part_b").union(in_blocks)
-    ordered = pairs.selectExpr("least(a, b) a", "greatest(a, b) b", "if(a < b, part_a, part_b) part_a", "if(a < b, part_b, part_a) part_b")
-    open_pairs = with_distance(ordered.distinct(), sets, percent).checkpoint()
-    between = open_pairs.groupBy(F.least("part_a", "part_b"), F.greatest("part_a", "part_b"))
-    nearest = between.agg(F.min(F.struct("apart", "a", "b")).alias("pair")).select("pair.a", "pair.b")
-    links = links.union(verified(nearest, sets, docs, words, percent))
-
-    parts = connected_components(links)
-    rest = with_parts(with_parts(open_pairs.select("a", "b"), parts, "a", "part_a"), parts, "b", "part_b").where("part_a <> part_b")
-    links = links.union(verified(rest.select("a", "b"), sets, docs, words, percent))
+
+    def open_pairs(rows: DataFrame, nearest: bool) -> DataFrame:
+        """Pairs that may link, of documents that share a key and are in different parts."""
+        one, other = (rows.where(F.col("size") < large_group).selectExpr("key", f"text_set {side}", f"part part_{side}") for side in "ab")
+        blocks = F.ceil(F.col("size") / block_rows)
+        in_blocks = (
+            rows.where(F.col("size") >= large_group)
+            .select("key", "text_set", "part", F.pmod(F.xxhash64("text_set"), blocks).alias("lot"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("with"))
+            .join(known.mapInArrow(sketches, "text_set long, n long, sketch binary"), "text_set")
+            .groupBy("key", F.least("lot", "with").alias("low"), F.greatest("lot", "with").alias("high"))
+            .applyInArrow(lambda block: near_in_block(block, percent, nearest), "a long, b long")
+        )
+        pairs = one.join(other, "key").where("part_a <> part_b and a < b").select("a", "b").union(in_blocks)
+        return with_distance(pairs.distinct(), sets, percent)
+
+    for nearest in (True, False):
+        rows = still_open(with_parts(rows.select("key", "text_set"), connected_components(links), "text_set", "part"), "part")
+        rows = rows.withColumn("size", F.count("*").over(by_key)).checkpoint()
+        pairs = open_pairs(rows, nearest)
+        if nearest:
+            pairs = pairs.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
+        links = links.union(verified(pairs, sets, docs, words, percent))
     return (
         with_parts(members.drop("bits"), connected_components(links), "text_set", "part")
         .transform(with_smallest_id)
