@@ -107,3 +107,10 @@ def test_repeated_rows_and_ids(spark, operator):
     text = " ".join(f"w{i}" for i in range(40))
     rows = spark.createDataFrame([(1, text), (1, text), (1, "other"), (2, text)], "doc_id long, text string")
     assert operator(rows).count() == 4
+
+
+def test_a_repeated_row_is_not_its_own_source(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = spark.createDataFrame([(1, text), (1, text), (2, text), (3, f"new {text}")], "doc_id long, text string")
+    found = sorted((r.doc_id, r.n_removed, r.kept_text) for r in remove_repeats(rows).collect())
+    assert found == [(1, 0, text), (1, 0, text), (2, 40, ""), (3, 40, "new")]

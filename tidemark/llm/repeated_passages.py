@@ -6,13 +6,16 @@ repeated text. Where the repeats of neighbouring edges lead to neighbouring
 places of one source, the path does not branch and is kept as a single span.
 
 1. Each edge has an anchor, the smallest hash among its half-length word runs.
-   Equal edges have equal anchors, so anchors met once (most of the corpus)
-   rule their edges out. Repeated anchors are marked in a bit field of fixed
-   size; where it fills up, more edges travel, with the same result.
-2. The remaining edges meet by 96-bit hash, one for each slice of rows that holds
-   them, and all but the earliest are repeats. Repeats known within a slice
-   travel as finished spans.
-3. Spans of a document are joined with its text, whose other words stay.
+   Neighbouring edges with one anchor form a path. Equal edges have equal anchors,
+   so anchors met once (most of the corpus) rule their edges out. Anchors whose
+   paths are all equal need no more than those paths compared; only where paths
+   differ are edges compared one by one. Both kinds are marked in a bit field of
+   fixed size; where it fills up, more edges travel, with the same result.
+2. The remaining paths and edges meet by 96-bit hash, one for each slice of rows
+   that holds them, and all but the earliest are repeats. Repeats known within a
+   slice travel as finished spans.
+3. Spans of a document are joined with its text, whose other words stay. Texts
+   without spans are not shuffled.
 """
 
 from __future__ import annotations
@@ -27,18 +30,47 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.bit_field import bit_field, in_field
-from tidemark.llm.words import MULTIPLIER, WordHashes, window_hashes
+from tidemark.llm.words import MULTIPLIER, WordHashes, mix, window_hashes
 
 OTHER_MULTIPLIER = np.uint64(0xD1342543DE82EF95)
 
 
-def anchor_places(hashes: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all half-length runs, and for each edge the place of its anchor among them."""
-    half = window_hashes(hashes, words // 2)
-    width = words - words // 2 + 1
-    if len(half) < width:
-        return half, np.empty(0, np.int64)
-    return half, np.lib.stride_tricks.sliding_window_view(half, width).argmin(axis=1) + np.arange(len(half) - width + 1)
+class Paths:
+    """The edges of one text, grouped where neighbours have the same anchor.
+
+    ``starts`` and ``lengths`` say which edges form a path, ``anchors`` are the
+    paths' anchors.
+    """
+
+    def __init__(self, hashes: np.ndarray, words: int):
+        self.hashes = hashes
+        self.half = (words + 1) // 2
+        self.shift = words - self.half
+        runs = self.halves(MULTIPLIER)
+        count = max(0, len(runs) - self.shift)
+        places = np.empty(0, np.int64)
+        if count:
+            places = np.lib.stride_tricks.sliding_window_view(runs, self.shift + 1).argmin(axis=1) + np.arange(count)
+        self.starts = np.flatnonzero(np.diff(places, prepend=-1))
+        self.lengths = np.diff(self.starts, append=count)
+        self.anchors = runs[places[self.starts]]
+
+    def halves(self, multiplier: np.uint64) -> np.ndarray:
+        return window_hashes(self.hashes, self.half, multiplier)
+
+    def content(self, starts: np.ndarray, lengths: np.ndarray, multiplier: np.uint64 = MULTIPLIER) -> np.ndarray:
+        """Hash of all words of each path; its first and last edge cover them."""
+        runs, last = self.halves(multiplier), starts + lengths - 1
+        first_edge, last_edge = (runs[at] * multiplier + runs[at + self.shift] for at in (starts, last))
+        return mix(mix(first_edge) * multiplier + last_edge + lengths.astype(np.uint64))
+
+    def compared(self, whole: np.ndarray, single: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and lengths of the ``whole`` paths and of all edges of the ``single`` ones, in text order."""
+        edges = np.repeat(single, self.lengths)
+        edges[self.starts[whole]] = True
+        starts = np.flatnonzero(edges)
+        path = np.searchsorted(self.starts, starts, "right") - 1
+        return starts, np.where(single[path], 1, self.lengths[path])
 
 
 def sorted_slices(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
@@ -49,23 +81,33 @@ def sorted_slices(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterat
 
 
 def repeated_anchors(docs: DataFrame, words: int, bits: int) -> np.ndarray:
-    """Bit field of ``2 ** bits`` cells with a 1 for every anchor that the corpus holds twice."""
+    """Bit field of ``2 ** bits`` cells, two for each anchor that the corpus holds twice.
+
+    The first has a 1 where all paths of the anchor are equal, the second where they differ.
+    """
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            found = [np.empty(0, np.uint64)]
+            anchors, contents = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
             for text in batch.column("text").to_pylist():
-                half, places = anchor_places(hashes.of((text or b"").split()), words)
-                found.append(half[np.unique(places)])
-            values, counts = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([values.view(np.int64), np.minimum(counts, 2)], ["anchor", "n"])
-
-    repeated = docs.select("text").mapInArrow(anchors, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
-    return bit_field(repeated.where("n > 1").select(F.col("anchor").alias("value")), bits)
-
-
-def repeated_spans(df: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 20, bits: int = 26) -> DataFrame:
+                paths = Paths(hashes.of((text or b"").split()), words)
+                anchors.append(paths.anchors)
+                contents.append(paths.content(paths.starts, paths.lengths))
+            anchor, content = np.concatenate(anchors), np.concatenate(contents)
+            order = np.lexsort((content, anchor))
+            anchor, content = anchor[order], content[order]
+            # The first and the last path of an anchor tell whether there are several, and different ones.
+            changes = np.diff(anchor) != 0
+            ends = np.append(changes, True)[: len(anchor)] | np.insert(changes, 0, True)[: len(anchor)]
+            yield pa.RecordBatch.from_arrays([anchor[ends].view(np.int64), content[ends].view(np.int64)], ["anchor", "path"])
+
+    met = docs.select("text").mapInArrow(anchors, "anchor long, path long").repartition("anchor").groupBy("anchor")
+    repeated = met.agg(F.count("*").alias("n"), (F.min("path") != F.max("path")).cast("int").alias("differ")).where("n > 1")
+    return bit_field(repeated.select(F.shiftleft("anchor", 1).bitwiseOR(F.col("differ")).alias("value")), bits)
+
+
+def repeated_spans(df: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 20, bits: int = 27) -> DataFrame:
     """Spans of words covered by runs that start earlier in the corpus as well.
 
     Returns ``(id, text_key, start, n_runs, source_id, source_start)``: the runs that
@@ -85,25 +127,28 @@ def repeated_spans(df: DataFrame, id_column: str = "doc_id", text_column: str =
             parts = []
             for row, text in enumerate(batch.column("text").to_pylist()):
                 text = text or b""
-                own = hashes.of(text.split())
-                half, places = anchor_places(own, words)
-                starts = np.flatnonzero(in_field(known, half[places], bits))
+                paths = Paths(hashes.of(text.split()), words)
+                cells = paths.anchors << np.uint64(1)
+                differ = in_field(known, cells | np.uint64(1), bits)
+                starts, lengths = paths.compared(in_field(known, cells, bits) & ~differ, differ)
                 if len(starts):
-                    h1, h2 = (window_hashes(own, words, m)[starts] for m in (MULTIPLIER, OTHER_MULTIPLIER))
-                    h2 = h2 >> np.uint64(32)
+                    h1, h2 = (paths.content(starts, lengths, m) for m in (MULTIPLIER, OTHER_MULTIPLIER))
                     key = np.full(len(starts), xxhash.xxh32_intdigest(text))
-                    parts.append((h1, h2, key, starts, np.full(len(starts), row)))
+                    parts.append((h1, h2 >> np.uint64(32), key, starts, lengths, np.full(len(starts), row)))
             if parts:
-                h1, h2, key, start, row = map(np.concatenate, zip(*parts, strict=True))
+                h1, h2, key, start, length, row = map(np.concatenate, zip(*parts, strict=True))
                 _, first, where = np.unique(h1, return_index=True, return_inverse=True)
                 source = first[where]
                 copied = (source != np.arange(len(h1))) & (h2 == h2[source])
-                # A repeat goes on while its text and its source both move on by one word.
-                at = np.flatnonzero(copied)
-                goes_on = (np.diff(at) == 1) & (np.diff(source[at]) == 1) & (np.diff(start[at]) == 1) & (np.diff(row[at]) == 0)
-                goes_on &= (np.diff(start[source[at]]) == 1) & (np.diff(row[source[at]]) == 0)
+                same_id = pc.rank(batch.column("id"), tiebreaker="min").to_numpy()[row]
+                itself = copied & (same_id == same_id[source]) & (key == key[source]) & (start == start[source])
+                # A repeat goes on while its text and its source both move on by as many words.
+                at = np.flatnonzero(copied & ~itself)
+                goes_on = (np.diff(at) == 1) & (np.diff(source[at]) == 1)
+                for place in (at, source[at]):
+                    goes_on &= (np.diff(start[place]) == length[at][:-1]) & (np.diff(row[place]) == 0)
                 heads = np.flatnonzero(np.concatenate([[True], ~goes_on])[: len(at)])
-                runs = np.diff(np.append(heads, len(at)))
+                runs = np.add.reduceat(length[at], heads) if len(at) else length[at]
                 alone = np.flatnonzero(~copied)
                 take = np.concatenate([alone, at[heads]])
                 none = np.arange(len(take)) < len(alone)
@@ -113,7 +158,7 @@ def repeated_spans(df: DataFrame, id_column: str = "doc_id", text_column: str =
                 yield pa.RecordBatch.from_arrays(
                     [
                         h1[take].view(np.int64), h2[take].astype(np.int64), ids.take(pa.array(row[take])), key[take].astype(np.int64), start[take],
-                        np.concatenate([np.zeros(len(alone), np.int64), runs]),
+                        np.concatenate([length[alone], runs]),
                         ids.take(pa.array(row[origin], mask=none)), pa.array(start[origin], mask=none),
                     ],
                     columns,
@@ -121,7 +166,7 @@ def repeated_spans(df: DataFrame, id_column: str = "doc_id", text_column: str =
 
     id_type = docs.schema["id"].dataType.simpleString()
     schema = f"h1 long, h2 long, id {id_type}, text_key long, start long, n_runs long, source_id {id_type}, source_start long"
-    alone = F.col("n_runs") == 0
+    alone = F.col("source_start").isNull()
     same = Window.partitionBy("h1", "h2", alone, F.when(~alone, F.col("start")))
     here, first = F.struct("id", "text_key", "start"), F.col("first")
     repeats = (
@@ -129,7 +174,7 @@ def repeated_spans(df: DataFrame, id_column: str = "doc_id", text_column: str =
         .withColumn("first", F.when(alone, F.min(here).over(same)))
         .where(~alone | (first != here))
         .select(
-            "id", "text_key", "start", F.greatest("n_runs", F.lit(1)).alias("n_runs"),
+            "id", "text_key", "start", "n_runs",
             F.coalesce("first.id", "source_id").alias("source_id"), F.coalesce("first.start", "source_start").alias("source_start"),
         )
     )
@@ -152,7 +197,7 @@ def repeated_spans(df: DataFrame, id_column: str = "doc_id", text_column: str =
     )
 
 
-def remove_repeats(df: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 20, bits: int = 26) -> DataFrame:
+def remove_repeats(df: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 20, bits: int = 27) -> DataFrame:
     """``(<id_column>, n_words, n_removed, kept_text)``, one row per row of ``df``.
 
     Words are what white space (\\x20, \\x09-\\x0D) separates. Every word that lies
@@ -161,9 +206,23 @@ def remove_repeats(df: DataFrame, id_column: str = "doc_id", text_column: str =
     NULL texts have no words. Rows equal in id and text are one document.
     """
     spans = repeated_spans(df, id_column, text_column, words, bits)
-    by_document = spans.groupBy("id").agg(F.collect_list(F.struct("text_key", "start", "n_runs")).alias("spans"))
+    by_document = spans.groupBy("id").agg(F.collect_list(F.struct("text_key", "start", "n_runs")).alias("spans")).checkpoint()
     docs = df.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
-    joined = docs.join(by_document.withColumnRenamed("id", "span_id"), F.col("id").eqNullSafe(F.col("span_id")), "left")
+    field = df.sparkSession.sparkContext.broadcast(bit_field(by_document.select(F.xxhash64("id").alias("value")), bits))
+
+    def having_spans(wanted: bool) -> DataFrame:
+        """Documents that may have spans, or those that surely have none."""
+
+        def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = in_field(field.value, batch.column("value").to_numpy().view(np.uint64), bits)
+                yield batch.filter(pa.array(found == wanted)).select(["id", "text"])
+
+        return docs.withColumn("value", F.xxhash64("id")).mapInArrow(pick, docs.schema)
+
+    found = by_document.withColumnRenamed("id", "span_id")
+    joined = having_spans(True).join(found, F.col("id").eqNullSafe(F.col("span_id")), "left").select("id", "text", "spans")
+    whole = having_spans(False).withColumn("spans", F.lit(None).cast(by_document.schema["spans"].dataType))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,5 +245,5 @@ def remove_repeats(df: DataFrame, id_column: str = "doc_id", text_column: str =
             )
 
     id_type = docs.schema["id"].dataType.simpleString()
-    cut_docs = joined.select("id", "text", "spans").mapInArrow(cut, f"id {id_type}, n_words long, n_removed long, kept_text string")
+    cut_docs = joined.union(whole).mapInArrow(cut, f"id {id_type}, n_words long, n_removed long, kept_text string")
     return cut_docs.withColumnRenamed("id", id_column)
