@@ -1,22 +1,16 @@
 """Benchmark items inside documents, found with Spark SQL functions alone.
 
-Candidates are windows of a document as long as an item, placed wherever a
-shingle of words agrees with one of the item's; a window without any can't be
-similar enough. A window and the items of its length are compared by SimHash:
-fingerprints are cut into one block more than the largest number of bits that may
-differ, so those within that radius agree in a whole block and meet in a join.
-Pairs that remain are checked exactly, shingle by shingle.
+Every window of a document as long as an item counts. A window similar enough must
+share one of the item's rarest shingles of words, as the others together weigh too
+little, so a join on these finds all places to look at. Each window there is
+compared exactly, shingle by shingle; none is lost to an estimate.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LANES = 0x0001000100010001
-
 
 def words_of(text: str) -> Column:
     """Lower-case runs of letters and digits; none for NULL."""
@@ -30,33 +24,6 @@ def shingles_of(words: str, size: int) -> Column:
     return F.when(F.size(words) >= size, runs).otherwise(F.array().cast("array<string>"))
 
 
-def simhash(shingles: str) -> Column:
-    """64-bit SimHash: each bit is what most shingle hashes have there.
-
-    Four bits are counted at once, in 16-bit lanes of a long, which hold up to
-    16,383 shingles.
-    """
-    short_of = (F.lit(16384) - F.floor(F.size(shingles) / 2) - 1).cast("long")
-
-    def majority(i: int) -> Column:
-        bits = F.transform(shingles, lambda s: F.shiftrightunsigned(F.xxhash64(s), i).bitwiseAND(F.lit(LANES)))
-        votes = F.aggregate(bits, F.lit(0).cast("long"), lambda total, lanes: total + lanes)
-        most = (votes + short_of * F.lit(LANES)).bitwiseAND(F.lit(LANES << 14))
-        return F.shiftleft(F.shiftrightunsigned(most, 14), i)
-
-    return reduce(Column.bitwiseOR, map(majority, range(16)))
-
-
-def blocks_of(fingerprint: str, radius: int) -> Column:
-    """The fingerprint in ``radius + 1`` numbered blocks of nearly equal width."""
-    cuts = [64 * i // (radius + 1) for i in range(radius + 2)]
-    parts = [
-        F.struct(F.lit(i).alias("place"), F.shiftrightunsigned(fingerprint, low).bitwiseAND(F.lit((1 << (high - low)) - 1)).alias("bits"))
-        for i, (low, high) in enumerate(zip(cuts, cuts[1:], strict=False))
-    ]
-    return F.array(*parts)
-
-
 def letters_in(shingles: Column) -> Column:
     return F.aggregate(shingles, F.lit(0), lambda total, s: total + F.length(s))
 
@@ -69,7 +36,6 @@ def find_benchmark_items(
     text_column: str = "text",
     words: int = 5,
     similarity: float = 0.75,
-    radius: int = 11,
     broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """``(<id_column>, <item_column>, start, n_words, similarity)``: the best window for each item a document holds.
@@ -84,42 +50,58 @@ def find_benchmark_items(
     def small(table: DataFrame) -> DataFrame:
         return F.broadcast(table) if table.count() <= broadcast_rows else table
 
-    docs = documents.select(F.col(id_column).alias("id"), words_of(text_column).alias("words"))
+    docs = documents.select(F.col(id_column).alias("id"), words_of(text_column).alias("words")).where(F.size("words") >= words)
     items = (
         benchmark.select(F.col(item_column).alias("item"), words_of(text_column).alias("words"))
         .where(F.size("words") >= words)
-        .select("item", F.size("words").alias("length"), shingles_of("words", words).alias("item_shingles"))
-        .withColumn("item_print", simhash("item_shingles"))
+        .select("item", F.size("words").alias("length"), F.array_distinct(shingles_of("words", words)).alias("item_shingles"))
+        .distinct()
+        .withColumn("letters", letters_in(F.col("item_shingles")))
         .checkpoint()
     )
-    wanted = items.select("length", F.posexplode("item_shingles").alias("offset", "shingle")).select(
-        "length", "offset", F.xxhash64(F.split("shingle", " ")).alias("shingle")
+    # A shingle is looked up unless it and all more frequent ones weigh too little to make a window similar.
+    rarest_first = Window.partitionBy("item", "item_shingles").orderBy("items", "shingle")
+    wanted = (
+        items.withColumn("shingle", F.explode("item_shingles"))
+        .withColumn("items", F.count("*").over(Window.partitionBy("shingle")))
+        .withColumn("rest", F.col("letters") - F.sum(F.length("shingle")).over(rarest_first) + F.length("shingle"))
+        .where(F.col("rest") / F.col("letters") >= similarity)
+        .select("item", "length", F.xxhash64(F.split("shingle", " ")).alias("shingle"))
+        .distinct()
+        .checkpoint()
+    )
+    runs = F.transform(
+        F.sequence(F.lit(0), F.size("words") - words),
+        lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice("words", i + 1, words)).alias("shingle")),
     )
-    # Neighbouring shingles share all words but two, so every other one is enough to meet any similar window.
-    every_other = F.sequence(F.lit(0), F.size("words") - words, F.lit(2))
-    runs = F.transform(every_other, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice("words", i + 1, words)).alias("shingle")))
     places = (
-        docs.where(F.size("words") >= words)
-        .select("id", F.inline(runs))
-        .join(small(wanted.distinct()), "shingle")
-        .select("id", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "length")
-        .distinct()
+        docs.select("id", F.inline(runs))
+        .join(small(wanted), "shingle")
+        .groupBy("id", "item", "length")
+        .agg(F.collect_set("at").alias("places"))
         .checkpoint()
     )
-    windows = (
+    pairs = (
         docs.join(small(places), "id")
-        .select("id", "start", "length", F.slice("words", F.col("start") + 1, F.col("length")).alias("window"))
-        .select("id", "start", "length", shingles_of("window", words).alias("shingles"))
-        .where(F.size("shingles") > 0)
-        .withColumn("print", simhash("shingles"))
+        .select("id", "item", "length", "places", shingles_of("words", words).alias("shingles"))
+        .join(small(items), ["item", "length"])
     )
-    near = (
-        windows.withColumn("block", F.explode(blocks_of("print", radius)))
-        .join(small(items.withColumn("block", F.explode(blocks_of("item_print", radius)))), ["length", "block"])
-        .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
-    )
-    shared = letters_in(F.array_intersect("shingles", "item_shingles"))
-    found = near.withColumn("similarity", shared / letters_in(F.array_union("shingles", "item_shingles"))).where(F.col("similarity") >= similarity)
+    reach = F.col("length") - words
+
+    def first_around(at: Column) -> Column:
+        return F.greatest(at - reach, F.lit(0))
+
+    def shared(shingles: Column) -> Column:
+        return letters_in(F.array_intersect(shingles, "item_shingles"))
+
+    def compared(start: Column) -> Column:
+        window = F.slice("shingles", start + 1, reach + 1)
+        return F.struct((shared(window) / letters_in(F.array_union(window, "item_shingles"))).alias("similarity"), start.alias("start"))
+
+    # All windows around a place together must hold enough of the item before each is compared.
+    likely = F.filter("places", lambda at: shared(F.slice("shingles", first_around(at) + 1, 2 * reach + 1)) / F.col("letters") >= similarity)
+    starts = F.array_distinct(F.flatten(F.transform(likely, lambda at: F.sequence(first_around(at), at))))
+    found = pairs.select("id", "item", "length", F.inline(F.transform(starts, compared))).where(F.col("similarity") >= similarity)
     best = F.max(F.struct("similarity", -F.col("start"), "length")).alias("best")
     return found.groupBy("id", "item").agg(best).select(
         F.col("id").alias(id_column),
