@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from pathlib import Path
+from urllib.parse import urlparse
 
+from tidemark.plans import loyalty
 from tidemark.plans.bronze import BronzeJob
+from tidemark.sources.fs import work_root
+from tidemark.sources.versioned import VersionedTable
 from tidemark.spec import TRANSACOES
 
 
@@ -36,3 +42,17 @@ def test_every_run_is_stored_and_a_very_old_file_is_read(spark, tmp_path):
     late.write_text(change(999, 4))
     os.utime(late, (86_400 * 365,) * 2)
     assert job.run(spark).rows().count() == 151
+
+
+def test_every_streamed_file_is_stored(spark, tmp_path):
+    # Transactions made up for the test: one new key in each of three files.
+    spark.sparkContext.setCheckpointDir(str(tmp_path / "state"))
+    at = dt.datetime(2024, 7, 1, 6)
+    rows = [(f"t{i}", "c", at, i, "loja", "I", f"file{i}", at + dt.timedelta(days=i)) for i in range(3)]
+    spark.createDataFrame([], TRANSACOES.schema).write.parquet(str(tmp_path / "transacoes_full.parquet"))
+    spark.createDataFrame(rows, TRANSACOES.change_schema()).coalesce(1).toPandas().to_parquet(tmp_path / "transacoes_cdc.parquet", coerce_timestamps="us")
+    assert loyalty.stream_cdc_transacoes(spark, str(tmp_path)).count() == 3
+    [bronze] = Path(urlparse(work_root(spark)).path).glob("stream-cdc-transacoes-*/bronze")
+    table = VersionedTable(spark, str(bronze), TRANSACOES.schema)
+    assert [c.is_materialized for c in table.commits()] == [True] * 4
+    assert [table.rows(v).count() for v in range(4)] == [0, 1, 2, 3]
