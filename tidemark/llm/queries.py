@@ -17,11 +17,23 @@ from tidemark.llm.fingerprints import compare_with_successor
 from tidemark.llm.near_duplicates import near_duplicates
 from tidemark.llm.personal_data import KINDS, find_personal_data, learn_selector
 from tidemark.llm.perspectives import rotate_perspectives
+from tidemark.llm.piece_counts import PieceCounter, count_tokens
 from tidemark.llm.repeated_passages import remove_repeats
 from tidemark.llm.sharding import assign_shards
+from tidemark.llm.token_alignment import align_tokens
 from tidemark.llm.toxicity import learn_lexicon, score_toxicity
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+#: Documents of more tokens than this don't fit into a model's context.
+TOKEN_LIMIT = 4096
+
+
+def tokenizer_file(name: str) -> bytes:
+    """Content of a tokenizer's file; their folder is named by ``TOKENIZER_DIR``."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -98,3 +110,18 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     encoded = encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), encoder).drop("text")
     decoded = decode_tokens(encoded, encoder)
     return decoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the tokens of every document and find those too long for a context."""
+    counted = count_tokens(read_table(spark, folder, "documents").select("doc_id", "text"), PieceCounter(tokenizer_file(PIECE_MODEL)))
+    n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes")
+    return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def document_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Line up the tokens of two tokenizers in every document."""
+    documents = read_table(spark, folder, "documents")
+    aligned = align_tokens(documents, tokenizer_file(BYTE_LEVEL_TOKENIZER).decode(), tokenizer_file(PIECE_MODEL))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest)
