@@ -22,23 +22,3 @@ def test_scans_prune_columns(spark, data_root):
     feed = loyalty.project_changes_customers(spark, str(data_root / "sf0.01")).select("IdCustomer")
     scan = feed._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<IdCliente:string>" in scan or "IdCliente:string>" in scan
-
-
-def test_one_pass_merge_plan(spark, data_root):
-    from pyspark.sql import functions as F
-
-    from tidemark.operators.catchup import RUN, merge_runs, run_winners
-    from tidemark.operators.merge import op_action
-    from tidemark.spec import CLIENTES
-
-    data = str(data_root / "sf0.01")
-    changes = loyalty.changes(spark, data, CLIENTES).withColumn(RUN, F.dayofmonth("landed_at"))
-    winners = run_winners(changes.select(*CLIENTES.columns, RUN), CLIENTES.key, CLIENTES.order_by, "OP")
-    events = merge_runs(
-        loyalty.snapshot(spark, data, CLIENTES), winners, CLIENTES.key, op_action(F.col("OP")), CLIENTES.columns, 31
-    )
-    text = plan(events)
-    assert "WindowGroupLimit" in text
-    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
-        assert bad not in text
-    events.explain("formatted")

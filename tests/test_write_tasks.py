@@ -36,7 +36,7 @@ def test_every_run_is_stored_and_a_very_old_file_is_read(spark, tmp_path):
         path.write_text("".join(change(100 * day + i, day) for i in range(50)))
         os.utime(path, (1_720_000_000 + 86_400 * day,) * 2)
     table = job.run(spark)
-    assert [c.is_materialized for c in table.commits()] == [True] * 4
+    assert table.versions() == [0, 1, 2, 3]
     assert [table.rows(v).count() for v in range(4)] == [0, 50, 100, 150]
     late = changes / "late.csv"
     late.write_text(change(999, 4))
@@ -54,5 +54,5 @@ def test_every_streamed_file_is_stored(spark, tmp_path):
     assert loyalty.stream_cdc_transacoes(spark, str(tmp_path)).count() == 3
     [bronze] = Path(urlparse(work_root(spark)).path).glob("stream-cdc-transacoes-*/bronze")
     table = VersionedTable(spark, str(bronze), TRANSACOES.schema)
-    assert [c.is_materialized for c in table.commits()] == [True] * 4
+    assert table.versions() == [0, 1, 2, 3]
     assert [table.rows(v).count() for v in range(4)] == [0, 1, 2, 3]

@@ -1,6 +1,5 @@
 """DataFrame-to-DataFrame operators: change reduction, merges and checks."""
 
-from tidemark.operators.catchup import merge_run_states, merge_runs, run_states, run_winners
 from tidemark.operators.cdc import (
     apply_cdc,
     apply_change_feed,
@@ -30,13 +29,9 @@ __all__ = [
     "key_violations",
     "latest_per_key",
     "merge_events",
-    "merge_run_states",
-    "merge_runs",
     "multiset_difference",
     "net_changes",
     "project_changes",
     "replay_change_feed",
-    "run_states",
-    "run_winners",
     "silver_events",
 ]

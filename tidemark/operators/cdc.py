@@ -18,8 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.ordering import change_rank, winner_order
-from tidemark.operators.changes import drop_preimages, latest_per_key, net_changes, project_changes, top1_per_key
+from tidemark.operators.changes import latest_per_key, net_changes, project_changes
 from tidemark.operators.merge import (
     CHANGES,
     ROWS,
@@ -74,19 +73,6 @@ def feed_winners(feed: DataFrame, model: Model) -> DataFrame:
     return project_changes(net_changes(feed, model.source_key), model)
 
 
-def feed_run_winners(feed: DataFrame, model: Model, run: str) -> DataFrame:
-    """Per ``(run, bronze key)`` the last effective feed change, through the model.
-
-    ``run`` numbers the feed versions; within a run the rules of
-    ``net_changes`` pick the winner.
-    """
-    rows = drop_preimages(feed)
-    first = [change_rank(F.col("_change_type")).desc()]
-    order = winner_order(rows, first, exclude=(run,))
-    winners = top1_per_key(rows, [run, model.source_key], order)
-    return model.apply(winners, keep=("_change_type", run))
-
-
 def silver_events(
     silver: DataFrame,
     winners: DataFrame,
@@ -96,7 +82,7 @@ def silver_events(
 ) -> DataFrame:
     """Merge projected feed winners into ``silver`` on the silver key, tagged by section."""
     action = change_action(F.col("_change_type"), insert_overwrites)
-    return merge_events(silver, winners, model.key, action, model.output_columns, sections)
+    return merge_events(silver, winners, model.key, action, silver.columns, sections)
 
 
 def apply_change_feed(
@@ -104,4 +90,4 @@ def apply_change_feed(
 ) -> DataFrame:
     """Silver after merging one batch of its bronze table's change feed."""
     action = change_action(F.col("_change_type"), insert_overwrites)
-    return apply_merge(silver, feed_winners(feed, model), model.key, action, model.output_columns)
+    return apply_merge(silver, feed_winners(feed, model), model.key, action, silver.columns)

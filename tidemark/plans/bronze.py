@@ -59,7 +59,11 @@ def full_load(
 
 @dataclass
 class BronzeJob:
-    """The daily bronze job of one table."""
+    """The daily bronze job of one table.
+
+    ``after_run`` is called after every merge, so that a silver job can follow each one
+    even when the bronze job catches up on several days.
+    """
 
     spec: TableSpec
     table_dir: str
@@ -73,10 +77,10 @@ class BronzeJob:
     split_by: str | None = "landing_date"
     insert_overwrites: bool = False
     landing_tz: str = "UTC"
-    one_pass: bool = False
+    after_run: Callable[[SparkSession], object] | None = None
 
     def table(self, spark: SparkSession) -> VersionedTable:
-        return VersionedTable(spark, self.table_dir, self.spec.schema, self.spec.key)
+        return VersionedTable(spark, self.table_dir, self.spec.schema)
 
     def checkpoint(self, incarnation: str) -> str:
         root = self.checkpoint_root or f"{self.table_dir}/_checkpoints"
@@ -87,9 +91,7 @@ class BronzeJob:
         return self.spec.change_schema(with_provenance)
 
     def sink(self) -> BronzeSink:
-        return BronzeSink(
-            self.spec, self.table_dir, self.split_by, self.insert_overwrites, self.landing_tz, self.one_pass
-        )
+        return BronzeSink(self.spec, self.table_dir, self.split_by, self.insert_overwrites, self.landing_tz, self.after_run)
 
     def run(self, spark: SparkSession, sink: Callable | None = None) -> VersionedTable:
         """Load the snapshot if bronze is missing, then merge every newly landed file."""

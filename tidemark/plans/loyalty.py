@@ -11,34 +11,38 @@ folder.
 from __future__ import annotations
 
 import hashlib
-import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import (
     apply_cdc,
     apply_change_feed,
     batch_winners,
     drop_preimages,
-    invalid_changes,
     key_violations,
     net_changes,
     project_changes,
 )
 from tidemark.plans import reports
 from tidemark.plans.bronze import BronzeJob, full_load, overwrite_table
-from tidemark.plans.silver import SilverJob, materialize_model, model_schema
-from tidemark.sources.fs import fresh_dir, work_root
+from tidemark.plans.silver import SilverJob, materialize_model
+from tidemark.sources.files import change_file_report as files_report
+from tidemark.sources.fs import FileSystem, fresh_dir, work_root
+from tidemark.sources.landing import land_files
 from tidemark.sources.versioned import VersionedTable
 from tidemark.spec import (
     CLIENTES,
     CUSTOMERS,
     MODEL_OF,
     PRODUCT_TRANSACTION,
+    TABLES,
     TRANSACAO_PRODUTO,
     TRANSACOES,
     TRANSACTIONS,
     Model,
+    SqlModel,
     TableSpec,
 )
 from tidemark.streaming.bronze import merge_run
@@ -61,9 +65,11 @@ def feed(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     return table(spark, data_dir, f"{spec.name}_feed")
 
 
-def _state_dir(spark: SparkSession, data_dir: str, name: str) -> str:
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{work_root(spark)}/loyalty-{tag}/{name}"
+def _state_dir(spark: SparkSession, data_dir: str, spec: TableSpec, name: str) -> str:
+    """Where the jobs over an export keep their tables; another export of the same name has another place."""
+    files = [f"{data_dir.rstrip('/')}/{spec.name}_{part}.parquet" for part in ("full", "cdc")]
+    seen = "|".join(f"{path}={FileSystem(spark).state(path)}" for path in files)
+    return f"{work_root(spark)}/loyalty-{hashlib.sha1(seen.encode()).hexdigest()[:12]}/{name}"
 
 
 # -- the daily jobs over the exports -------------------------------------------
@@ -73,7 +79,7 @@ def daily_bronze_job(spark: SparkSession, data_dir: str, spec: TableSpec, state:
     The stream reads every ``<entity>_cdc*.parquet`` file in ``data_dir``;
     rows carry their landing time, so each landing date is one merge.
     """
-    root = state or _state_dir(spark, data_dir, spec.name)
+    root = state or _state_dir(spark, data_dir, spec, spec.name)
     return BronzeJob(
         spec=spec,
         table_dir=f"{root}/bronze",
@@ -86,8 +92,8 @@ def daily_bronze_job(spark: SparkSession, data_dir: str, spec: TableSpec, state:
     )
 
 
-def daily_silver_job(spark: SparkSession, data_dir: str, model: Model, state: str | None = None) -> SilverJob:
-    root = state or _state_dir(spark, data_dir, model.source.name)
+def daily_silver_job(model: Model | SqlModel, root: str) -> SilverJob:
+    """The silver job over the bronze table that the daily bronze job keeps in ``root``."""
     return SilverJob(
         model=model,
         bronze_dir=f"{root}/bronze",
@@ -96,15 +102,20 @@ def daily_silver_job(spark: SparkSession, data_dir: str, model: Model, state: st
     )
 
 
-def daily_bronze(spark: SparkSession, data_dir: str, spec: TableSpec) -> VersionedTable:
-    """Run (or catch up) the daily bronze job of ``spec``; returns its table."""
-    return daily_bronze_job(spark, data_dir, spec).run(spark)
+def daily_bronze(spark: SparkSession, data_dir: str, spec: TableSpec, state: str | None = None) -> VersionedTable:
+    """Run (or catch up) the daily bronze job of ``spec``; returns its table.
+
+    With ``state``, a folder that stays, a later session carries on where this one ends.
+    """
+    return daily_bronze_job(spark, data_dir, spec, state).run(spark)
 
 
-def daily_silver(spark: SparkSession, data_dir: str, model: Model) -> VersionedTable:
-    """Run the daily bronze job, then the silver job that follows it."""
-    daily_bronze(spark, data_dir, model.source)
-    return daily_silver_job(spark, data_dir, model).run(spark)
+def daily_silver(spark: SparkSession, data_dir: str, model: Model | SqlModel, state: str | None = None) -> VersionedTable:
+    """Run the daily bronze job with the silver job after each of its merges; returns the silver table."""
+    root = state or _state_dir(spark, data_dir, model.source, f"{model.source.name}-{model.name}")
+    silver = daily_silver_job(model, root)
+    daily_bronze_job(spark, data_dir, model.source, root, after_run=silver.run).run(spark)
+    return silver.run(spark)
 
 
 def _first_version(t: VersionedTable) -> int:
@@ -229,16 +240,11 @@ def snapshot_key_violations_transacao_produto(spark, data_dir):
     return key_violations(snapshot(spark, data_dir, TRANSACAO_PRODUTO), TRANSACAO_PRODUTO.key)
 
 
-def invalid_change_rows_clientes(spark, data_dir):
-    return invalid_changes(changes(spark, data_dir, CLIENTES), CLIENTES.key)
-
-
-def invalid_change_rows_transacoes(spark, data_dir):
-    return invalid_changes(changes(spark, data_dir, TRANSACOES), TRANSACOES.key)
-
-
-def invalid_change_rows_transacao_produto(spark, data_dir):
-    return invalid_changes(changes(spark, data_dir, TRANSACAO_PRODUTO), TRANSACAO_PRODUTO.key)
+def change_file_report(spark, data_dir):
+    """Per landed change file: its lines, those that a merge can use, and the values that parsing loses."""
+    files = table(spark, data_dir, "landing_files").where("kind = 'changes'").select("file_path", "entity", "landed_at", "body")
+    reports_of = [files_report(files.where(F.col("entity") == spec.name), spec) for spec in TABLES.values()]
+    return reduce(DataFrame.unionAll, reports_of)
 
 
 # -- table writes ------------------------------------------------------------------
@@ -273,7 +279,7 @@ def materialize_model_customers(spark, data_dir):
     root = fresh_dir(spark, "materialize-customers")
     full_load(spark, CLIENTES, snapshot(spark, data_dir, CLIENTES), f"{root}/bronze")
     materialize_model(spark, CUSTOMERS, f"{root}/bronze", f"{root}/silver")
-    return VersionedTable(spark, f"{root}/silver", model_schema(CUSTOMERS)).rows()
+    return VersionedTable(spark, f"{root}/silver", CUSTOMERS.schema(spark)).rows()
 
 
 # -- daily jobs and their reports ----------------------------------------------------
@@ -389,11 +395,11 @@ def rebuild_bronze_and_silver_clientes(spark, data_dir):
     root = fresh_dir(spark, "rebuild-clientes")
     first = daily_bronze_job(spark, data_dir, CLIENTES, state=root, split_by=None)
     first.run(spark)
-    daily_silver_job(spark, data_dir, CUSTOMERS, state=root).run(spark)
+    daily_silver_job(CUSTOMERS, root).run(spark)
     lost = daily_bronze_job(spark, data_dir, CLIENTES, state=root, split_by=None)
     lost.table_dir = f"{root}/bronze-rebuilt"
     rebuilt = lost.run(spark)
-    silver_job = daily_silver_job(spark, data_dir, CUSTOMERS, state=root)
+    silver_job = daily_silver_job(CUSTOMERS, root)
     silver_job.bronze_dir = lost.table_dir
     silver = silver_job.run(spark)
     head, source = silver.latest(), rebuilt.latest()
@@ -402,10 +408,80 @@ def rebuild_bronze_and_silver_clientes(spark, data_dir):
     return rebuilt.rows()
 
 
+def _quarantine(spark, data_dir, spec):
+    """Change rows set aside by the daily merges, in their own columns, with ``reason`` and ``version``."""
+    stored = daily_bronze(spark, data_dir, spec).quarantine()
+    return stored.withColumnsRenamed({"_source_file": spec.file_column, "_landed_at": spec.landed_column})
+
+
+def invalid_change_rows_clientes(spark, data_dir):
+    """Suspect customer changes, as the daily merges stored them: no key, or an operation other than I, U and D."""
+    return _quarantine(spark, data_dir, CLIENTES).drop("version")
+
+
+def invalid_change_rows_transacoes(spark, data_dir):
+    return _quarantine(spark, data_dir, TRANSACOES).drop("version")
+
+
+def invalid_change_rows_transacao_produto(spark, data_dir):
+    return _quarantine(spark, data_dir, TRANSACAO_PRODUTO).drop("version")
+
+
+def quarantine_by_landing_date_clientes(spark, data_dir):
+    """The suspect customer changes with the bronze version and landing date they were set aside in."""
+    dates = reports.run_dates(daily_bronze(spark, data_dir, CLIENTES))
+    stored = _quarantine(spark, data_dir, CLIENTES)
+    return stored.join(F.broadcast(dates), "version").select(*[c for c in stored.columns if c != "version"], "version", "run_date")
+
+
+#: A silver model as a user writes it: a cast, a date and two computed columns.
+CUSTOMER_BALANCES = SqlModel(
+    name="customer_balances",
+    source=CLIENTES,
+    key="IdCustomer",
+    sql="""
+        SELECT
+          IdCliente AS IdCustomer,
+          CAST(QtdePontos AS BIGINT) AS AmountPoints,
+          CAST(DtCriacao AS DATE) AS DateSignUp,
+          FlTwitch = 1 OR FlYoutube = 1 AS WatchesVideo,
+          CASE WHEN QtdePontos >= 1000 THEN 'high' ELSE 'low' END AS Balance
+        FROM clientes
+    """,
+)
+
+
+def ingest_silver_sql_model(spark, data_dir):
+    """Final silver of a model written in SQL, kept current after every daily customer merge."""
+    return daily_silver(spark, data_dir, CUSTOMER_BALANCES).rows()
+
+
+def customer_history(spark, data_dir):
+    """Every row that customer bronze ever held, with the landing dates it came and went on."""
+    return reports.row_history(daily_bronze(spark, data_dir, CLIENTES), CLIENTES.key)
+
+
+def orphan_rows_after_refresh(spark, data_dir):
+    """Transactions without their customer and product lines without their transaction, after the daily jobs."""
+    customers, transactions, lines = (daily_bronze(spark, data_dir, spec).rows() for spec in (CLIENTES, TRANSACOES, TRANSACAO_PRODUTO))
+    return reports.orphans(transactions, TRANSACOES, customers, CLIENTES.key).unionAll(
+        reports.orphans(lines, TRANSACAO_PRODUTO, transactions, TRANSACOES.key)
+    )
+
+
+def customer_points_summary(spark, data_dir):
+    """Points and activity of every customer after the daily jobs."""
+    return reports.points_summary(*(daily_bronze(spark, data_dir, spec).rows() for spec in (CLIENTES, TRANSACOES, TRANSACAO_PRODUTO)))
+
+
 def stream_cdc(spark, data_dir, spec):
-    """Bronze from the snapshot with each landed change file merged on its own."""
+    """Bronze from the snapshot, then each change file merged as a micro-batch of its own."""
     root = fresh_dir(spark, f"stream-cdc-{spec.name}")
-    return daily_bronze_job(spark, data_dir, spec, state=root, split_by="file").run(spark).rows()
+    land_files(changes(spark, data_dir, spec), f"{root}/landing", spec.file_column, spec.landed_column)
+    job = daily_bronze_job(spark, data_dir, spec, state=root, split_by=None)
+    job.changes_path = f"{root}/landing"
+    job.change_options = {"recursiveFileLookup": "true", "maxFilesPerTrigger": "1"}
+    return job.run(spark).rows()
 
 
 def stream_cdc_clientes(spark, data_dir):

@@ -4,7 +4,8 @@ For each entity the bronze job runs (snapshot load when bronze is missing,
 then every newly landed change file merged by landing date), and the silver
 job runs only once that bronze job has succeeded. Entities are independent,
 so their chains run concurrently on the same Spark application; a failed
-chain does not stop the others, and its silver job is skipped.
+bronze job leaves its silver job undone, does not stop the others, and is raised
+in the end.
 
 Layout under ``landing_root``: ``<entity>/snapshot/...`` holds the snapshot
 export (CSV, header, ``;``) and ``<entity>/changes/...`` the change files
@@ -18,7 +19,6 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.plans.bronze import BronzeJob
@@ -30,10 +30,8 @@ RESULT_SCHEMA = T.StructType(
         T.StructField("entity", T.StringType()),
         T.StructField("layer", T.StringType()),
         T.StructField("table", T.StringType()),
-        T.StructField("status", T.StringType()),
         T.StructField("version", T.LongType()),
         T.StructField("path", T.StringType()),
-        T.StructField("error", T.StringType()),
     ]
 )
 
@@ -70,22 +68,14 @@ class EntityRefresh:
         )
 
     def run(self, spark: SparkSession) -> list[tuple]:
+        """Run the bronze job, then the silver job; an error in the first leaves the second undone."""
+        bronze = self.bronze_job().run(spark)
+        silver = self.silver_job().run(spark)
         model = MODEL_OF[self.spec.name]
-        out = []
-        try:
-            bronze = self.bronze_job().run(spark)
-            head = bronze.latest()
-            out.append((self.spec.name, "bronze", self.spec.name, "succeeded", head.version, bronze.path, None))
-        except Exception as exc:  # the chain stops; other entities go on
-            out.append((self.spec.name, "bronze", self.spec.name, "failed", None, None, str(exc)[:2000]))
-            out.append((self.spec.name, "silver", model.name, "skipped", None, None, None))
-            return out
-        try:
-            silver = self.silver_job().run(spark)
-            out.append((self.spec.name, "silver", model.name, "succeeded", silver.latest().version, silver.path, None))
-        except Exception as exc:
-            out.append((self.spec.name, "silver", model.name, "failed", None, None, str(exc)[:2000]))
-        return out
+        return [
+            (self.spec.name, layer, name, table.latest().version, table.path)
+            for layer, name, table in (("bronze", self.spec.name, bronze), ("silver", model.name, silver))
+        ]
 
 
 def raw_to_silver(
@@ -95,9 +85,15 @@ def raw_to_silver(
     entities: tuple[str, ...] = ("clientes", "transacoes", "transacao_produto"),
     landing_tz: str = "UTC",
 ) -> DataFrame:
-    """Refresh bronze then silver for each entity; one status row per table."""
+    """Refresh bronze then silver for each entity; one row per table with its new version.
+
+    If any job fails, the other entities still finish, and then all errors are raised
+    together. What succeeded is stored, so the next refresh carries on from there.
+    """
     chains = [EntityRefresh(TABLES[e], landing_root, root, landing_tz) for e in entities]
     with ThreadPoolExecutor(max_workers=len(chains)) as pool:
-        results = list(pool.map(lambda c: c.run(spark), chains))
-    rows = [r for chain in results for r in chain]
-    return spark.createDataFrame(rows, RESULT_SCHEMA).withColumn("version", F.col("version").cast("long"))
+        running = [pool.submit(chain.run, spark) for chain in chains]
+    errors = [error for error in (chain.exception() for chain in running) if error]
+    if errors:
+        raise ExceptionGroup("the refresh failed", errors)
+    return spark.createDataFrame([row for chain in running for row in chain.result()], RESULT_SCHEMA)

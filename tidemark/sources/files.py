@@ -1,24 +1,32 @@
 """Readers for snapshot exports and landed change files.
 
-Both read under a declared schema and never infer one. CSV fields bind by
-position; Spark's ``PERMISSIVE`` mode turns missing or unparsable fields into
-NULL and keeps the row, drops extra fields, and skips empty lines.
+Both read under a declared schema and never infer one. CSV fields bind by position:
+missing fields are NULL, extra ones are dropped, and no row is left out for a bad field.
 
-* Snapshots: a header line per file (skipped whatever its names) and ``;``.
-* Change files: no header and ``,`` (Spark's defaults), so a stray header line
-  reads as a row and a ``;``-separated line lands whole in the first column.
+* Snapshots: a header line per file (skipped whatever its names) and ``;``. Lines of
+  nothing but white space are skipped.
+* Change files: no header and ``,``, so a stray header line reads as a row and a
+  ``;``-separated line lands whole in the first column. Only empty lines are skipped.
 
-Both use RFC 4180 quoting: a field that starts with a double quote may hold
-the separator, and a doubled quote inside it stands for one. Spark's own
-default escape character is a backslash, so ``escape='"'`` is set.
+Both use RFC 4180 quoting: a field that starts with a double quote may hold the
+separator, and a doubled quote inside it stands for one.
+
+Values are taken in one form only. Integers are whole decimal numbers; timestamps without
+zone are ``yyyy-MM-dd HH:mm:ss`` with up to six digits of fraction, the same with ``T``,
+or a bare date. Spark's own reader also takes parts of dates and single digits, which
+turns damaged values into wrong ones; here they are NULL.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.spec import TableSpec
+
 SNAPSHOT_CSV_OPTIONS = {"header": "true", "sep": ";", "escape": '"', "mode": "PERMISSIVE"}
 CHANGE_CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
 
@@ -26,13 +34,36 @@ CHANGE_CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
 FILE_PATH, FILE_TIME = "_file", "_file_time"
 
 
+INTEGER = r"^-?[0-9]+$"
+TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?)?$"
+
+
+def as_text(schema: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema])
+
+
+def parsed(value: Column, dtype: T.DataType) -> Column:
+    """A field's text as a value; empty text and other forms than the ones taken are NULL."""
+    if isinstance(dtype, T.StringType):
+        return F.nullif(value, F.lit(""))
+    pattern = {T.IntegerType: INTEGER, T.LongType: INTEGER, T.TimestampNTZType: TIMESTAMP}.get(type(dtype))
+    found = value.try_cast(dtype)
+    return found if pattern is None else F.when(value.rlike(pattern), found)
+
+
+def parse_fields(line: Column, schema: T.StructType, **options: str) -> Column:
+    """The fields of a CSV line as a struct of text, bound to ``schema`` by position."""
+    return F.from_csv(line, as_text(schema).simpleString()[len("struct<") : -1].replace(":", " "), {**CHANGE_CSV_OPTIONS, **options})
+
+
 def read_snapshot(
     spark: SparkSession, path: str, schema: T.StructType, fmt: str = "csv", **options: str
 ) -> DataFrame:
     """A snapshot export under ``schema``; CSV defaults to a header line and ``;``."""
-    opts = dict(SNAPSHOT_CSV_OPTIONS) if fmt == "csv" else {}
-    opts.update(options)
-    return spark.read.format(fmt).schema(schema).options(**opts).load(path)
+    if fmt != "csv":
+        return spark.read.format(fmt).schema(schema).options(**options).load(path)
+    rows = spark.read.schema(as_text(schema)).options(**{**SNAPSHOT_CSV_OPTIONS, **options}).csv(path)
+    return rows.select(*[parsed(F.col(f.name), f.dataType).alias(f.name) for f in schema])
 
 
 def read_change_files(
@@ -46,26 +77,47 @@ def read_change_files(
     is raised so that a file landing with an old modification time is still
     picked up.
     """
-    opts = dict(CHANGE_CSV_OPTIONS) if fmt == "csv" else {}
-    opts.setdefault("maxFileAge", "36500d")
-    opts.update(options)
-    stream = spark.readStream.format(fmt).schema(schema).options(**opts).load(path)
-    return stream.select(
-        "*",
-        F.col("_metadata.file_path").alias(FILE_PATH),
-        F.col("_metadata.file_modification_time").alias(FILE_TIME),
-    )
+    return _change_rows(spark.readStream.option("maxFileAge", "36500d"), path, schema, fmt, options)
 
 
 def read_change_batch(
     spark: SparkSession, path: str, schema: T.StructType, fmt: str = "csv", **options: str
 ) -> DataFrame:
     """The same rows as ``read_change_files``, read once as a batch."""
-    opts = dict(CHANGE_CSV_OPTIONS) if fmt == "csv" else {}
-    opts.update(options)
-    df = spark.read.format(fmt).schema(schema).options(**opts).load(path)
-    return df.select(
-        "*",
-        F.col("_metadata.file_path").alias(FILE_PATH),
-        F.col("_metadata.file_modification_time").alias(FILE_TIME),
+    return _change_rows(spark.read, path, schema, fmt, options)
+
+
+def _change_rows(reader, path: str, schema: T.StructType, fmt: str, options: dict[str, str]) -> DataFrame:
+    source = F.col("_metadata.file_path").alias(FILE_PATH), F.col("_metadata.file_modification_time").alias(FILE_TIME)
+    if fmt != "csv":
+        return reader.format(fmt).schema(schema).options(**options).load(path).select("*", *source)
+    lines = reader.format("text").options(**options).load(path).where(F.col("value") != "")
+    fields = lines.select(parse_fields(F.col("value"), schema, **options).alias("fields"), *source)
+    return fields.select(*[parsed(F.col("fields")[f.name], f.dataType).alias(f.name) for f in schema], FILE_PATH, FILE_TIME)
+
+
+def change_file_report(files: DataFrame, spec: TableSpec) -> DataFrame:
+    """What a merge can use of landed change files, and how many values their parsing loses.
+
+    ``files`` has the whole text of each file as ``body``. Its other columns are returned
+    with ``lines`` (rows), ``usable_lines`` (with a key and exactly ``I``, ``U`` or ``D``)
+    and ``lost_values`` (fields with text that are no integer or timestamp). An empty file
+    has a row of zeros. A wrong separator or a header shows as lines that can't be used.
+    Each file is counted on its own, so nothing is shuffled.
+    """
+    fields = F.transform(F.filter(F.split("body", "\r\n|\r|\n"), lambda line: line != ""), lambda line: parse_fields(line, spec.schema))
+    typed = [f for f in spec.schema if not isinstance(f.dataType, T.StringType)]
+
+    def usable(row: Column) -> Column:
+        return F.coalesce((row[spec.key] != "") & row[spec.op_column].isin("I", "U", "D"), F.lit(False))
+
+    def lost(row: Column) -> Column:
+        bad = [F.coalesce((row[f.name] != "") & parsed(row[f.name], f.dataType).isNull(), F.lit(False)).cast("long") for f in typed]
+        return reduce(Column.__add__, bad, F.lit(0).cast("long"))
+
+    return files.withColumn("body", fields).select(
+        *[c for c in files.columns if c != "body"],
+        F.size("body").cast("long").alias("lines"),
+        F.size(F.filter("body", usable)).cast("long").alias("usable_lines"),
+        F.aggregate("body", F.lit(0).cast("long"), lambda total, row: total + lost(row)).alias("lost_values"),
     )

@@ -34,6 +34,21 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return bool(self._fs(path).exists(self._path(path)))
 
+    def rename(self, path: str, new_path: str) -> None:
+        if not self._fs(path).rename(self._path(path), self._path(new_path)):
+            raise OSError(f"{path} could not be renamed to {new_path}")
+
+    def set_modified(self, folder: str, millis: int) -> None:
+        """Set when the files directly under ``folder`` were last modified."""
+        fs = self._fs(folder)
+        for status in fs.listStatus(self._path(folder)):
+            fs.setTimes(status.getPath(), millis, -1)
+
+    def state(self, path: str) -> str:
+        """Names, sizes and times of the files at ``path``: the same as long as nobody writes there."""
+        found = self._fs(path).listStatus(self._path(path))
+        return ",".join(sorted(f"{s.getPath().getName()}:{s.getLen()}:{s.getModificationTime()}" for s in found))
+
     def mkdirs(self, path: str) -> None:
         self._fs(path).mkdirs(self._path(path))
 
@@ -43,12 +58,6 @@ class FileSystem:
             return []
         return [st.getPath().getName() for st in self._fs(path).listStatus(self._path(path))]
 
-    def size_bytes(self, path: str) -> int:
-        """Total bytes of the files under ``path`` (0 when it does not exist)."""
-        if not self.exists(path):
-            return 0
-        return int(self._fs(path).getContentSummary(self._path(path)).getLength())
-
     def read_text(self, path: str) -> str:
         stream = self._fs(path).open(self._path(path))
         try:
@@ -79,18 +88,16 @@ class FileSystem:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job state: the session's ``spark.checkpoint.dir``.
 
-    When the session names none (a local run or a test), a fresh temporary
-    folder is created and set as the checkpoint folder, so later calls in the
-    same session share it.
+    A local session that names none gets a temporary folder. On a cluster, tasks and
+    later runs would not find such a folder, so a shared one must be named.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not current:
-        current = spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if current:
         return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="tidemark-")
-    sc.setCheckpointDir(local)
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
     return sc.getCheckpointDir().rstrip("/")
 
 

@@ -1,23 +1,20 @@
 """Versioned tables on plain Parquet.
 
-A table folder holds one sub-folder per written version and a commit log::
-
-    <table>/v000003-<id>/_section=rows/part-*.parquet      the table at version 3
-    <table>/v000003-<id>/_section=changes/part-*.parquet   what version 3 changed
-    <table>/v000003-<id>/_section=ignored/part-*.parquet   winners that changed nothing
-    <table>/v000003-<id>/_section=quarantine/...            suspect change rows of the batch
-    <table>/_commits/00000000000000000003.json             commit record of version 3
-    <table>/_commits/00000000000000000004-00000000000000000009.json   versions written together
-
-Each version is written by one Spark job into a new folder, then made visible
-by creating its commit record atomically (write to a hidden name, rename). A
-version without a commit record does not exist for readers, so a failed or
-retried write never shows half a version, and nothing is ever overwritten in
-place. Commit records are small JSON files, so another job can follow a table
-with a Structured Streaming JSON source over ``_commits``.
-
-The data itself is only read and written by Spark; the Spark driver touches the
-commit records alone.
+A table folder holds one sub-folder per version, a commit record for each, and the
+change feed in a folder of its own::
+
+    <table>/v000003-<id>/_section=rows/part-*.parquet   the table at version 3
+    <table>/v000003-<id>/_section=ignored/...           winners that changed nothing
+    <table>/v000003-<id>/_section=quarantine/...        suspect change rows of the batch
+    <table>/feed/v000003-<id>/part-*.parquet            what version 3 changed
+    <table>/_commits/00000000000000000003.json          commit record of version 3
+
+Each version is written by one Spark job into a new folder, then made visible by
+creating its commit record atomically (write to a hidden name, rename). Only then do
+its changes move into ``feed``, which other jobs follow with Spark's file stream
+source. A failed or retried write therefore shows neither half a version nor a change
+that was never made, and nothing is overwritten in place. A table has one writer; what
+it left unfinished between the two steps is made up for by the next write or read.
 """
 
 from __future__ import annotations
@@ -31,7 +28,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.ordering import INSERT, UPDATE_POSTIMAGE, UPDATE_PREIMAGE
 from tidemark.operators.merge import CHANGES, IGNORED, QUARANTINE, ROWS, SECTION
 from tidemark.sources.fs import FileSystem
 
@@ -46,14 +42,10 @@ COMMIT_SCHEMA = T.StructType(
         T.StructField("run", T.StringType()),
         T.StructField("source_version", T.LongType()),
         T.StructField("source_incarnation", T.StringType()),
-        T.StructField("materialized", T.BooleanType()),
     ]
 )
 
 
-# Aim for table files of about this size when sizing a version's output.
-
-
 class CommitConflict(RuntimeError):
     """Another writer committed the same version first."""
 
@@ -69,12 +61,6 @@ class Commit:
     run: str | None = None
     source_version: int | None = None
     source_incarnation: str | None = None
-    # False when the version's table rows were not written (see ``rows``).
-    materialized: bool | None = True
-
-    @property
-    def is_materialized(self) -> bool:
-        return self.materialized is not False
 
     @property
     def commit_time(self) -> datetime:
@@ -92,98 +78,56 @@ class Commit:
 class VersionedTable:
     """A table of ``schema`` rows stored as committed Parquet versions under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self.key = key
         self.fs = FileSystem(spark)
-        self._commits_dir_made = False
 
     # -- commit log -------------------------------------------------------------
     @property
     def commits_dir(self) -> str:
         return f"{self.path}/_commits"
 
-    def _log_files(self) -> dict[int, str]:
-        """Version -> name of the commit file holding its record (one listing).
-
-        A file is named by its version (``00..07.json``) or by the range of
-        versions committed together (``00..05-00..35.json``, one record per
-        line).
-        """
-        owner: dict[int, str] = {}
-        for name in self.fs.list_names(self.commits_dir):
-            if not name.endswith(".json") or name.startswith("."):
-                continue
-            bounds = name[: -len(".json")].split("-")
-            if not all(b.isdigit() for b in bounds) or len(bounds) > 2:
-                continue
-            first, last = int(bounds[0]), int(bounds[-1])
-            for v in range(first, last + 1):
-                owner[v] = name
-        return owner
+    @property
+    def feed_dir(self) -> str:
+        return f"{self.path}/feed"
 
     def versions(self) -> list[int]:
         """Committed version numbers, ascending (from one folder listing)."""
-        return sorted(self._log_files())
-
-    def _read_records(self, name: str) -> dict[int, Commit]:
-        text = self.fs.read_text(f"{self.commits_dir}/{name}")
-        records = [Commit.from_json(line) for line in text.splitlines() if line.strip()]
-        return {c.version: c for c in records}
-
-    def _read_versions(self, versions: list[int], owner: dict[int, str] | None = None) -> list[Commit]:
-        owner = owner if owner is not None else self._log_files()
-        files: dict[str, dict[int, Commit]] = {}
-        out = []
-        for v in versions:
-            name = owner[v]
-            if name not in files:
-                files[name] = self._read_records(name)
-            out.append(files[name][v])
-        return out
+        names = self.fs.list_names(self.commits_dir)
+        return sorted(int(n[: -len(".json")]) for n in names if n.endswith(".json") and not n.startswith("."))
+
+    def commit(self, version: int) -> Commit:
+        path = f"{self.commits_dir}/{version:020d}.json"
+        if not self.fs.exists(path):
+            raise KeyError(f"{self.path} has no committed version {version}")
+        return Commit.from_json(self.fs.read_text(path))
 
     def commits(self, after: int | None = None, upto: int | None = None) -> list[Commit]:
-        """Commit records of versions in ``(after, upto]``; only their files are read."""
-        owner = self._log_files()
-        picked = [v for v in sorted(owner) if (after is None or v > after) and (upto is None or v <= upto)]
-        return self._read_versions(picked, owner)
+        """Commit records of versions in ``(after, upto]``; only these are read."""
+        return [self.commit(v) for v in self.versions() if (after is None or v > after) and (upto is None or v <= upto)]
 
     def recent(self, n: int) -> list[Commit]:
         """The last ``n`` commit records."""
-        owner = self._log_files()
-        return self._read_versions(sorted(owner)[-n:], owner) if n > 0 else []
-
-    def _read_commit(self, version: int) -> Commit:
-        return self._read_versions([version])[0]
+        return [self.commit(v) for v in self.versions()[-n:]] if n > 0 else []
 
     def latest(self) -> Commit | None:
-        owner = self._log_files()
-        return self._read_versions([max(owner)], owner)[0] if owner else None
+        found = self.recent(1)
+        return found[0] if found else None
+
+    def history(self, after: int | None = None, upto: int | None = None) -> list[Commit]:
+        """As ``commits``, without versions of a table that was since loaded anew."""
+        head = self.latest()
+        return [c for c in self.commits(after, upto) if c.incarnation == head.incarnation]
 
     def first_of_incarnation(self) -> Commit | None:
-        """The oldest commit of the latest incarnation (read newest first)."""
-        owner = self._log_files()
-        if not owner:
-            return None
-        versions = sorted(owner)
-        first = self._read_versions([versions[-1]], owner)[0]
-        for v in reversed(versions[:-1]):
-            c = self._read_versions([v], owner)[0]
-            if c.incarnation != first.incarnation:
-                break
-            first = c
-        return first
+        """The load that the table's versions go back to."""
+        found = self.history()
+        return found[0] if found else None
 
     def exists(self) -> bool:
-        return self.latest() is not None
-
-    def commit(self, version: int) -> Commit:
-        owner = self._log_files()
-        if version not in owner:
-            raise KeyError(f"{self.path} has no committed version {version}")
-        return self._read_versions([version], owner)[0]
+        return bool(self.versions())
 
     # -- layout -----------------------------------------------------------------
     @property
@@ -267,7 +211,6 @@ class VersionedTable:
         run: str | None = None,
         source_version: int | None = None,
         source_incarnation: str | None = None,
-        materialized: bool = True,
     ) -> Commit:
         """Make a written folder (relative to the table) visible as ``version``.
 
@@ -284,88 +227,25 @@ class VersionedTable:
             run=run,
             source_version=source_version,
             source_incarnation=source_incarnation,
-            materialized=materialized,
         )
         head = self.latest()
         if head is not None and head.version >= version:
             raise CommitConflict(f"version {version} of {self.path} is already committed")
-        if not self._commits_dir_made:
+        if head is None:
             self.fs.mkdirs(self.commits_dir)
-            self._commits_dir_made = True
+            self.fs.mkdirs(self.feed_dir)
+        else:
+            self.publish_changes(head)
         if not self.fs.write_once(f"{self.commits_dir}/{version:020d}.json", record.to_json()):
             raise CommitConflict(f"version {version} of {self.path} was committed by another writer")
+        self.publish_changes(record)
         return record
 
-    def write_runs(
-        self,
-        events: DataFrame,
-        base: Commit,
-        runs: list[str | None],
-        *,
-        batch_id: int | None = None,
-        per_run: list[dict] | None = None,
-    ) -> list[Commit]:
-        """Write the output of several consecutive merges with one Spark job.
-
-        ``events`` carry ``_run`` (1..len(runs)); run j becomes version
-        ``base.version + j``. All versions share one folder, their feed,
-        ignored and quarantine rows told apart by ``_commit_version``. Only
-        the last version's table rows are written; earlier versions are read
-        back by replaying the feed (``rows``).
-        """
-        now = datetime.now(timezone.utc)
-        folder = f"r{base.version + 1:06d}-{uuid.uuid4().hex[:12]}"
-        in_feed = F.col(SECTION) != ROWS
-        version = (F.lit(base.version) + F.col("_run")).cast("long")
-
-        def given(name: str, dtype: str):
-            return F.col(name).cast(dtype) if name in events.columns else F.lit(None).cast(dtype)
-
-        out = events.select(
-            *[F.col(c) for c in self.columns],
-            F.col("_change_type"),
-            F.when(in_feed, version).alias("_commit_version"),
-            F.when(in_feed, F.lit(now).cast("timestamp")).alias("_commit_timestamp"),
-            given("_source_file", "string").alias("_source_file"),
-            given("_landed_at", "timestamp_ntz").alias("_landed_at"),
-            F.col(SECTION),
-        )
-        out.write.mode("errorifexists").partitionBy(SECTION).parquet(f"{self.path}/{folder}")
-        records = [
-            Commit(
-                version=base.version + j,
-                path=folder,
-                timestamp=now.isoformat(),
-                operation="merge",
-                incarnation=base.incarnation,
-                batch_id=batch_id,
-                run=run,
-                materialized=j == len(runs),
-                **(per_run[j - 1] if per_run else {}),
-            )
-            for j, run in enumerate(runs, start=1)
-        ]
-        return self.commit_records(records)
-
-    def commit_records(self, records: list[Commit]) -> list[Commit]:
-        """Make consecutive versions visible together with one commit file.
-
-        The versions must directly follow the latest committed one; the file
-        is written once (write, then rename), so readers see all of them or
-        none of them.
-        """
-        first, last = records[0].version, records[-1].version
-        head = self.latest()
-        if (head.version if head else -1) + 1 != first or [r.version for r in records] != list(range(first, last + 1)):
-            raise CommitConflict(f"versions {first}..{last} do not follow the latest of {self.path}")
-        if not self._commits_dir_made:
-            self.fs.mkdirs(self.commits_dir)
-            self._commits_dir_made = True
-        name = f"{first:020d}.json" if first == last else f"{first:020d}-{last:020d}.json"
-        text = "\n".join(r.to_json() for r in records) + "\n"
-        if not self.fs.write_once(f"{self.commits_dir}/{name}", text):
-            raise CommitConflict(f"versions {first}..{last} of {self.path} were committed by another writer")
-        return records
+    def publish_changes(self, commit: Commit) -> None:
+        """Move a committed version's changes into the feed, unless that is done."""
+        written = f"{self.path}/{commit.path}/{SECTION}={CHANGES}"
+        if self.fs.exists(written):
+            self.fs.rename(written, f"{self.feed_dir}/{commit.path.replace('/', '-')}")
 
     def write_rows(self, rows: DataFrame, version: int, operation: str, incarnation: str, **meta) -> Commit:
         """Write a whole table image (no feed rows) as ``version``."""
@@ -376,114 +256,37 @@ class VersionedTable:
         )
         return self.write_version(events, version, operation, incarnation, **meta)
 
-    def size_bytes(self, version: int | None = None) -> int:
-        """Bytes stored for the table rows of ``version`` (default: latest), or
-        of the newest written version below it."""
-        c = self.latest() if version is None else self.commit(version)
-        if c is None:
-            return 0
-        if not c.is_materialized:
-            c = self.materialized_at(c.version)
-        return self.fs.size_bytes(f"{self.path}/{c.path}/{SECTION}={ROWS}")
-
     # -- reading ----------------------------------------------------------------
-    def _section_paths(self, commits: list[Commit], section: str) -> list[str]:
-        """Existing ``section`` folders of the commits' version folders, each once.
-
-        Several versions written together share one folder; their rows are
-        told apart by ``_commit_version`` (see ``_versioned``).
-        """
-        paths: list[str] = []
+    def _section(self, commits: list[Commit], section: str) -> DataFrame:
+        """Rows of one section of the given versions."""
+        paths = []
         for c in commits:
-            root = f"{self.path}/{c.path}"
-            path = f"{root}/{SECTION}={section}"
-            if path not in paths and f"{SECTION}={section}" in self.fs.list_names(root):
+            path = f"{self.feed_dir}/{c.path.replace('/', '-')}" if section == CHANGES else f"{self.path}/{c.path}/{SECTION}={section}"
+            if self.fs.exists(path):
                 paths.append(path)
-        return paths
-
-    def _versioned(self, commits: list[Commit], section: str) -> DataFrame:
-        """Feed-like rows (changes, ignored, quarantine) of exactly these versions."""
-        df = self._read(self._section_paths(commits, section))
-        versions = [c.version for c in commits]
-        if not versions:
-            return df
-        lo, hi = min(versions), max(versions)
-        keep = F.col("_commit_version").between(lo, hi)
-        if len(versions) != hi - lo + 1:
-            keep = keep & F.col("_commit_version").isin(versions)
-        return df.where(keep)
-
-    def _read(self, paths: list[str]) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], self.file_schema)
         return self.spark.read.schema(self.file_schema).parquet(*paths)
 
-    def materialized_at(self, version: int) -> Commit:
-        """The newest version at or below ``version`` whose table rows were written."""
-        owner = self._log_files()
-        for v in reversed([x for x in sorted(owner) if x <= version]):
-            c = self._read_versions([v], owner)[0]
-            if c.is_materialized:
-                return c
-        raise KeyError(f"{self.path} has no materialized version at or below {version}")
-
     def rows(self, version: int | None = None) -> DataFrame:
-        """The table as of ``version`` (default: the latest committed).
-
-        A version whose rows were not written is rebuilt from the newest
-        written version below it and the feed in between.
-        """
+        """The table as of ``version`` (default: the latest committed)."""
         c = self.latest() if version is None else self.commit(version)
         if c is None:
             raise KeyError(f"{self.path} has no committed version")
-        if c.is_materialized:
-            return self._read(self._section_paths([c], ROWS)).select(*self.columns)
-        base = self.materialized_at(c.version)
-        feed = self.changes(after=base.version, upto=c.version)
-        if self.key is None:
-            from tidemark.operators.replay import replay_change_feed
-
-            return replay_change_feed(self.rows(base.version), feed)
-        return self._rebuild(self.rows(base.version), feed)
-
-    def _rebuild(self, base: DataFrame, feed: DataFrame) -> DataFrame:
-        """A later version from an earlier one and the feed in between, by key.
-
-        Keys change independently, so a key's rows after the last version that
-        touched it are that version's post-images or insert (none after a
-        delete). The table is joined only with the touched keys, a set bounded
-        by the feed, so it is not shuffled when that set is small. NULL keys
-        never match: their inserts simply add up.
-        """
-        key = self.key
-        events = feed.where(F.col("_change_type") != UPDATE_PREIMAGE)
-        last = (
-            events.where(F.col(key).isNotNull())
-            .groupBy(key)
-            .agg(F.max("_commit_version").alias("__last"))
-        )
-        touched = last.select(key)
-        current = (
-            events.where(F.col("_change_type").isin(UPDATE_POSTIMAGE, INSERT))
-            .join(last, key)
-            .where(F.col("_commit_version") == F.col("__last"))
-            .select(*self.columns)
-        )
-        null_inserts = events.where(F.col(key).isNull() & (F.col("_change_type") == INSERT)).select(*self.columns)
-        kept = base.join(touched, key, "left_anti")
-        return kept.unionByName(current).unionByName(null_inserts)
+        return self._section([c], ROWS).select(*self.columns)
 
     def changes(self, after: int | None = None, upto: int | None = None) -> DataFrame:
         """Row-change feed of committed versions in ``(after, upto]``."""
-        picked = self.commits(after, upto)
-        return self._versioned(picked, CHANGES).select(
+        picked = self.history(after, upto)
+        if picked:
+            self.publish_changes(picked[-1])
+        return self._section(picked, CHANGES).select(
             *self.columns, "_change_type", "_commit_version", "_commit_timestamp"
         )
 
     def ignored(self, after: int | None = None) -> DataFrame:
         """Winners that changed nothing: their columns, ``reason`` and ``version``."""
-        picked = self.commits(after)
-        return self._versioned(picked, IGNORED).select(
+        return self._section(self.history(after), IGNORED).select(
             *self.columns,
             F.col("_change_type").alias("reason"),
             F.col("_commit_version").alias("version"),
@@ -491,8 +294,7 @@ class VersionedTable:
 
     def quarantine(self, after: int | None = None) -> DataFrame:
         """Change rows set aside as suspect, with file, landing time, reason and version."""
-        picked = self.commits(after)
-        return self._versioned(picked, QUARANTINE).select(
+        return self._section(self.history(after), QUARANTINE).select(
             *self.columns,
             F.col("_source_file"),
             F.col("_landed_at"),
@@ -500,6 +302,21 @@ class VersionedTable:
             F.col("_commit_version").alias("version"),
         )
 
+    def follow_changes(self, after: int = -1) -> DataFrame:
+        """A stream of the rows that versions above ``after`` changed, as they are committed.
+
+        It holds the same columns as ``changes`` and never shows rows of a failed write.
+        Each reader keeps its place in its own streaming checkpoint.
+        """
+        head = self.latest()
+        if head is None:
+            raise KeyError(f"{self.path} has no committed version")
+        self.publish_changes(head)
+        stream = self.spark.readStream.schema(self.file_schema).option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
+        return stream.parquet(self.feed_dir).where(F.col("_commit_version") > after).select(
+            *self.columns, "_change_type", "_commit_version", "_commit_timestamp"
+        )
+
     def commit_log(self) -> DataFrame:
         """Commit records as a DataFrame (one row per version), read by Spark."""
         if not self.versions():

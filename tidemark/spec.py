@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.ordering import INSERT, UPDATE_POSTIMAGE
+
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
@@ -102,10 +104,53 @@ class Model:
             df = self.prepare(df)
         return df.select(*self.projection(df), *[F.col(c) for c in keep])
 
-    def sql(self, source_table: str) -> str:
-        """The model as SQL text over a named bronze table."""
-        cols = ",\n  ".join(f"{src} AS {dst}" for src, dst in self.columns)
-        return f"SELECT\n  {cols}\nFROM {source_table}"
+    def schema(self, spark: SparkSession) -> T.StructType:
+        """The silver table's schema: the silver names with the bronze types."""
+        return nullable(self.apply(spark.createDataFrame([], self.source.schema)).schema)
+
+
+def nullable(schema: T.StructType) -> T.StructType:
+    return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema])
+
+
+@dataclass(frozen=True)
+class SqlModel:
+    """A silver table defined by SQL text over one bronze table.
+
+    ``sql`` selects from ``source`` by its name and may cast, compute, filter and look
+    up values, row by row; it must not aggregate, because it also runs on change rows.
+    ``key`` is the column of its result that holds the bronze key. The silver table
+    takes its schema from the result.
+    """
+
+    name: str
+    source: TableSpec
+    key: str
+    sql: str
+
+    @property
+    def source_key(self) -> str:
+        return self.source.key
+
+    def apply(self, df: DataFrame) -> DataFrame:
+        """The model's result with ``df`` as the bronze table."""
+        text = self.sql.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+        return df.sparkSession.sql(f"WITH `{self.source.name}` AS (SELECT * FROM {{rows}})\n SELECT * FROM (\n{text}\n)", rows=df)
+
+    def schema(self, spark: SparkSession) -> T.StructType:
+        return nullable(self.apply(spark.createDataFrame([], self.source.schema)).schema)
+
+    def refresh(self, silver: DataFrame, changes: DataFrame) -> DataFrame:
+        """``silver`` after one bronze version, whose change feed is ``changes``.
+
+        The model runs over the changed rows before and after the merge. Silver loses every
+        row under their keys and gains the model's rows of what bronze now holds, so a row
+        that an update takes out of the model's filter goes too. A merge changes all rows of
+        a key at once, hence repeated rows stay repeated; rows without a key are only added.
+        """
+        changed = self.apply(changes.select(*self.source.columns)).select(self.key).distinct()
+        held = changes.where(F.col("_change_type").isin(INSERT, UPDATE_POSTIMAGE)).select(*self.source.columns)
+        return silver.join(changed, self.key, "left_anti").select(*silver.columns).unionAll(self.apply(held))
 
 
 S, I, TS = T.StringType(), T.IntegerType(), T.TimestampNTZType()

@@ -1,6 +1,6 @@
-"""Structured Streaming sinks and sources: merging landed files, following a feed."""
+"""Structured Streaming sinks: change files into bronze, bronze's feed into silver."""
 
-from tidemark.streaming.bronze import BronzeSink, merge_run, merge_runs_into
-from tidemark.streaming.silver import SilverSink, follow_change_feed, read_change_feed
+from tidemark.streaming.bronze import BronzeSink, merge_run
+from tidemark.streaming.silver import SilverSink, read_change_feed
 
-__all__ = ["BronzeSink", "SilverSink", "follow_change_feed", "merge_run", "merge_runs_into", "read_change_feed"]
+__all__ = ["BronzeSink", "SilverSink", "merge_run", "read_change_feed"]

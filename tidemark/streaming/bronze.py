@@ -9,11 +9,6 @@ changed nothing and the suspect change rows:
 * ``split_by="file"``: one run per landed file, by landing time then name;
 * ``split_by=None``: the whole micro-batch is one run.
 
-When a micro-batch holds several runs they are merged in one pass (one scan
-of the table, one write), each run still committed as its own version with
-its own feed; only the last version's table rows are written, earlier ones
-are rebuilt on read from the previous written version and the feed.
-
 Retries are idempotent. A commit records the micro-batch id and the run; when
 Spark re-delivers a batch after a failure, runs already committed for that
 batch id are skipped and the rest are recomputed from the latest committed
@@ -23,16 +18,16 @@ reader sees.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.catchup import RUN, merge_run_states, run_states, run_winners
 from tidemark.operators.cdc import batch_winners, cdc_events
 from tidemark.operators.checks import invalid_changes
-from tidemark.operators.merge import CHANGES, IGNORED, QUARANTINE, ROWS, SECTION, op_action
+from tidemark.operators.merge import CHANGES, IGNORED, QUARANTINE, ROWS, SECTION
 from tidemark.sources.files import FILE_PATH, FILE_TIME
 from tidemark.sources.versioned import Commit, VersionedTable
 from tidemark.spec import TableSpec, resolve
@@ -69,16 +64,14 @@ def merge_run(
 ) -> Commit:
     """Merge one batch of change rows into the latest version; commit the next one.
 
-    The winners (one row per key of the batch) feed several branches of the
-    write; Spark computes their window once and reuses the exchange. The join
-    broadcasts them only when the planner's size estimate, which is bounded by
-    the batch's input size, is under the broadcast threshold; otherwise it
-    shuffles both sides.
+    The winners (one row per key of the batch) feed several branches of the write, so
+    they are kept until it ends. The join broadcasts them only when their measured size
+    is under the broadcast threshold; otherwise it shuffles both sides.
     """
     base = table.latest()
     if base is None:
         raise RuntimeError(f"{table.path} has no committed version to merge into")
-    winners = batch_winners(changes, spec)
+    winners = batch_winners(changes, spec).persist(StorageLevel.MEMORY_AND_DISK)
     events = cdc_events(table.rows(base.version), winners, spec, insert_overwrites, (ROWS, CHANGES, IGNORED))
     suspect = invalid_changes(changes, spec.key, spec.op_column).select(
         *spec.columns,
@@ -88,70 +81,18 @@ def merge_run(
         F.lit(QUARANTINE).alias(SECTION),
     )
     events = events.unionByName(suspect, allowMissingColumns=True)
-    return table.write_version(
-        events,
-        base.version + 1,
-        "merge",
-        base.incarnation,
-        batch_id=batch_id,
-        run=run,
-    )
-
-
-def merge_runs_into(
-    table: VersionedTable,
-    spec: TableSpec,
-    batch: DataFrame,
-    run_key: Column,
-    runs: list[str],
-    *,
-    insert_overwrites: bool = False,
-    batch_id: int | None = None,
-    landed: Column | None = None,
-    file: Column | None = None,
-) -> list[Commit]:
-    """Merge several runs of one micro-batch in one pass; commit one version per run.
-
-    Run keys are numbered on the Spark driver (one small row per run, broadcast);
-    the merge itself is ``merge_runs``, and all versions are written by one
-    Spark job, only the last with its full table rows.
-    """
-    base = table.latest()
-    if base is None:
-        raise RuntimeError(f"{table.path} has no committed version to merge into")
-    spark = batch.sparkSession
-    numbers = spark.createDataFrame([(r, i + 1) for i, r in enumerate(runs)], f"__runkey string, {RUN} int")
-    tagged = batch.withColumn("__runkey", run_key).join(F.broadcast(numbers), "__runkey")
-    rows = tagged.select(*[F.col(resolve(tagged, c)).alias(c) for c in spec.columns], F.col(RUN))
-    winners = run_winners(rows, spec.key, spec.order_by, spec.op_column)
-    action = op_action(F.col(spec.op_column), insert_overwrites)
-    target = table.rows(base.version)
-    # Per (run, key) states are read twice; keep them (batch-sized) so the
-    # table's key column is scanned once for them.
-    states = run_states(target, winners, spec.key, action, spec.columns).persist(StorageLevel.MEMORY_AND_DISK)
-    events = merge_run_states(target, states, spec.key, spec.columns, last_run=len(runs))
-    suspect = invalid_changes(tagged, spec.key, spec.op_column).select(
-        *spec.columns,
-        F.col("reason").alias("_change_type"),
-        (file if file is not None else F.lit(None).cast("string")).alias("_source_file"),
-        (landed if landed is not None else F.lit(None).cast("timestamp_ntz")).alias("_landed_at"),
-        F.lit(QUARANTINE).alias(SECTION),
-        F.col(RUN),
-    )
-    events = events.unionByName(suspect, allowMissingColumns=True)
     try:
-        return table.write_runs(events, base, runs, batch_id=batch_id)
+        return table.write_version(events, base.version + 1, "merge", base.incarnation, batch_id=batch_id, run=run)
     finally:
-        states.unpersist()
+        winners.unpersist()
 
 
 @dataclass
 class BronzeSink:
     """``foreachBatch`` callable merging each micro-batch into a bronze table.
 
-    Each run is its own merge and full table write. With ``one_pass``, an option
-    for backfills, ``merge_runs_into`` merges all runs of a micro-batch with one scan
-    and one write, which stores the table rows of the last run only.
+    Each run is its own merge and full table write, followed by ``after_run``. A run that
+    was merged before a failure is not merged again, but ``after_run`` is called for it.
     """
 
     spec: TableSpec
@@ -159,7 +100,7 @@ class BronzeSink:
     split_by: str | None = "landing_date"
     insert_overwrites: bool = False
     landing_tz: str = "UTC"
-    one_pass: bool = False
+    after_run: Callable[[SparkSession], object] | None = None
 
     def run_key(self, batch: DataFrame) -> Column | None:
         """The run each row belongs to, as text (landing date or file name)."""
@@ -190,7 +131,7 @@ class BronzeSink:
         return [row["r"] for row in keyed.collect()]
 
     def table(self, spark) -> VersionedTable:
-        return VersionedTable(spark, self.table_dir, self.spec.schema, self.spec.key)
+        return VersionedTable(spark, self.table_dir, self.spec.schema)
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         spark = batch_df.sparkSession
@@ -207,32 +148,20 @@ class BronzeSink:
                 for c in table.recent(len(runs))
                 if c.incarnation == head.incarnation and c.batch_id == batch_id and c.operation == "merge"
             }
-            pending = [r for r in runs if not (r in done or (r is None and done))]
             key = self.run_key(batch)
-            if self.one_pass and key is not None and len(pending) > 1:
-                merge_runs_into(
-                    table,
-                    self.spec,
-                    batch,
-                    key,
-                    pending,
-                    insert_overwrites=self.insert_overwrites,
-                    batch_id=batch_id,
-                    landed=landed,
-                    file=file,
-                )
-                return
-            for run in pending:
-                rows = batch if key is None else batch.where(key == F.lit(run))
-                merge_run(
-                    table,
-                    self.spec,
-                    rows,
-                    insert_overwrites=self.insert_overwrites,
-                    batch_id=batch_id,
-                    run=run,
-                    landed=landed,
-                    file=file,
-                )
+            for run in runs:
+                if run not in done:
+                    merge_run(
+                        table,
+                        self.spec,
+                        batch if key is None else batch.where(key == F.lit(run)),
+                        insert_overwrites=self.insert_overwrites,
+                        batch_id=batch_id,
+                        run=run,
+                        landed=landed,
+                        file=file,
+                    )
+                if self.after_run is not None:
+                    self.after_run(spark)
         finally:
             batch.unpersist()
