@@ -177,3 +177,20 @@ def decode_tokens(df: DataFrame, encoder: BytePairEncoder, ids_column: str = "to
         return pa.array([b"".join(map(token, np.frombuffer(x or b"", "<u4").tolist())) for x in ids.to_pylist()], pa.binary())
 
     return df.withColumn("decoded", decode(ids_column))
+
+
+def encode_and_decode(df: DataFrame, encoder: BytePairEncoder, text_column: str = "text") -> DataFrame:
+    """``df`` with the columns of ``encode_texts`` and ``decode_tokens``, made by one Python process a task."""
+    shared = df.sparkSession.sparkContext.broadcast(encoder)
+
+    @F.arrow_udf("token_ids binary, decoded binary")
+    def both(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encode, token = shared.value.encode, shared.value.bytes_of.__getitem__
+        for batch in texts:
+            ids = [encode(text.as_py() or "") for text in batch]
+            decoded = [b"".join(map(token, np.frombuffer(x, "<u4").tolist())) for x in ids]
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())], ["token_ids", "decoded"])
+
+    done = df.withColumn("decoded", both(text_column))
+    done = done.withColumns({"token_ids": F.col("decoded.token_ids"), "decoded": F.col("decoded.decoded")})
+    return done.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))

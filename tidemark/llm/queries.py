@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.byte_bpe import BytePairEncoder, decode_tokens, encode_texts, read_ranks
+from tidemark.llm.byte_bpe import BytePairEncoder, encode_and_decode, read_ranks
 from tidemark.llm.decontamination import find_benchmark_items
 from tidemark.llm.fingerprints import compare_with_successor
 from tidemark.llm.near_duplicates import near_duplicates
@@ -107,8 +107,7 @@ def conversation_perspectives(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document as tokens and decode them again; the vocabulary lies in ``TOKENIZER_DIR``."""
     encoder = BytePairEncoder(read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)))
-    encoded = encode_texts(read_table(spark, folder, "documents").select("doc_id", "text"), encoder).drop("text")
-    decoded = decode_tokens(encoded, encoder)
+    decoded = encode_and_decode(read_table(spark, folder, "documents").select("doc_id", "text"), encoder)
     return decoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
