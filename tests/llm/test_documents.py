@@ -47,8 +47,8 @@ def test_near_duplicates_match_all_pairs(spark, texts):
             for b, other in enumerate(sets[:a]):
                 if one and other and 100 * len(one & other) >= 75 * len(one | other):
                     lowest[a] = lowest[b] = min(lowest[a], lowest[b])
-    for frequent_from in (3, 50):
-        found = {r[0]: (r[1], r[2]) for r in near_duplicates(corpus(spark, texts), frequent_from=frequent_from).collect()}
+    for options in ({"frequent_from": 3}, {"frequent_from": 3, "lot_shingles": 6000, "hubs": 1}):
+        found = {r[0]: (r[1], r[2]) for r in near_duplicates(corpus(spark, texts), **options).collect()}
         assert found == {i: (len(s), lowest[i]) for i, s in enumerate(sets)}
 
 

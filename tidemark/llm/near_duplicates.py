@@ -11,17 +11,18 @@ order, so only the start of each list (its prefix) is indexed:
   they differ in at most ``(1 - s) / s`` of their shingles, and every
   difference can part one pair only.
 
-Documents that share a key are candidates. Parity bits of their sets rule out
-most pairs that are too far apart; only the others are compared exactly, and
-only as far as they can join documents that are not in one component yet:
-
-1. each document with the nearest of its keys' hubs, a few documents that stand
-   for the key's whole group;
-2. each document with the nearest one outside its component that shares a key;
-3. all other pairs between components that are still apart.
-
-Pairs within the large groups are ruled out in blocks of bounded size, before
-anything is sent on, so the rows that travel follow the number of documents.
+Documents that share a key form a group. Copies of a text share many keys, so
+groups of about the same size and with the same smallest member are merged and
+compared once. Groups are cut where sizes leave a gap that no similar pair spans.
+
+Groups are compared in blocks of bounded size. Parity bits of the sets, far shorter
+than the sets, first show which documents have no similar one in their block. The
+others come together again with whole shingle sets, and the block returns only the
+links that join documents not yet joined, at most one for each of its documents:
+
+1. Small groups share blocks. Large ones are dealt into lots, and a few documents
+   (hubs) come to every lot, which joins the lots of most groups of copies.
+2. Lots are compared with each other only in groups that are still apart.
 """
 
 from __future__ import annotations
@@ -38,6 +39,9 @@ from tidemark.llm.bit_field import bit_field, in_field
 from tidemark.llm.components import connected_components
 from tidemark.llm.words import MULTIPLIER, WordHashes, mix, shingle_set
 
+#: Comparing a set costs as much as this many shingles, besides its own.
+SET_COST = 250
+
 
 def index_keys(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
     """The keys under which a shingle set is indexed; ``frequent`` is sorted."""
@@ -69,43 +73,80 @@ def folded(bits: np.ndarray, width: int) -> np.ndarray:
     return bits
 
 
-def may_link(size_a: np.ndarray, size_b: np.ndarray, apart: np.ndarray, percent: int) -> np.ndarray:
-    """False only where sets that differ in ``apart`` shingles or more can't reach the similarity."""
-    alike = np.minimum(size_a, size_b) * 100 >= percent * np.maximum(size_a, size_b)
-    return alike & ((100 + percent) * apart <= (100 - percent) * (size_a + size_b))
-
-
-def near_in_block(block: pa.Table, percent: int, nearest: bool) -> pa.Table:
-    """Pairs of a block's sets that are in different parts and may link.
+def near_others(block: pa.Table, percent: int) -> pa.Table:
+    """Rows of a block whose set may be similar to one of another part.
 
-    Where a key's documents fill several blocks, a block holds two lots of them
-    and pairs within a lot are left to the block that holds this lot alone.
-    With ``nearest``, a set is paired with the nearest of those after it only.
+    Sets differ in at least as many shingles as their parity bits do, so no similar pair is lost.
     """
-    text_set, n, part, lot = (block.column(c).to_numpy() for c in ("text_set", "n", "part", "lot"))
-    sketches = block.column("sketch").to_pylist()
-    widths = np.fromiter((len(s) // 8 for s in sketches), np.int64, len(sketches))
-    places = {w: np.flatnonzero(widths == w) for w in np.unique(widths).tolist()}
-    bits = {w: np.frombuffer(b"".join([sketches[i] for i in at]), np.uint64).reshape(-1, w) for w, at in places.items()}
-    one_lot = lot.min() == lot.max()
-    left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for width, at in places.items():
-        for other_width, others in places.items():
-            if other_width < width:
-                continue
-            other_bits = folded(bits[other_width], width)
-            for row, i in enumerate(at.tolist()):
-                after = row + 1 if width == other_width else 0
-                js = others[after:]
-                apart = np.bitwise_count(other_bits[after:] ^ bits[width][row]).sum(axis=1, dtype=np.int64)
-                found = np.flatnonzero(may_link(n[i], n[js], apart, percent) & (part[js] != part[i]) & (one_lot | (lot[js] != lot[i])))
-                if nearest and len(found):
-                    found = found[[np.argmin(apart[found] / (n[i] + n[js[found]]))]]
-                near = js[found]
-                left.append(np.full(len(near), i))
-                right.append(near)
-    a, b = np.concatenate(left), np.concatenate(right)
-    return pa.table({"a": np.minimum(text_set[a], text_set[b]), "b": np.maximum(text_set[a], text_set[b])})
+    block = block.sort_by("n")
+    n, part = block.column("n").to_numpy(), block.column("part").to_numpy()
+    end = np.searchsorted(n * percent, n * 100, "right")
+    sketches = block.column("bits").to_pylist()
+    widths, starts = np.unique(np.fromiter((len(s) // 8 for s in sketches), np.int64, len(sketches)), return_index=True)
+    stops = np.append(starts[1:], len(n))
+    bits = [np.frombuffer(b"".join(sketches[a:b]), np.uint64).reshape(b - a, -1) for a, b in zip(starts, stops, strict=True)]
+    near = np.zeros(len(n), bool)
+    for one, width in enumerate(widths.tolist()):
+        for other in range(one, len(widths)):
+            if end[stops[one] - 1] <= starts[other]:
+                break
+            others = folded(bits[other], width)
+            for i in range(starts[one], stops[one]):
+                low, high = max(i + 1, starts[other]), min(end[i], stops[other])
+                if low < high:
+                    apart = np.bitwise_count(others[low - starts[other] : high - starts[other]] ^ bits[one][i - starts[one]]).sum(axis=1, dtype=np.int64)
+                    found = ((100 + percent) * apart <= (100 - percent) * (n[i] + n[low:high])) & (part[low:high] != part[i])
+                    near[low:high] |= found
+                    near[i] |= found.any()
+    return block.select(["block", "low", "high", "text_set", "part"]).filter(pa.array(near))
+
+
+def packed(shingles: np.ndarray) -> bytes:
+    """The first 48 bits of each shingle, enough to tell those of one block apart."""
+    return shingles.astype("<u8").view("<u2").reshape(-1, 4)[:, 1:].tobytes()
+
+
+def unpacked(sets: list[bytes]) -> np.ndarray:
+    parts = np.frombuffer(b"".join(sets), "<u2").reshape(-1, 3).astype(np.uint64)
+    return parts[:, 0] | parts[:, 1] << np.uint64(16) | parts[:, 2] << np.uint64(32)
+
+
+def links_in_block(block: pa.Table, percent: int) -> pa.Table:
+    """Links that join the parts of a block's documents, each needed one once.
+
+    A document's shared shingles lead to all documents that hold them, which
+    counts its whole intersection with each. Documents already joined to the
+    one compared first need no turn of their own: pairs among them are joined,
+    and others meet them in their own turn.
+    """
+    text_set, n = block.column("text_set").to_numpy(), block.column("n").to_numpy()
+    _, part = np.unique(block.column("part").to_numpy(), return_inverse=True)
+    owner = np.repeat(np.arange(len(n)), n)
+    _, shingle, held = np.unique(unpacked(block.column("shingles").to_pylist()), return_inverse=True, return_counts=True)
+    shared = held[shingle] > 1
+    owner, shingle = owner[shared], shingle[shared]
+    by_shingle = owner[np.argsort(shingle, kind="stable")]
+    ends = np.cumsum(np.bincount(shingle, minlength=len(held)))
+    own = np.searchsorted(owner, np.arange(len(n) + 1))
+    weight = np.bincount(owner, held[shingle], len(n))
+    first = int(np.lexsort((weight, np.bincount(part)[part]))[-1])
+    left, right = [], []
+    for i in np.argsort(-weight, kind="stable").tolist():
+        if part[i] == part[first] and i != first:
+            continue
+        mine = shingle[own[i] : own[i + 1]]
+        sizes = held[mine]
+        places = np.repeat(ends[mine] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        counts = np.bincount(by_shingle[places], minlength=1)
+        others = np.flatnonzero(counts)
+        counts = counts[others]
+        near = others[(100 * counts >= percent * (n[i] + n[others] - counts)) & (part[others] != part[i])]
+        if len(near):
+            joined, at = np.unique(part[near], return_index=True)
+            left += [text_set[i]] * len(at)
+            right += text_set[near[at]].tolist()
+            part[np.isin(part, joined)] = part[i]
+    return pa.table({"a": pa.array(left, pa.int64()), "b": pa.array(right, pa.int64())})
 
 
 def frequent_shingles(docs: DataFrame, words: int, least: int, most: int) -> np.ndarray:
@@ -139,8 +180,7 @@ def near_duplicates(
     frequent_from: int = 50,
     most_frequent: int = 500_000,
     hubs: int = 8,
-    large_group: int = 16,
-    block_rows: int = 1000,
+    lot_shingles: int = 500_000,
 ) -> DataFrame:
     """``(<id_column>, n_shingles, component_id)``, one row per row of ``df``.
 
@@ -150,86 +190,93 @@ def near_duplicates(
     NULL and blank texts have none and link with nothing. Rows with equal text
     and id come out as often as they came in. ``most_frequent`` bounds the
     list that every task gets (8 bytes each). It, ``frequent_from``, the number of
-    ``hubs``, the size from which a key's group is compared in blocks and the
-    ``block_rows`` change speed, not results.
+    ``hubs`` and the ``lot_shingles`` that are compared at once change speed, not results.
     """
     docs = df.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
-    spark = df.sparkSession
-    frequent = spark.sparkContext.broadcast(frequent_shingles(docs, words, frequent_from, most_frequent))
+    frequent = df.sparkSession.sparkContext.broadcast(frequent_shingles(docs, words, frequent_from, most_frequent))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            sets = [shingle_set(hashes, text, words) for text in batch.column("text").to_pylist()]
-            groups = [set_key(s) if len(s) else None for s in sets]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(groups, pa.int64()), pa.array(map(len, sets), pa.int64()), pa.array(map(parity_bits, sets), pa.binary())],
-                ["id", "text_set", "n", "bits"],
-            )
-
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            found = {}
+            seen, groups, sizes, keys, bits = {None}, [], [], [], []
             for text in batch.column("text").to_pylist():
-                if len(shingles := shingle_set(hashes, text, words)) and (own := set_key(shingles)) not in found:
-                    found[own] = index_keys(shingles, frequent.value, percent)
-            if found:
-                owners = np.repeat(np.fromiter(found, np.int64, len(found)), [len(k) for k in found.values()])
-                yield pa.RecordBatch.from_arrays([np.concatenate(list(found.values())).view(np.int64), owners], ["key", "text_set"])
+                shingles = shingle_set(hashes, text, words)
+                own = set_key(shingles) if len(shingles) else None
+                keys.append(None if own in seen else index_keys(shingles, frequent.value, percent).view(np.int64))
+                bits.append(None if own in seen else parity_bits(shingles))
+                groups.append(own)
+                sizes.append(len(shingles))
+                seen.add(own)
+            columns = [pa.array(groups, pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64())), pa.array(bits, pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "text_set", "n", "keys", "bits"])
 
     id_type = docs.schema["id"].dataType.simpleString()
-    members = docs.mapInArrow(profile, f"id {id_type}, text_set long, n long, bits binary").checkpoint()
-    sets = members.where("text_set is not null").groupBy("text_set").agg(
-        F.min("id").alias("id"), F.first("n").alias("n"), F.first("bits").alias("bits")
+    members = docs.mapInArrow(profile, f"id {id_type}, text_set long, n long, keys array<long>, bits binary").checkpoint()
+    groups = similar_sizes(merged_groups(members.select("text_set", "n", F.explode("keys").alias("key"))), percent).checkpoint()
+    sketches = members.where("bits is not null").select("text_set", "n", "bits").dropDuplicates(["text_set"])
+
+    def compared(rows: DataFrame) -> DataFrame:
+        """Links found in blocks of ``(block, low, high, text_set, part)``."""
+        blocks = rows.distinct().join(sketches, "text_set").groupBy("block", "low", "high")
+        near = blocks.applyInArrow(lambda block: near_others(block, percent), "block long, low long, high long, text_set long, part long").checkpoint()
+        blocks = near.join(shingle_sets(docs, members, near, words), "text_set").groupBy("block", "low", "high")
+        return blocks.applyInArrow(lambda block: links_in_block(block, percent), "a long, b long").checkpoint()
+
+    lots = F.ceil(F.col("total") / lot_shingles)
+    small, large = groups.where(lots == 1), groups.where(lots > 1).withColumn("lots", lots)
+    shared_blocks = 1 + (small.agg(F.sum(F.col("n") + SET_COST)).first()[0] or 0) // lot_shingles
+    in_order = Window.partitionBy("head", "scale", "band").orderBy("text_set")
+    group = F.xxhash64("head", "scale", "band").alias("block")
+    lot = F.pmod(F.xxhash64("text_set"), "lots")
+    every_lot = F.sequence(F.lit(0).cast("long"), F.col("lots") - 1)
+    dealt = large.withColumn("place", F.row_number().over(in_order)).select(
+        group, F.explode(F.when(F.col("place") <= hubs, every_lot).otherwise(F.array(lot))).alias("low"), "text_set"
     )
-    by_key = Window.partitionBy("key")
-
-    def still_open(rows: DataFrame, part: str) -> DataFrame:
-        """Rows of the keys whose documents are in more than one part so far."""
-        ends = rows.select("*", F.min(part).over(by_key).alias("low"), F.max(part).over(by_key).alias("high"))
-        return ends.where("low <> high").drop("low", "high")
-
-    def with_parts(rows: DataFrame, parts: DataFrame, text_set: str, part: str) -> DataFrame:
-        found = parts.select(F.col("node").alias(text_set), F.col("component").alias(part))
-        return rows.join(found, text_set, "left").withColumn(part, F.coalesce(part, text_set))
-
-    rows = still_open(docs.mapInArrow(keys, "key long, text_set long"), "text_set").checkpoint()
-    lot = F.xxhash64("text_set", F.pmod("key", F.lit(hubs))).alias("lot")
-    to_hub = rows.select(F.col("text_set").alias("a"), F.min(F.struct(lot, "text_set")).over(by_key)["text_set"].alias("b"))
-    nearest = with_distance(to_hub.where("a <> b").distinct(), sets, percent).groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
-    links = verified(nearest, sets, docs, words, percent)
-
-    known = members.where("text_set is not null").select("text_set", "n", "bits").dropDuplicates(["text_set"])
-
-    def open_pairs(rows: DataFrame, nearest: bool) -> DataFrame:
-        """Pairs that may link, of documents that share a key and are in different parts."""
-        one, other = (rows.where(F.col("size") < large_group).selectExpr("key", f"text_set {side}", f"part part_{side}") for side in "ab")
-        blocks = F.ceil(F.col("size") / block_rows)
-        in_blocks = (
-            rows.where(F.col("size") >= large_group)
-            .select("key", "text_set", "part", F.pmod(F.xxhash64("text_set"), blocks).alias("lot"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("with"))
-            .join(known.mapInArrow(sketches, "text_set long, n long, sketch binary"), "text_set")
-            .groupBy("key", F.least("lot", "with").alias("low"), F.greatest("lot", "with").alias("high"))
-            .applyInArrow(lambda block: near_in_block(block, percent, nearest), "a long, b long")
-        )
-        pairs = one.join(other, "key").where("part_a <> part_b and a < b").select("a", "b").union(in_blocks)
-        return with_distance(pairs.distinct(), sets, percent)
-
-    for nearest in (True, False):
-        rows = still_open(with_parts(rows.select("key", "text_set"), connected_components(links), "text_set", "part"), "part")
-        rows = rows.withColumn("size", F.count("*").over(by_key)).checkpoint()
-        pairs = open_pairs(rows, nearest)
-        if nearest:
-            pairs = pairs.groupBy("a").agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
-        links = links.union(verified(pairs, sets, docs, words, percent))
+    together = small.select(F.pmod("head", F.lit(shared_blocks)).alias("block"), F.lit(-1).cast("long").alias("low"), "text_set")
+    links = compared(together.union(dealt).select("block", "low", F.col("low").alias("high"), "text_set", F.col("text_set").alias("part")))
+    parts = connected_components(links)
+
+    if not large.isEmpty():
+        whole = Window.partitionBy("head", "scale", "band")
+        apart = with_parts(large, parts).select("*", F.min("part").over(whole).alias("least"), F.max("part").over(whole).alias("most")).where("least <> most")
+        pairs = apart.select(group, lot.alias("lot"), F.explode(every_lot).alias("other"), "text_set", "part").where("lot <> other")
+        links = links.union(compared(pairs.select("block", F.least("lot", "other").alias("low"), F.greatest("lot", "other").alias("high"), "text_set", "part")))
+        parts = connected_components(links)
     return (
-        with_parts(members.drop("bits"), connected_components(links), "text_set", "part")
+        with_parts(members.drop("keys", "bits"), parts)
         .transform(with_smallest_id)
         .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), "component_id")
     )
 
 
+def merged_groups(rows: DataFrame) -> DataFrame:
+    """``(head, scale, text_set, n)``: the documents of each key that several hold.
+
+    Keys with the same smallest member and about as many members are one group.
+    """
+    by_key = Window.partitionBy("key")
+    ends = rows.select("text_set", "n", *(f("text_set").over(by_key).alias(name) for f, name in ((F.min, "head"), (F.max, "last"), (F.count, "size"))))
+    return ends.where("head <> last").select("head", F.ceil(F.log2("size")).alias("scale"), "text_set", "n").distinct()
+
+
+def similar_sizes(groups: DataFrame, percent: int) -> DataFrame:
+    """Groups cut into bands where the next larger set is too large to be similar.
+
+    Adds ``band`` and ``total``, the cost of all its sets. Sets alone in a band go.
+    """
+    by_size = Window.partitionBy("head", "scale").orderBy("n")
+    band = Window.partitionBy("head", "scale", "band")
+    gap = (F.lag("n").over(by_size) * 100 < percent * F.col("n")).cast("int")
+    cut = groups.withColumn("gap", F.coalesce(gap, F.lit(0))).withColumn("band", F.sum("gap").over(by_size)).drop("gap")
+    return cut.select("*", F.sum(F.col("n") + SET_COST).over(band).alias("total"), F.count("*").over(band).alias("size")).where("size > 1").drop("size")
+
+
+def with_parts(rows: DataFrame, parts: DataFrame) -> DataFrame:
+    """``part``: the component of the row's text set; a set without links is its own."""
+    found = parts.select(F.col("node").alias("text_set"), F.col("component").alias("part"))
+    return rows.join(found, "text_set", "left").withColumn("part", F.coalesce("part", "text_set"))
+
+
 def with_smallest_id(rows: DataFrame) -> DataFrame:
     """``component_id``: the smallest id of the row's part; rows without a part have their own."""
     lowest = rows.where("part is not null").groupBy("part").agg(F.min("id").alias("low_id"))
@@ -241,70 +288,27 @@ def set_key(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63)
 
 
-def sketches(batches: Iterator[pa.RecordBatch], width: int = 64) -> Iterator[pa.RecordBatch]:
-    """Parity bits folded to ``width`` 64-bit words at most, so that every row stays small."""
-    for batch in batches:
-        small = [folded(np.frombuffer(bits, np.uint64), width).tobytes() for bits in batch.column("bits").to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("text_set"), batch.column("n"), pa.array(small, pa.binary())], ["text_set", "n", "sketch"])
-
-
-def with_distance(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that may link, with ``apart``: the least share of their shingles in which they differ."""
+def shingle_sets(docs: DataFrame, members: DataFrame, rows: DataFrame, words: int, bits: int = 26) -> DataFrame:
+    """``(text_set, n, shingles)`` of every text set in ``rows``.
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n_a, n_b = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
-            apart = np.zeros(len(batch), np.int64)
-            for row, both in enumerate(zip(batch.column("bits_a").to_pylist(), batch.column("bits_b").to_pylist(), strict=True)):
-                a, b = (np.frombuffer(bits, np.uint64) for bits in both)
-                width = min(len(a), len(b))
-                apart[row] = np.bitwise_count(folded(a, width) ^ folded(b, width)).sum()
-            kept = batch.drop_columns(["n_a", "bits_a", "n_b", "bits_b"]).append_column("apart", pa.array(apart / (n_a + n_b)))
-            yield kept.filter(pa.array(may_link(n_a, n_b, apart, percent)))
-
-    one, other = (sets.selectExpr(f"text_set {side}", f"n n_{side}", f"bits bits_{side}") for side in "ab")
-    columns = ", ".join(f"{c} long" for c in pairs.columns)
-    joined = pairs.join(one, "a").join(other, "b").select(*pairs.columns, "n_a", "bits_a", "n_b", "bits_b")
-    return joined.mapInArrow(measure, f"{columns}, apart double")
-
-
-def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int, bits: int = 26) -> DataFrame:
-    """The pairs ``(a, b)`` of text sets whose similarity is high enough, each once.
-
-    Only documents of the pairs are cut into shingles again. Tasks know them by
+    Only one document of each is cut into shingles again. Tasks know them by
     a bit field of ``2 ** bits`` cells; where it fills up, more are cut, with the
     same result.
     """
+    used = members.join(rows.select("text_set").distinct(), "text_set").groupBy("text_set").agg(F.min("id").alias("id"))
+    field = docs.sparkSession.sparkContext.broadcast(bit_field(used.select(F.xxhash64("id").alias("value")), bits))
 
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch.column("set_a").to_pylist(), batch.column("set_b").to_pylist(), strict=True):
-                a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * both >= percent * (len(a) + len(b) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
-    used = pairs.select(F.col("a").alias("text_set")).union(pairs.select("b")).distinct()
-    field = docs.sparkSession.sparkContext.broadcast(bit_field(sets.join(used, "text_set").select(F.xxhash64("id").alias("value")), bits))
-
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
             batch = batch.filter(pa.array(in_field(field.value, batch.column("value").to_numpy().view(np.uint64), bits)))
             found = {}
             for text in batch.column("text").to_pylist():
                 if len(s := shingle_set(hashes, text, words)):
-                    found[set_key(s)] = s.tobytes()
-            columns = [pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["text_set", "shingles"])
+                    found[set_key(s)] = (len(s), packed(s))
+            sizes, sets = zip(*found.values(), strict=True) if found else ((), ())
+            columns = [pa.array(found.keys(), pa.int64()), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["text_set", "n", "shingles"])
 
-    cut = docs.select(F.xxhash64("id").alias("value"), "text").mapInArrow(shingles, "text_set long, shingles binary")
-    full = cut.dropDuplicates(["text_set"])
-    return (
-        pairs.join(full.select(F.col("text_set").alias("a"), F.col("shingles").alias("set_a")), "a")
-        .join(full.select(F.col("text_set").alias("b"), F.col("shingles").alias("set_b")), "b")
-        .mapInArrow(similar, "a long, b long")
-        .checkpoint()
-    )
+    found = docs.select(F.xxhash64("id").alias("value"), "text").mapInArrow(cut, "text_set long, n long, shingles binary")
+    return found.dropDuplicates(["text_set"])
