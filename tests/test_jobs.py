@@ -9,6 +9,7 @@ from tidemark.operators import apply_cdc
 from tidemark.plans import reports
 from tidemark.plans.bronze import BronzeJob
 from tidemark.plans.silver import SilverJob
+from tidemark.sources import versioned
 from tidemark.sources.versioned import VersionedTable
 from tidemark.spec import Model, SqlModel, TableSpec
 from tidemark.streaming.bronze import BronzeSink
@@ -189,3 +190,13 @@ def test_a_new_session_continues_from_the_stored_state(spark, tmp_path, export):
     again = job(spark.newSession(), tmp_path, export)
     again.snapshot = None  # A second load would fail.
     assert again.run(spark.newSession()).latest() == first.latest()
+
+
+def test_merges_store_what_they_change(spark, tmp_path, export, monkeypatch):
+    monkeypatch.setattr(versioned, "WHOLE_EVERY", 1)
+    bronze = job(spark, tmp_path, export).run(spark)
+    folder = tmp_path / "lake" / "bronze"
+    assert [len(list(folder.glob(f"v{v:06d}-*/_section=rows"))) for v in range(4)] == [1, 0, 1, 0]
+    for v in range(4):
+        days = [[r for r in CHANGES if r[5].day == d] for d in range(1, v + 1)]
+        assert bag(bronze.rows(v).collect()) == bag(brute_force(spark, days))
