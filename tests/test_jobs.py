@@ -200,3 +200,13 @@ def test_merges_store_what_they_change(spark, tmp_path, export, monkeypatch):
     for v in range(4):
         days = [[r for r in CHANGES if r[5].day == d] for d in range(1, v + 1)]
         assert bag(bronze.rows(v).collect()) == bag(brute_force(spark, days))
+
+
+def test_many_small_files_are_gathered_before_the_merges(spark, tmp_path, export):
+    bronze_job = job(spark, tmp_path, export)
+    bronze = bronze_job.run(spark)
+    # Changes made up for the test, without a valid operation, so each one is stored as suspect.
+    rows = [(f"s{i}", 1, 1, "?", f"f{i}", day(4)) for i in range(40)]
+    BronzeSink(SPEC, bronze_job.table_dir)(spark.createDataFrame(rows, CHANGE_SCHEMA).repartition(40), 99)
+    assert bronze.quarantine(after=3).count() == 40
+    assert len(list((tmp_path / "lake" / "bronze").glob("v000004-*/_section=quarantine/*.parquet"))) < 8
