@@ -6,9 +6,11 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 import tiktoken
 
+from tidemark.llm.boosting import Examples, fit_boosted_trees
 from tidemark.llm.byte_bpe import SPLIT_PATTERN, BytePairEncoder, decode_tokens, encode_and_decode, encode_texts, read_ranks
 from tidemark.llm.decontamination import find_benchmark_items
 from tidemark.llm.personal_data import KINDS, find_personal_data, learn_selector, passes_luhn, redact, strict_spans
@@ -106,6 +108,16 @@ def test_numbers_next_to_others_are_hidden(spark):
     assert [r.text for r in cleaned] == ["pay [card] [card] now", "call [phone] [ip] now", "pay" + " [card]" * 6 + " now"]
 
 
+def test_trees_learn_from_every_example(spark):
+    # 60,000 examples of two features; 30 rare ones decide what the second feature means.
+    def block(bins, label, weight):
+        return Examples(np.full((1, 2), bins, np.uint8), np.array([label]), np.array([weight]))
+
+    blocks = [block((0, 0), 0.0, 29_970.0), block((1, 0), 1.0, 30_000.0), block((0, 1), 1.0, 30.0)]
+    model = fit_boosted_trees(spark.sparkContext.parallelize(blocks, 3)).with_limits([np.array([5.0]), np.array([7.0])])
+    assert (model.probability(np.array([[5.0, 7.0], [6.0, 7.0], [5.0, 8.0]])) > 0.5).tolist() == [False, True, True]
+
+
 def test_benchmark_items_in_documents(spark):
     rng = random.Random(4)
     words = [a + b for a in "bcdfghklmn" for b in ("ame", "ilo", "oru", "ust")]

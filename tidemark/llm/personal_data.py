@@ -11,6 +11,7 @@ kind, a threshold calibrated on held-out texts selects what is added.
 
 from __future__ import annotations
 
+import pickle
 import re
 import string
 from collections.abc import Iterator
@@ -19,10 +20,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.boosting import BoostedTrees, fit_boosted_trees
+from tidemark.llm.boosting import BoostedTrees, Examples, fit_boosted_trees
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, int]  # start, place in KINDS, end
@@ -223,29 +225,55 @@ def examples(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(collect, "held_out boolean, kind int, personal int, features array<double>")
 
 
-def learn_selector(df: DataFrame, text_column: str = "text", sample: int = 20_000, precision: float = 0.95) -> Selector:
-    """Fit the trees on examples from the texts, at most ``sample`` of them, picked by hash.
+def as_blocks(found: DataFrame, limits: list[np.ndarray]) -> RDD:
+    """Counted examples in blocks: what to learn from, and the same for calibration, with its kinds."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                kind, personal, count, held_out = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("kind", "personal", "count", "held_out"))
+                values = batch.column("features").flatten().to_numpy().reshape(len(batch), -1)
+                bins = np.stack([np.searchsorted(tried, column) for tried, column in zip(limits, values.T, strict=True)], axis=1).astype(np.uint8)
+                parts = [Examples(bins, personal.astype(float), count * part) for part in (~held_out, held_out)]
+                yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps((*parts, kind))], pa.binary())], ["block"])
+
+    return found.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row["block"]))
+
+
+def learn_selector(df: DataFrame, text_column: str = "text", precision: float = 0.95) -> Selector:
+    """Fit the trees on the examples from all texts; equal ones are counted and kept once.
 
     Each kind's threshold lies just under the last held-out example down to which
-    ``precision`` of them are right, at 0.5 or more; a kind without any adds nothing.
+    ``precision`` of them are right, to a thousandth, at 0.5 or more; a kind without any
+    adds nothing.
     """
-    found = examples(df.select(F.col(text_column).alias("text")))
-    rows = found.orderBy(F.xxhash64("features"), "personal").limit(sample).toArrow().to_pandas()
-    if rows["personal"].nunique() < 2:
+    found = examples(df.select(F.col(text_column).alias("text"))).groupBy("held_out", "kind", "personal", "features").count().persist()
+    features = len(describe("0", (0, 1, 1)))
+    shares = [i / 16 for i in range(16)]
+    tried = [F.percentile_approx(F.col("features")[i], shares).alias(str(i)) for i in range(features)]
+    seen = found.agg(F.count_distinct("personal").alias("answers"), *tried).first()
+    if seen["answers"] < 2:
+        found.unpersist()
         return Selector(BoostedTrees(-10.0, []), [1.1] * len(KINDS))
-    features, personal = np.array(rows["features"].tolist(), float), rows["personal"].to_numpy(float)
-    held_out = rows["held_out"].to_numpy(bool)
-    model = fit_boosted_trees(features[~held_out], personal[~held_out])
+    limits = [np.unique(seen[str(i)]) for i in range(features)]
+    blocks = as_blocks(found, limits).persist()
+    model = fit_boosted_trees(blocks.map(lambda block: block[0]))
+
+    def tally(block: tuple[Examples, Examples, np.ndarray]) -> np.ndarray:
+        _, held_out, kind = block
+        place = kind * 1001 + (1000 * model.probability(held_out.bins)).astype(int)
+        return np.array([np.bincount(place, held_out.weights * part, len(KINDS) * 1001) for part in (1.0, held_out.labels)])
+
+    counts = blocks.map(tally).reduce(np.add).reshape(2, len(KINDS), 1001)
+    blocks.unpersist()
+    found.unpersist()
     thresholds = []
-    for kind in range(len(KINDS)):
-        own = held_out & (rows["kind"] == kind).to_numpy()
-        chances = model.probability(features[own])
-        order = np.argsort(-chances)
-        right = np.cumsum(personal[own][order]) / np.arange(1, own.sum() + 1)
-        good = np.flatnonzero(right >= precision)
-        lower = np.append(chances[order], 0.0)
-        thresholds.append(max(0.5, float(lower[good[-1] : good[-1] + 2].mean())) if len(good) else 1.1)
-    return Selector(model, thresholds)
+    for every, right in zip(*counts, strict=True):
+        chances = np.flatnonzero(every)[::-1]
+        good = np.flatnonzero(right[chances].cumsum() >= precision * every[chances].cumsum())
+        lower = np.append(chances + 1, 0)
+        thresholds.append(max(0.5, (chances[good[-1]] + lower[good[-1] + 1]) / 2000) if len(good) else 1.1)
+    return Selector(model.with_limits(limits), thresholds)
 
 
 def find_personal_data(df: DataFrame, selector: Selector, text_column: str = "text") -> DataFrame:
