@@ -12,7 +12,7 @@ from tidemark.plans.silver import SilverJob
 from tidemark.sources import versioned
 from tidemark.sources.versioned import VersionedTable
 from tidemark.spec import Model, SqlModel, TableSpec
-from tidemark.streaming.bronze import BronzeSink
+from tidemark.streaming.bronze import BronzeSink, merge_run
 
 SCHEMA = T.StructType(
     [
@@ -210,3 +210,20 @@ def test_many_small_files_are_gathered_before_the_merges(spark, tmp_path, export
     BronzeSink(SPEC, bronze_job.table_dir)(spark.createDataFrame(rows, CHANGE_SCHEMA).repartition(40), 99)
     assert bronze.quarantine(after=3).count() == 40
     assert len(list((tmp_path / "lake" / "bronze").glob("v000004-*/_section=quarantine/*.parquet"))) < 8
+
+
+def test_a_small_batch_is_merged_in_few_tasks(spark, tmp_path, export):
+    bronze = job(spark, tmp_path, export).run(spark)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "60")
+    # Changes made up for the test.
+    changes = session.createDataFrame([(f"n{i}", 1, 1, "I") for i in range(20)], SCHEMA)
+    sc = spark.sparkContext
+    sc.setJobGroup("small-batch", "")
+    try:
+        merge_run(VersionedTable(session, bronze.path, SCHEMA), SPEC, changes)
+        tracker = sc.statusTracker()
+        stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("small-batch") for s in tracker.getJobInfo(j).stageIds]
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    assert max(s.numTasks for s in stages if s) < 60
