@@ -1,13 +1,14 @@
 """The streaming bronze and silver jobs on a small hand-built export."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import types as T
 
 from tidemark.operators import apply_cdc
 from tidemark.plans import reports
-from tidemark.plans.bronze import BronzeJob
+from tidemark.plans.bronze import BronzeJob, overwrite_table
 from tidemark.plans.silver import SilverJob
 from tidemark.sources import versioned
 from tidemark.sources.versioned import VersionedTable
@@ -227,3 +228,29 @@ def test_a_small_batch_is_merged_in_few_tasks(spark, tmp_path, export):
     finally:
         sc.setLocalProperty("spark.jobGroup.id", None)
     assert max(s.numTasks for s in stages if s) < 60
+
+
+@pytest.mark.parametrize("insert_overwrites", [False, True])
+def test_a_batch_of_many_days_is_merged_in_one_pass(spark, tmp_path, monkeypatch, insert_overwrites):
+    # Rows made up for the test: few keys, repeated stored rows, NULL keys and unknown operations.
+    rng = random.Random(5)
+    keys = [None, *"abcdefghijkl"]
+    rows = spark.createDataFrame([(rng.choice(keys[:9]), i // 2, 0, None) for i in range(16)], SCHEMA)
+    found = [(rng.choice(keys), i, rng.randrange(9), rng.choice("IUDIUDx"), "f", day(1 + i % 6)) for i in range(70)]
+    changes = spark.createDataFrame(found, CHANGE_SCHEMA).coalesce(1)
+    sc, stored, jobs = spark.sparkContext, [], []
+    for name in ("together", "alone"):
+        folder = str(tmp_path / name)
+        overwrite_table(spark, rows, folder, SCHEMA)
+        if name == "alone":
+            monkeypatch.setattr(VersionedTable, "merges_before_whole", lambda table: 1)
+        sc.setJobGroup(f"{name}-{insert_overwrites}", "")
+        BronzeSink(SPEC, folder, insert_overwrites=insert_overwrites)(changes, 0)
+        jobs.append(len(sc.statusTracker().getJobIdsForGroup(f"{name}-{insert_overwrites}")))
+        sc.setLocalProperty("spark.jobGroup.id", None)
+        table = VersionedTable(spark, folder, SCHEMA)
+        parts = [table.changes().drop("_commit_timestamp"), table.ignored(), table.quarantine(), table.rows(3), table.rows()]
+        stored.append([bag(part.collect()) for part in parts])
+    assert stored[0] == stored[1]
+    assert table.versions() == list(range(7))
+    assert jobs[0] < jobs[1] / 2
