@@ -149,6 +149,17 @@ def links_in_block(block: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array(left, pa.int64()), "b": pa.array(right, pa.int64())})
 
 
+def repeated_values(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Values that occur more than once in all, ascending, and how often; empties ``sets`` to save memory."""
+    values = np.concatenate(sets)
+    sets.clear()
+    values.sort()
+    again = np.concatenate([[False], values[1:] == values[:-1], [False]])
+    starts = np.flatnonzero(again[1:] & ~again[:-1])
+    ends = np.flatnonzero(again[:-1] & ~again[1:])
+    return values[starts], ends - starts + 1
+
+
 def frequent_shingles(docs: DataFrame, words: int, least: int, most: int) -> np.ndarray:
     """Shingles of at least ``least`` documents, the ``most`` most frequent of them.
 
@@ -160,10 +171,8 @@ def frequent_shingles(docs: DataFrame, words: int, least: int, most: int) -> np.
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            sets = [shingle_set(hashes, text, words) for text in batch.column("text").to_pylist()]
-            values, counts = np.unique(np.concatenate(sets), return_counts=True)
-            repeated = counts > 1
-            yield pa.RecordBatch.from_arrays([values[repeated].view(np.int64), counts[repeated]], ["shingle", "n"])
+            values, counts = repeated_values([shingle_set(hashes, text.as_py(), words) for text in batch.column("text")])
+            yield pa.RecordBatch.from_arrays([values.view(np.int64), counts], ["shingle", "n"])
 
     counted = docs.select("text").mapInArrow(count, "shingle long, n long")
     total = counted.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= least)

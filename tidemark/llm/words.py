@@ -24,7 +24,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 class WordHashes(dict):
     """Hash of each word, computed once; emptied between texts when it holds ``limit`` words."""
 
-    def __init__(self, limit: int = 500_000):
+    def __init__(self, limit: int = 200_000):
         super().__init__()
         self.limit = limit
 
