@@ -226,7 +226,10 @@ def examples(docs: DataFrame) -> DataFrame:
 
 
 def as_blocks(found: DataFrame, limits: list[np.ndarray]) -> RDD:
-    """Counted examples in blocks: what to learn from, and the same for calibration, with its kinds."""
+    """Counted examples in blocks: what to learn from, and the same for calibration, with its kinds.
+
+    Learning passes over the blocks many times, so there are no more partitions than tasks run at once.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -237,7 +240,8 @@ def as_blocks(found: DataFrame, limits: list[np.ndarray]) -> RDD:
                 parts = [Examples(bins, personal.astype(float), count * part) for part in (~held_out, held_out)]
                 yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps((*parts, kind))], pa.binary())], ["block"])
 
-    return found.mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row["block"]))
+    tasks = found.sparkSession.sparkContext.defaultParallelism
+    return found.coalesce(tasks).mapInArrow(pack, "block binary").rdd.map(lambda row: pickle.loads(row["block"]))
 
 
 def learn_selector(df: DataFrame, text_column: str = "text", precision: float = 0.95) -> Selector:
