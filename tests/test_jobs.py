@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tidemark.operators import apply_cdc
 from tidemark.plans import reports
 from tidemark.plans.bronze import BronzeJob, overwrite_table
-from tidemark.plans.silver import SilverJob
+from tidemark.plans.silver import SilverJob, materialize_model
 from tidemark.sources import versioned
 from tidemark.sources.versioned import VersionedTable
 from tidemark.spec import Model, SqlModel, TableSpec
@@ -254,3 +254,17 @@ def test_a_batch_of_many_days_is_merged_in_one_pass(spark, tmp_path, monkeypatch
     assert stored[0] == stored[1]
     assert table.versions() == list(range(7))
     assert jobs[0] < jobs[1] / 2
+
+
+def test_silver_catches_up_in_one_pass(spark, tmp_path, export, monkeypatch):
+    bronze_job = job(spark, tmp_path, export)
+    bronze = bronze_job.run(spark)
+    passes = []
+    whole = VersionedTable.merge_successive
+    monkeypatch.setattr(VersionedTable, "merge_successive", lambda *args: passes.append(len(args[-1])) or whole(*args))
+    materialize_model(spark, MODEL, bronze_job.table_dir, str(tmp_path / "silver"), version=0)
+    silver = SilverJob(MODEL, bronze_job.table_dir, str(tmp_path / "silver")).run(spark)
+    assert passes == [3]
+    assert [c.source_version for c in silver.commits()] == [0, 1, 2, 3]
+    for c in silver.commits():
+        assert bag(silver.rows(c.version).collect()) == bag(MODEL.apply(bronze.rows(c.source_version)).collect())
