@@ -198,3 +198,13 @@ def test_tokens_equal_plain_merging(spark, encoder):
         ids = known.encode_ordinary(text)
         assert row.token_ids == b"".join(i.to_bytes(4, "little") for i in ids)
         assert (row.n_tokens, bytes(row.decoded)) == (len(ids), text.encode())
+
+
+def test_frequent_pieces_stay_when_the_memory_is_full():
+    encoder, asked = BytePairEncoder({bytes([i]): i for i in range(256)}, remember=5), []
+    encode = encoder.pieces.encode
+    encoder.pieces.encode = lambda piece: asked.append(piece) or encode(piece)
+    for i in range(40):
+        assert encoder.encode(f"often {i}") == b"".join(c.to_bytes(4, "little") for c in f"often {i}".encode())
+    assert asked.count(b"often") == 1
+    assert len(encoder.pieces) + len(encoder.pieces.before) <= 14

@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 #: How byte-level vocabularies of this family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Up to so many bytes, merging pair by pair is faster than looking for all tokens in a piece.
+SHORT_PIECE = 24
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and their ids from a file with one base64 token and rank per line."""
@@ -36,17 +39,26 @@ class _Pieces(dict):
     def __init__(self, encode: Callable[[bytes], list[int]], longest: int = 64):
         super().__init__()
         self.encode, self.longest = encode, longest
+        self.before: dict[str, bytes] = {}
 
     def __missing__(self, piece: str) -> bytes:
-        ids = array("I", self.encode(piece.encode())).tobytes()
+        ids = self.before.get(piece)
+        if ids is None:
+            ids = array("I", self.encode(piece.encode())).tobytes()
         if len(piece) <= self.longest:
             self[piece] = ids
         return ids
 
+    def start_anew(self) -> None:
+        """Forget the pieces that were not asked for since the last time."""
+        self.before = self.copy()
+        self.clear()
+
 
 class BytePairEncoder:
-    """Encodes texts with a vocabulary; ``remember`` bounds each of its two memories.
+    """Encodes texts with a vocabulary; ``remember`` bounds its memories of pairs and of pieces.
 
+    When the memory of pieces is full, the pieces in it are kept until it is full again.
     Only the vocabulary is sent to other processes. There the memories start empty
     and last as long as the process keeps the encoder.
     """
@@ -69,14 +81,17 @@ class BytePairEncoder:
 
     def merged(self, data: bytes, parts_left: int = 1) -> list[int]:
         """Ids of a short byte string by merging the pair of lowest rank, until ``parts_left`` parts or no pair is left."""
-        parts, none = [data[i : i + 1] for i in range(len(data))], float("inf")
-        while len(parts) > parts_left:
-            ranks = [self.ranks.get(a + b, none) for a, b in zip(parts, parts[1:], strict=False)]
-            lowest = min(ranks)
-            if lowest == none:
-                break
+        rank_of, none = self.ranks.get, float("inf")
+        parts = [data[i : i + 1] for i in range(len(data))]
+        ranks = [rank_of(data[i : i + 2], none) for i in range(len(data) - 1)]
+        while len(parts) > parts_left and (lowest := min(ranks)) != none:
             i = ranks.index(lowest)
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            parts[i] += parts.pop(i + 1)
+            del ranks[i]
+            if i < len(ranks):
+                ranks[i] = rank_of(parts[i] + parts[i + 1], none)
+            if i:
+                ranks[i - 1] = rank_of(parts[i - 1] + parts[i], none)
         return [self.ranks[p] for p in parts]
 
     def edge(self, token: int, side: int) -> list[tuple[bytes, int, float]]:
@@ -117,6 +132,8 @@ class BytePairEncoder:
         """Ids of one piece of text."""
         if data in self.ranks:
             return [self.ranks[data]]
+        if len(data) <= SHORT_PIECE:
+            return self.merged(data)
         if len(self.pairs) >= self.remember:
             self.pairs.clear()
         pairs, lengths = self.pairs, self.lengths
@@ -146,7 +163,7 @@ class BytePairEncoder:
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
         if len(self.pieces) >= self.remember:
-            self.pieces.clear()
+            self.pieces.start_anew()
         return b"".join(map(self.pieces.__getitem__, self.split(text)))
 
 
