@@ -8,10 +8,11 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 from tidemark.plans import loyalty
-from tidemark.plans.bronze import BronzeJob
+from tidemark.plans.bronze import BronzeJob, full_load
 from tidemark.sources.fs import work_root
 from tidemark.sources.versioned import VersionedTable
 from tidemark.spec import TRANSACOES
+from tidemark.streaming.bronze import merge_run
 
 
 def change(i, day):
@@ -56,3 +57,22 @@ def test_every_streamed_file_is_stored(spark, tmp_path):
     table = VersionedTable(spark, str(bronze), TRANSACOES.schema)
     assert table.versions() == [0, 1, 2, 3]
     assert [table.rows(v).count() for v in range(4)] == [0, 1, 2, 3]
+
+
+def stored_with_changes(spark, tmp_path):
+    """A table of 2,000 rows made up for the test, and then one merge that updates a row."""
+    spark.sparkContext.setCheckpointDir(str(tmp_path / "state"))
+    at = dt.datetime(2024, 7, 1, 6)
+    rows = spark.createDataFrame([(f"t{i}", "c", at, i, "loja", None) for i in range(2000)], TRANSACOES.schema)
+    full_load(spark, TRANSACOES, rows, str(tmp_path / "bronze"))
+    table = VersionedTable(spark, str(tmp_path / "bronze"), TRANSACOES.schema)
+    changes = spark.createDataFrame([("t7", "c", at, -1, "loja", "U"), (None, "c", at, 1, "loja", "U")], TRANSACOES.schema)
+    return table, changes.persist()
+
+
+def test_a_small_batch_is_counted_once(spark, tmp_path, monkeypatch):
+    table, changes = stored_with_changes(spark, tmp_path)
+    counted = []
+    monkeypatch.setattr(type(changes), "count", lambda df: counted.append(df) or type(df).first(df.groupBy().count())[0])
+    merge_run(table, TRANSACOES, changes)
+    assert len(counted) == 1
