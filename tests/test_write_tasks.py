@@ -76,3 +76,17 @@ def test_a_small_batch_is_counted_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(type(changes), "count", lambda df: counted.append(df) or type(df).first(df.groupBy().count())[0])
     merge_run(table, TRANSACOES, changes)
     assert len(counted) == 1
+
+
+def test_reading_a_table_moves_only_rows_under_changed_keys(spark, tmp_path):
+    table, changes = stored_with_changes(spark, tmp_path)
+    merge_run(table, TRANSACOES, changes)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = table.rows()
+        assert sorted(r.QtdePontos for r in rows.collect()) == sorted([-1, 1, *(i for i in range(2000) if i != 7)])
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan.split("BroadcastHashJoin", 1)[1].split("\n")[0]
