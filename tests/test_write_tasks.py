@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 
 from tidemark.plans import loyalty
 from tidemark.plans.bronze import BronzeJob, full_load
+from tidemark.sources.files import LISTING_TASKS
 from tidemark.sources.fs import work_root
 from tidemark.sources.versioned import VersionedTable
 from tidemark.spec import TRANSACOES
@@ -90,3 +91,17 @@ def test_reading_a_table_moves_only_rows_under_changed_keys(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "BroadcastHashJoin" in plan and "LeftAnti" in plan.split("BroadcastHashJoin", 1)[1].split("\n")[0]
+
+
+def test_many_landed_files_are_looked_up_in_few_tasks(spark, tmp_path):
+    # Transactions made up for the test: one new key in each of 40 files.
+    spark.sparkContext.setCheckpointDir(str(tmp_path / "state"))
+    (tmp_path / "changes").mkdir()
+    for i in range(40):
+        (tmp_path / "changes" / f"{i}.csv").write_text(change(i, 1))
+    empty = spark.createDataFrame([], TRANSACOES.schema)
+    job = BronzeJob(TRANSACOES, str(tmp_path / "bronze"), str(tmp_path / "changes"), lambda: empty, change_format="csv")
+    before, seen = spark.conf.get(LISTING_TASKS), []
+    job.run(spark, sink=lambda batch, _: seen.append((int(spark.conf.get(LISTING_TASKS)), batch.count())))
+    assert seen == [(4 * spark.sparkContext.defaultParallelism, 40)]
+    assert spark.conf.get(LISTING_TASKS) == before
