@@ -3,9 +3,11 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
 from tidemark.llm.near_duplicates import repeated_values
 from tidemark.llm.personal_data import as_blocks
+from tidemark.llm.repeated_passages import spans_in_slice
 
 
 def test_repeated_values_need_little_memory():
@@ -32,3 +34,25 @@ def test_learning_passes_over_few_partitions(spark):
     blocks = as_blocks(found, [np.array([30.0])])
     assert blocks.getNumPartitions() <= spark.sparkContext.defaultParallelism
     assert blocks.map(lambda block: block[0].weights.sum() + block[1].weights.sum()).sum() == 60
+
+
+def test_spans_of_a_slice_need_little_memory():
+    rng = np.random.default_rng(1)
+    texts, edges = 1_000, 300
+    h1 = np.unique(rng.integers(0, 1 << 63, texts * edges).astype(np.uint64))[: texts * edges // 2]
+    h1 = np.concatenate([h1, h1])  # the second half of the texts repeats the first
+    start = np.arange(edges, dtype=np.int32)
+    ones = np.ones(edges, np.int32)
+    parts = [
+        (h1[i * edges : (i + 1) * edges], ones.view(np.uint32), np.full(edges, i, np.uint32), start, ones, np.full(edges, i, np.uint32))
+        for i in range(len(h1) // edges)
+    ]
+    n = len(parts) * edges
+    tracemalloc.start()
+    found = spans_in_slice(pa.array(range(texts)), parts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    finished = found.filter(pa.compute.is_valid(found["source_start"]))
+    assert found.num_rows - finished.num_rows == n // 2
+    assert sum(finished["n_runs"].to_pylist()) == n // 2
+    assert peak < 130 * n

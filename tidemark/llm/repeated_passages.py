@@ -33,6 +33,7 @@ from tidemark.llm.bit_field import bit_field, in_field
 from tidemark.llm.words import MULTIPLIER, WordHashes, mix, window_hashes
 
 OTHER_MULTIPLIER = np.uint64(0xD1342543DE82EF95)
+SPAN_COLUMNS = ["h1", "h2", "id", "text_key", "start", "n_runs", "source_id", "source_start"]
 
 
 class Paths:
@@ -76,8 +77,53 @@ class Paths:
 def sorted_slices(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
     """Slices of the batches, each in order of ``id``, so that few word runs are in memory at once."""
     for batch in batches:
-        batch = batch.take(pc.sort_indices(batch.column("id")))
-        yield from (batch.slice(i, rows) for i in range(0, len(batch), rows))
+        order = pc.sort_indices(batch.column("id"))
+        yield from (batch.take(order.slice(i, rows)) for i in range(0, len(batch), rows))
+
+
+def spans_in_slice(ids: pa.Array, parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """Paths and edges of a slice of rows: the first of each as it is, its repeats as finished spans.
+
+    ``parts`` have two hashes, text key, start, length and row of each path; the list is
+    emptied to save memory.
+    """
+    h1, h2, key, start, length, row = (np.concatenate(column) for column in zip(*parts, strict=True))
+    parts.clear()
+    source = first_equal(h1)
+    copied = (source != np.arange(len(h1))) & (h2 == h2[source])
+    same_id = pc.rank(ids, tiebreaker="min").to_numpy()[row]
+    itself = copied & (same_id == same_id[source]) & (key == key[source]) & (start == start[source])
+    # A repeat goes on while its text and its source both move on by as many words.
+    at = np.flatnonzero(copied & ~itself)
+    goes_on = (np.diff(at) == 1) & (np.diff(source[at]) == 1)
+    for place in (at, source[at]):
+        goes_on &= (np.diff(start[place]) == length[at][:-1]) & (np.diff(row[place]) == 0)
+    heads = np.flatnonzero(np.concatenate([[True], ~goes_on])[: len(at)])
+    runs = np.add.reduceat(length[at], heads) if len(at) else length[at]
+    alone = np.flatnonzero(~copied)
+    take = np.concatenate([alone, at[heads]])
+    none = np.arange(len(take)) < len(alone)
+    # The source's own row is in the batch, so finished spans need not meet it again.
+    origin = source[take]
+    return pa.RecordBatch.from_arrays(
+        [
+            h1[take].view(np.int64), h2[take].astype(np.int64), ids.take(pa.array(row[take])), key[take].astype(np.int64), start[take].astype(np.int64),
+            np.concatenate([length[alone], runs]).astype(np.int64),
+            ids.take(pa.array(row[origin], mask=none)), pa.array(start[origin].astype(np.int64), mask=none),
+        ],
+        SPAN_COLUMNS,
+    )
+
+
+def first_equal(values: np.ndarray) -> np.ndarray:
+    """For each value the place of the first one equal to it."""
+    order = np.argsort(values, kind="stable").astype(np.int32)
+    ordered = values[order]
+    heads = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(values)])
+    del ordered
+    first = np.empty(len(values), np.int32)
+    first[order] = np.repeat(order[heads], np.diff(heads, append=len(values)))
+    return first
 
 
 def repeated_anchors(docs: DataFrame, words: int, bits: int) -> np.ndarray:
@@ -90,8 +136,8 @@ def repeated_anchors(docs: DataFrame, words: int, bits: int) -> np.ndarray:
         hashes = WordHashes()
         for batch in batches:
             anchors, contents = [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
-            for text in batch.column("text").to_pylist():
-                paths = Paths(hashes.of((text or b"").split()), words)
+            for text in batch.column("text"):
+                paths = Paths(hashes.of((text.as_py() or b"").split()), words)
                 anchors.append(paths.anchors)
                 contents.append(paths.content(paths.starts, paths.lengths))
             anchor, content = np.concatenate(anchors), np.concatenate(contents)
@@ -119,50 +165,23 @@ def repeated_spans(df: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     docs = df.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
     field = df.sparkSession.sparkContext.broadcast(repeated_anchors(docs, words, bits))
-    columns = ["h1", "h2", "id", "text_key", "start", "n_runs", "source_id", "source_start"]
 
     def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, known = WordHashes(), field.value
         for batch in sorted_slices(batches):
             parts = []
-            for row, text in enumerate(batch.column("text").to_pylist()):
-                text = text or b""
+            for row, text in enumerate(batch.column("text")):
+                text = text.as_py() or b""
                 paths = Paths(hashes.of(text.split()), words)
                 cells = paths.anchors << np.uint64(1)
                 differ = in_field(known, cells | np.uint64(1), bits)
                 starts, lengths = paths.compared(in_field(known, cells, bits) & ~differ, differ)
                 if len(starts):
                     h1, h2 = (paths.content(starts, lengths, m) for m in (MULTIPLIER, OTHER_MULTIPLIER))
-                    key = np.full(len(starts), xxhash.xxh32_intdigest(text))
-                    parts.append((h1, h2 >> np.uint64(32), key, starts, lengths, np.full(len(starts), row)))
+                    of_text = [np.full(len(starts), value, np.uint32) for value in (xxhash.xxh32_intdigest(text), row)]
+                    parts.append((h1, (h2 >> np.uint64(32)).astype(np.uint32), of_text[0], starts.astype(np.int32), lengths.astype(np.int32), of_text[1]))
             if parts:
-                h1, h2, key, start, length, row = map(np.concatenate, zip(*parts, strict=True))
-                _, first, where = np.unique(h1, return_index=True, return_inverse=True)
-                source = first[where]
-                copied = (source != np.arange(len(h1))) & (h2 == h2[source])
-                same_id = pc.rank(batch.column("id"), tiebreaker="min").to_numpy()[row]
-                itself = copied & (same_id == same_id[source]) & (key == key[source]) & (start == start[source])
-                # A repeat goes on while its text and its source both move on by as many words.
-                at = np.flatnonzero(copied & ~itself)
-                goes_on = (np.diff(at) == 1) & (np.diff(source[at]) == 1)
-                for place in (at, source[at]):
-                    goes_on &= (np.diff(start[place]) == length[at][:-1]) & (np.diff(row[place]) == 0)
-                heads = np.flatnonzero(np.concatenate([[True], ~goes_on])[: len(at)])
-                runs = np.add.reduceat(length[at], heads) if len(at) else length[at]
-                alone = np.flatnonzero(~copied)
-                take = np.concatenate([alone, at[heads]])
-                none = np.arange(len(take)) < len(alone)
-                # The source's own row is in the batch, so finished spans need not meet it again.
-                origin = source[take]
-                ids = batch.column("id")
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        h1[take].view(np.int64), h2[take].astype(np.int64), ids.take(pa.array(row[take])), key[take].astype(np.int64), start[take],
-                        np.concatenate([length[alone], runs]),
-                        ids.take(pa.array(row[origin], mask=none)), pa.array(start[origin], mask=none),
-                    ],
-                    columns,
-                )
+                yield spans_in_slice(batch.column("id"), parts)
 
     id_type = docs.schema["id"].dataType.simpleString()
     schema = f"h1 long, h2 long, id {id_type}, text_key long, start long, n_runs long, source_id {id_type}, source_start long"
@@ -225,7 +244,7 @@ def remove_repeats(df: DataFrame, id_column: str = "doc_id", text_column: str =
     whole = having_spans(False).withColumn("spans", F.lit(None).cast(by_document.schema["spans"].dataType))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (batch.slice(i, 1000) for batch in batches for i in range(0, len(batch), 1000)):
             totals, removed, kept = [], [], []
             for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans"), strict=True):
                 parts = (text or b"").split()
