@@ -1,11 +1,13 @@
 """Steps that run in every task keep little in memory, and repeated ones run in few tasks."""
 
+import random
 import tracemalloc
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 
-from tidemark.llm.near_duplicates import repeated_values
+from tidemark.llm.near_duplicates import near_duplicates, repeated_values
 from tidemark.llm.personal_data import as_blocks
 from tidemark.llm.repeated_passages import spans_in_slice
 
@@ -56,3 +58,14 @@ def test_spans_of_a_slice_need_little_memory():
     assert found.num_rows - finished.num_rows == n // 2
     assert sum(finished["n_runs"].to_pylist()) == n // 2
     assert peak < 130 * n
+
+
+def test_near_duplicates_store_no_index_keys(spark):
+    rng = random.Random(3)
+    texts = [(i, " ".join(str(rng.random()) for _ in range(400))) for i in range(200)]
+    folder = Path("/" + spark.sparkContext.getCheckpointDir().removeprefix("file:").lstrip("/"))
+    size = lambda: sum(f.stat().st_size for f in folder.rglob("part-*"))
+    before = size()
+    groups = near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert size() - before < 500 * len(texts)
+    assert groups.where("doc_id = component_id").count() == len(texts)

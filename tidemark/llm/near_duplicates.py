@@ -32,6 +32,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -160,24 +161,73 @@ def repeated_values(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return values[starts], ends - starts + 1
 
 
-def frequent_shingles(docs: DataFrame, words: int, least: int, most: int) -> np.ndarray:
+def frequent_shingles(counted: DataFrame, least: int, most: int) -> np.ndarray:
     """Shingles of at least ``least`` documents, the ``most`` most frequent of them.
 
-    Shingles that occur once among the rows of an Arrow batch are not counted,
-    so counts are a little low. They only decide the order in which shingles
-    are indexed, never which documents link.
+    ``counted`` has shingles and how many documents of a part of the table hold each.
     """
+    total = counted.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    found = total.orderBy(F.desc("n"), "shingle").limit(most).select("shingle").toArrow()
+    return np.sort(found["shingle"].to_numpy().view(np.uint64))
+
+
+def text_sets(docs: DataFrame, words: int) -> DataFrame:
+    """``(id, text_set, n, bits, repeated)``: every document's shingle set by key, size and parity bits.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ``bits`` are given once for equal sets of an Arrow batch. The batch's last row also has the
+    shingles that the batch repeats and how often. Shingles that occur once in a batch are not
+    counted, so counts are a little low. They only decide the order in which shingles are
+    indexed, never which documents link.
+    """
+
+    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            values, counts = repeated_values([shingle_set(hashes, text.as_py(), words) for text in batch.column("text")])
-            yield pa.RecordBatch.from_arrays([values.view(np.int64), counts], ["shingle", "n"])
+            seen, keys, sizes, bits, sets = {None}, [], [], [], []
+            for text in batch.column("text"):
+                shingles = shingle_set(hashes, text.as_py(), words)
+                own = set_key(shingles) if len(shingles) else None
+                bits.append(None if own in seen else parity_bits(shingles))
+                keys.append(own)
+                sizes.append(len(shingles))
+                sets.append(shingles)
+                seen.add(own)
+            if not sets:
+                continue
+            values, counts = repeated_values(sets)
+            pairs = pa.StructArray.from_arrays([pa.array(values.view(np.int64)), pa.array(counts, pa.int64())], ["shingle", "n"])
+            repeated = pa.ListArray.from_arrays(pa.array([0] * len(keys) + [len(pairs)], pa.int32()), pairs)
+            columns = [pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.array(bits, pa.binary()), repeated]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "text_set", "n", "bits", "repeated"])
+
+    id_type = docs.schema["id"].dataType.simpleString()
+    return docs.mapInArrow(profile, f"id {id_type}, text_set long, n long, bits binary, repeated array<struct<shingle:long,n:long>>")
 
-    counted = docs.select("text").mapInArrow(count, "shingle long, n long")
-    total = counted.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    found = total.orderBy(F.desc("n"), "shingle").limit(most).select("shingle").toArrow()
-    return np.sort(found["shingle"].to_numpy().view(np.uint64))
+
+def indexed(docs: DataFrame, words: int, percent: int, frequent: Broadcast) -> DataFrame:
+    """``(text_set, n, key)`` for every key of every shingle set.
+
+    The keys, most of which one set alone holds, are the bulk of the work's data. They go
+    straight into the shuffle and have 48 bits; keys that become equal only bring more sets together.
+    """
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            seen = set()
+            for start in range(0, len(batch), 1000):
+                found = {}
+                for text in batch.column("text").slice(start, 1000).to_pylist():
+                    if len(shingles := shingle_set(hashes, text, words)) and (own := set_key(shingles)) not in seen:
+                        found[own] = len(shingles), index_keys(shingles, frequent.value, percent) >> np.uint64(16)
+                        seen.add(own)
+                if found:
+                    sizes, keys = zip(*found.values(), strict=True)
+                    times = [len(k) for k in keys]
+                    columns = [np.repeat(np.array(x, np.int64), times) for x in (list(found), sizes)]
+                    yield pa.RecordBatch.from_arrays([*columns, np.concatenate(keys).view(np.int64)], ["text_set", "n", "key"])
+
+    return docs.select("text").mapInArrow(index, "text_set long, n long, key long")
 
 
 def near_duplicates(
@@ -202,26 +252,10 @@ def near_duplicates(
     ``hubs`` and the ``lot_shingles`` that are compared at once change speed, not results.
     """
     docs = df.select(F.col(id_column).alias("id"), F.col(text_column).cast("binary").alias("text"))
-    frequent = df.sparkSession.sparkContext.broadcast(frequent_shingles(docs, words, frequent_from, most_frequent))
-
-    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            seen, groups, sizes, keys, bits = {None}, [], [], [], []
-            for text in batch.column("text").to_pylist():
-                shingles = shingle_set(hashes, text, words)
-                own = set_key(shingles) if len(shingles) else None
-                keys.append(None if own in seen else index_keys(shingles, frequent.value, percent).view(np.int64))
-                bits.append(None if own in seen else parity_bits(shingles))
-                groups.append(own)
-                sizes.append(len(shingles))
-                seen.add(own)
-            columns = [pa.array(groups, pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys, pa.list_(pa.int64())), pa.array(bits, pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "text_set", "n", "keys", "bits"])
-
-    id_type = docs.schema["id"].dataType.simpleString()
-    members = docs.mapInArrow(profile, f"id {id_type}, text_set long, n long, keys array<long>, bits binary").checkpoint()
-    groups = similar_sizes(merged_groups(members.select("text_set", "n", F.explode("keys").alias("key"))), percent).checkpoint()
+    members = text_sets(docs, words).checkpoint()
+    counted = members.select(F.explode("repeated").alias("pair")).select("pair.*")
+    frequent = df.sparkSession.sparkContext.broadcast(frequent_shingles(counted, frequent_from, most_frequent))
+    groups = similar_sizes(merged_groups(indexed(docs, words, percent, frequent)), percent).checkpoint()
     sketches = members.where("bits is not null").select("text_set", "n", "bits").dropDuplicates(["text_set"])
 
     def compared(rows: DataFrame) -> DataFrame:
@@ -252,7 +286,7 @@ def near_duplicates(
         links = links.union(compared(pairs.select("block", F.least("lot", "other").alias("low"), F.greatest("lot", "other").alias("high"), "text_set", "part")))
         parts = connected_components(links)
     return (
-        with_parts(members.drop("keys", "bits"), parts)
+        with_parts(members.drop("bits", "repeated"), parts)
         .transform(with_smallest_id)
         .select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), "component_id")
     )
